@@ -226,14 +226,20 @@ def score_forests(
 
 
 def explain_forest(
-    df: DataFrame, forest: CompiledForest, keys: Sequence[str], features: Sequence[str]
+    df: DataFrame,
+    forest: CompiledForest,
+    keys: Sequence[str],
+    features: Sequence[str],
+    keep_features: bool = False,
 ) -> DataFrame:
-    """(keys..., base_value, probability, phi_<feature>...) for every row."""
+    """(keys..., [features...,] base_value, probability, phi_<feature>...) for every row."""
     keys, features = list(keys), list(features)
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(forest)
-    key_fields = [f for f in df.schema.fields if f.name in keys]
+    carried = keys + (features if keep_features else [])
+    key_fields = [f for f in df.schema.fields if f.name in carried]
+    key_fields.sort(key=lambda f: carried.index(f.name))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
     schema += ", base_value double, probability double, " + ", ".join(f"phi_{f} double" for f in features)
     order = [forest.features.index(f) for f in features]
@@ -244,7 +250,7 @@ def explain_forest(
         for pdf in batches:
             x = pdf[model.features].to_numpy(dtype=np.float64)
             prob, phi = model.shap(x)
-            out = pdf[keys].copy()
+            out = pdf[carried].copy()
             out["base_value"] = base
             out["probability"] = model.predict(x)
             for name, j in zip(features, order):

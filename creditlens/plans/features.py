@@ -10,7 +10,7 @@ from creditlens.functions.timeparse import utc_instant
 from creditlens.operators import ingest
 from creditlens.operators.accounts import raw_activity_summary, summarize_accounts
 from creditlens.operators.rolling import trailing_window_features
-from creditlens.session import run_dir
+from creditlens.session import job, run_dir
 from creditlens.sources.tables import read_transactions
 
 # Instant that recency is measured to.
@@ -18,6 +18,7 @@ AS_OF = "2025-01-01T00:00:00Z"
 WINDOW_DAYS = 30
 
 
+@job
 def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean transaction table and the quarantine; return the clean table.
 
@@ -38,6 +39,7 @@ def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/transactions_clean")
 
 
+@job
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows held back from the clean table, with 'missing_time' or 'unreadable_time'."""
     return ingest.quarantined_transactions(read_transactions(spark, data_dir))
@@ -65,6 +67,7 @@ def transaction_feature_rows(
     )
 
 
+@job
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day trailing spending momentum and transaction velocity of every clean transaction."""
     return transaction_feature_rows(spark, data_dir).select(
@@ -85,15 +88,18 @@ def account_table(
     return summarize_accounts(rows, as_of=utc_instant(as_of))
 
 
+@job
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_table(spark, data_dir)
 
 
+@job
 def customer_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Per-account summary of the raw log, repeated rows included."""
     return raw_activity_summary(read_transactions(spark, data_dir), "AccountId", utc_instant(as_of))
 
 
+@job
 def customer_id_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The same summary per customer, pooling all of a customer's accounts."""
     return raw_activity_summary(read_transactions(spark, data_dir), "CustomerId", utc_instant(as_of))

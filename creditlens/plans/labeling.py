@@ -9,7 +9,7 @@ from creditlens.operators import rfm
 from creditlens.operators import split as splitting
 from creditlens.plans.features import account_table
 from creditlens.schemas import MODEL_FEATURES, RFM_FEATURES
-from creditlens.session import run_dir, shared_base
+from creditlens.session import job, run_dir, shared_base
 from creditlens.sources.tables import read_rfm_centroids
 
 SEED = 42
@@ -25,12 +25,14 @@ def materialized_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_table(spark, data_dir).checkpoint(eager=True)
 
 
+@job
 def rfm_scaler_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, population deviation and scale of recency_days, txn_count and amount_sum."""
     accounts = materialized_accounts(spark, data_dir)
     return rfm.moments_table(spark, rfm.fit_moments(accounts))
 
 
+@job
 def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = materialized_accounts(spark, data_dir)
     moments = rfm.fit_moments(accounts)
@@ -42,6 +44,7 @@ def fitted_labeler(spark: SparkSession, data_dir: str, starts: int = 10) -> tupl
     return accounts, rfm.fit_risk_labeler(accounts, k=3, starts=starts, seed=SEED)
 
 
+@job
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's cluster (0 = least active) and its cluster's centroid."""
     accounts, labeler = fitted_labeler(spark, data_dir)
@@ -55,6 +58,7 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+@job
 def fit_risk_labeler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the labeler; label every account (1 in the least active cluster)."""
     accounts, labeler = fitted_labeler(spark, data_dir)
@@ -68,6 +72,7 @@ def _stored(spark: SparkSession, data_dir: str, version: int | None = None):
     return accounts, version, labeler, activity
 
 
+@job
 def cluster_activity(spark: SparkSession, data_dir: str, labeler_version: int | None = None) -> DataFrame:
     return _stored(spark, data_dir, labeler_version)[3]
 
@@ -78,12 +83,14 @@ def labeled_accounts(spark: SparkSession, data_dir: str, labeler_version: int |
     return labeler.assign(accounts).withColumn("labeler_version", F.lit(int(version)))
 
 
+@job
 def label_accounts(spark: SparkSession, data_dir: str, labeler_version: int | None = None) -> DataFrame:
     return labeled_accounts(spark, data_dir, labeler_version).select(
         "AccountId", "labeler_version", "cluster_id", "is_high_risk"
     )
 
 
+@job
 def label_flips(spark: SparkSession, data_dir: str, version_a: int = 1, version_b: int = 2) -> DataFrame:
     """Accounts whose label differs between two labeler versions; one pass, no join."""
     accounts = materialized_accounts(spark, data_dir)
@@ -102,6 +109,7 @@ def label_flips(spark: SparkSession, data_dir: str, version_a: int = 1, version_
     )
 
 
+@job
 def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = labeled_accounts(spark, data_dir)
     per = labeled.groupBy("is_high_risk").agg(
@@ -132,10 +140,12 @@ def split_labeled(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return splitting.stratified_split(kept, "AccountId", "is_high_risk", seed=seed)
 
 
+@job
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     return split_labeled(spark, data_dir, seed).select("AccountId", "is_high_risk", "split")
 
 
+@job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = kept_for_training(labeled_accounts(spark, data_dir))
     return splitting.class_weights(kept, "is_high_risk")

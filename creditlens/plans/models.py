@@ -9,7 +9,7 @@ from creditlens.operators.evaluation import roc_auc
 from creditlens.operators.forest import CompiledForest, compile_forests, explain_forest, score_forests
 from creditlens.plans.labeling import kept_for_training, materialized_accounts, split_labeled
 from creditlens.schemas import MODEL_FEATURES
-from creditlens.session import run_dir
+from creditlens.session import job, run_dir
 from creditlens.sources.tables import read_forest_nodes, read_model_registry
 
 
@@ -43,6 +43,7 @@ def scorable_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_for_training(materialized_accounts(spark, data_dir))
 
 
+@job
 def score_accounts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     champion = load_champion(spark, data_dir)
     accounts = scorable_accounts(spark, data_dir)
@@ -54,6 +55,7 @@ def score_accounts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
     )
 
 
+@job
 def forest_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = [r[0] for r in read_model_registry(spark, data_dir).select("model_version").distinct().collect()]
     forests = load_forests(spark, data_dir, sorted(versions))
@@ -65,6 +67,7 @@ def evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_labeled(spark, data_dir)
 
 
+@job
 def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = evaluation_rows(spark, data_dir)
     versions = [r[0] for r in read_model_registry(spark, data_dir).select("model_version").distinct().collect()]
@@ -77,6 +80,7 @@ def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare challenger and champion AUC on the same rows; promote only on a strictly higher AUC.
 
@@ -111,6 +115,7 @@ def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/verdict")
 
 
+@job
 def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     champion = load_champion(spark, data_dir)
     return explain_forest(scorable_accounts(spark, data_dir), champion, ["AccountId"], MODEL_FEATURES)
@@ -126,5 +131,6 @@ def feature_importance(explained: DataFrame, features: list[str] = MODEL_FEATURE
     return per.withColumn("rank", F.row_number().over(order))
 
 
+@job
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_importance(tree_shap(spark, data_dir))

@@ -9,75 +9,90 @@ from creditlens.operators import profiling as prof
 from creditlens.operators.quantiles import long_values
 from creditlens.plans.features import customer_summary
 from creditlens.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
-from creditlens.session import run_dir
+from creditlens.session import job, run_dir
 from creditlens.sources.tables import read_transactions
 
 # Columns whose spread, outliers and histograms the profile reports.
 MONEY_COLUMNS = ["Amount", "Value"]
 
 
+@job
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.table_overview(read_transactions(spark, data_dir))
 
 
+@job
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.numeric_summary(read_transactions(spark, data_dir), NUMERIC_COLUMNS)
 
 
+@job
 def numeric_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.numeric_shape(read_transactions(spark, data_dir), NUMERIC_COLUMNS)
 
 
+@job
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     values = long_values(read_transactions(spark, data_dir), MONEY_COLUMNS)
     return prof.equal_width_histogram(values, 50)
 
 
+@job
 def log_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     values = long_values(read_transactions(spark, data_dir), MONEY_COLUMNS)
     return prof.equal_width_histogram(prof.shifted_log(values), 50)
 
 
+@job
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.category_frequencies(read_transactions(spark, data_dir), CATEGORICAL_COLUMNS)
 
 
+@job
 def top_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.top_values(category_frequencies(spark, data_dir), 20)
 
 
+@job
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.missing_values(read_transactions(spark, data_dir))
 
 
+@job
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.iqr_fences(read_transactions(spark, data_dir), MONEY_COLUMNS).select(
         "column", "q1", "q3", "iqr", "lower", "upper", "n_outliers"
     )
 
 
+@job
 def box_plot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.iqr_fences(read_transactions(spark, data_dir), MONEY_COLUMNS).select(
         "column", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"
     )
 
 
+@job
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.outlier_rows(read_transactions(spark, data_dir), "Value")
 
 
+@job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.correlation_matrix(read_transactions(spark, data_dir), NUMERIC_COLUMNS)
 
 
+@job
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.top_correlations(correlation_matrix(spark, data_dir), 20)
 
 
+@job
 def transaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.preview(read_transactions(spark, data_dir), "TransactionId", 5)
 
 
+@job
 def approx_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     return prof.approx_quartiles(read_transactions(spark, data_dir), MONEY_COLUMNS, accuracy)
 
@@ -101,6 +116,7 @@ PROFILE_TABLES = {
 }
 
 
+@job
 def profile_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every profile table under ``out_dir`` and return their catalog: (table, path, n_rows)."""
     out = out_dir or run_dir(spark, "profile")

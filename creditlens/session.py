@@ -13,6 +13,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def job(fn):
+    """Mark a job entry point: its session shows and collects instants in UTC."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        use_utc(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
+
+
 def shared_base(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -23,9 +35,14 @@ def shared_base(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session: its own scratch folder is shared by all its tasks.
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="creditlens-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
