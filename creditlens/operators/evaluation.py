@@ -17,14 +17,23 @@ from creditlens.operators.prefix import bucketed_running_sums
 
 
 def roc_auc(
-    scored: DataFrame, score: str, label: str, groups: Sequence[str] = (), buckets: int = 1024
+    scored: DataFrame,
+    score: str,
+    label: str,
+    groups: Sequence[str] = (),
+    buckets: int = 1024,
+    places: int | None = 12,
 ) -> DataFrame:
     """One row per group: n_rows, n_positive and auc (null when a class is absent).
 
-    ``score`` values are bucketed as probabilities in [0, 1]; scores outside
-    that range are still ranked exactly, only less evenly spread.
+    Scores are compared after rounding to ``places`` decimals, so scores that
+    are equal but for floating-point summation order still tie. They are
+    bucketed as probabilities in [0, 1]; scores outside that range are still
+    ranked exactly, only less evenly spread.
     """
     groups = list(groups)
+    if places is not None:
+        scored = scored.withColumn(score, F.round(F.col(score), places))
     per_score = scored.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditlens.operators.prefix import bucketed_running_sums
 
 
-def test_quotas(class_counts: dict[int, int], test_fraction: float = 0.2) -> dict[int, int]:
+def holdout_quotas(class_counts: dict[int, int], test_fraction: float = 0.2) -> dict[int, int]:
     """Test rows per class: ceil(fraction n) in all, each class floor or ceil of its share.
 
     Leftover rows go to the classes with the largest remainders, ties to the
@@ -47,7 +47,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') to every row of ``df``."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    quotas = test_quotas(counts, test_fraction)
+    quotas = holdout_quotas(counts, test_fraction)
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     hashed = df.withColumn("_h", h)
     ranked = bucketed_running_sums(
