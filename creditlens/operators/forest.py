@@ -79,12 +79,11 @@ class CompiledForest:
     def base_value(self) -> float:
         return float((self.leaf_value * self.leaf_z.prod(axis=1)).sum())
 
-    def shap(self, x: np.ndarray, block: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
-        """(probability, phi): phi has one column per feature; base + sum(phi) = probability."""
+    def shap(self, x: np.ndarray, block: int = 4_000_000) -> np.ndarray:
+        """One column of contributions per feature; base + their sum = the forest's probability."""
         n, d = x.shape
         leaves = len(self.leaf_value)
         phi = np.zeros((n, d))
-        prob = np.zeros(n)
         weights = [math.factorial(s) * math.factorial(d - 1 - s) / math.factorial(d) for s in range(d)]
         step = max(1, block // max(1, leaves))
         for start in range(0, n, step):
@@ -96,7 +95,6 @@ class CompiledForest:
                 for j in range(d)
             ]
             z = [self.leaf_z[None, :, j] for j in range(d)]
-            prob[start : start + step] = np.prod(np.stack(o), axis=0) @ self.leaf_value
             for j in range(d):
                 others = [k for k in range(d) if k != j]
                 factor = 0.0
@@ -107,7 +105,7 @@ class CompiledForest:
                             term = term * (o[k] if k in subset else z[k])
                         factor = factor + term
                 phi[start : start + step, j] = ((o[j] - z[j]) * factor) @ self.leaf_value
-        return prob, phi
+        return phi
 
 
 def _leaf_table(forest: CompiledForest) -> None:
@@ -200,6 +198,12 @@ def _max_depth(left: np.ndarray, right: np.ndarray, feat: np.ndarray, roots: np.
         depth += 1
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core: scoring is CPU-bound per row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def score_forests(
     df: DataFrame, forests: dict[int, CompiledForest], keys: Sequence[str], features: Sequence[str]
 ) -> DataFrame:
@@ -222,7 +226,7 @@ def score_forests(
                 out["probability"] = forest.predict(x)
                 yield out
 
-    return df.select(*keys, *features).mapInPandas(run, schema)
+    return _spread(df.select(*keys, *features)).mapInPandas(run, schema)
 
 
 def explain_forest(
@@ -249,7 +253,7 @@ def explain_forest(
         base = model.base_value()
         for pdf in batches:
             x = pdf[model.features].to_numpy(dtype=np.float64)
-            prob, phi = model.shap(x)
+            phi = model.shap(x)
             out = pdf[carried].copy()
             out["base_value"] = base
             out["probability"] = model.predict(x)
@@ -257,4 +261,4 @@ def explain_forest(
                 out[f"phi_{name}"] = phi[:, j]
             yield out
 
-    return df.select(*keys, *features).mapInPandas(run, schema)
+    return _spread(df.select(*dict.fromkeys(carried + features))).mapInPandas(run, schema)

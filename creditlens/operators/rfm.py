@@ -10,6 +10,7 @@ table is a map-only pass.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import KMeans
@@ -140,6 +141,7 @@ def fit_risk_labeler(
     tol: float = 1e-6,
     partitions: int = 8,
     features: list[str] = RFM_FEATURES,
+    parallelism: int = 10,
 ) -> RiskLabeler:
     """Standardize, run k-means from ``starts`` seeded starts, keep the lowest cost.
 
@@ -155,20 +157,24 @@ def fit_risk_labeler(
         if distinct < k:
             raise ValueError(f"k-means needs at least {k} distinct points, found {distinct}")
         rng = random.Random(seed)
-        best = None
-        for _ in range(starts):
-            model = KMeans(
-                k=k, seed=rng.randrange(2**31), maxIter=max_iter, tol=tol, featuresCol="features"
-            ).fit(points)
-            sizes = model.summary.clusterSizes
-            if len(sizes) < k or min(sizes) == 0:
-                continue
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        if best is None:
+        seeds = [rng.randrange(2**31) for _ in range(starts)]
+
+        def fit(start_seed: int):
+            return KMeans(k=k, seed=start_seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(points)
+
+        # Starts are independent: fit them side by side (Spark runs the jobs of
+        # several threads concurrently), then keep the cheapest, ties to the
+        # earliest start so the choice does not depend on timing.
+        with ThreadPoolExecutor(max_workers=max(1, min(starts, parallelism))) as pool:
+            fitted = list(pool.map(fit, seeds))
+        usable = [
+            (m.summary.trainingCost, i, m)
+            for i, m in enumerate(fitted)
+            if len(m.summary.clusterSizes) == k and min(m.summary.clusterSizes) > 0
+        ]
+        if not usable:
             raise ValueError("no k-means start produced k non-empty clusters")
-        model = best[1]
+        model = min(usable, key=lambda t: (t[0], t[1]))[2]
         z = [F.col(f"z_{f}") for f in features]
         raw_centers = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
         assigned = points.withColumn("_c", nearest(raw_centers, z))

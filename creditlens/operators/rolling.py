@@ -16,9 +16,10 @@ account's timeline is cut into chunks of W / m. A chunk's task sees its own
 rows plus a copy of the rows of the chunk exactly m steps earlier, shifted
 forward by W; merged in time order, one window pass gives the running total of
 the chunk's own rows and of the shifted copies (the expired rows). The totals
-of all earlier chunks come from a one-row-per-chunk table. So every row is
-shuffled twice, there is one exchange and one sort, and no task holds more
-than two chunks of one account.
+of all earlier chunks come from a one-row-per-chunk table: rows are first
+hash-partitioned by (account, chunk), which also brings repeated deliveries
+together for removal, so those totals are a shuffle-free aggregate. No task
+holds more than two chunks of one account.
 """
 
 from __future__ import annotations
@@ -52,11 +53,14 @@ def trailing_window_features(
     velocity_col: str = "txn_velocity_30d",
     exact_momentum_col: str | None = None,
     chunks_per_window: int = 30,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add the momentum and velocity columns to every row of ``df``.
 
     ``time`` must be non-null, and rows with a null ``account`` should be
     removed first. ``id_col`` breaks ties between rows of the same instant.
+    With ``dedupe``, identical rows (repeated deliveries) count once; the
+    removal rides on the shuffle the totals need anyway.
     ``chunks_per_window`` only sets how finely each account's timeline is
     spread over tasks, never the result.
     """
@@ -66,26 +70,47 @@ def trailing_window_features(
         raise ValueError("the window must split into whole microseconds per chunk")
     chunk = width // m
 
-    rows = (
-        df.withColumn("_t", F.unix_micros(F.col(time)))
-        .withColumn("_amt", exact_amount(amount))
-        .withColumn("_n", F.when(F.col("_amt").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-        .withColumn("_chunk", _floor_div(F.col("_t"), chunk))
+    stamped = df.withColumn("_t", F.unix_micros(F.col(time))).withColumn("_chunk", _floor_div(F.col("_t"), chunk))
+    if dedupe:
+        # Copies of a row share its account and chunk, so partitioning by
+        # (account, chunk) both groups copies for removal and lays rows out
+        # for the per-chunk totals below: one shuffle serves both.
+        stamped = stamped.repartition(account, "_chunk").distinct()
+    rows = stamped.withColumn("_amt", exact_amount(amount)).withColumn(
+        "_n", F.when(F.col("_amt").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     )
-    # Own rows sort after expired copies of the same instant: a row exactly W
-    # old is already expired when the current row is reached.
-    own = rows.withColumn("_own", F.lit(1)).withColumn("_key", F.col("_t"))
-    expired = rows.select(
+
+    # Chunk totals: rows are already partitioned by (account, chunk).
+    totals = rows.groupBy(account, "_chunk").agg(F.sum("_amt").alias("_tot_s"), F.sum("_n").alias("_tot_n"))
+    earlier = Window.partitionBy(account).orderBy("_chunk")
+    before_own = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    before_expired = earlier.rangeBetween(Window.unboundedPreceding, -m - 1)
+    offsets = totals.select(
         F.col(account),
-        F.col(id_col),
-        F.col("_amt"),
-        F.col("_n"),
-        (F.col("_chunk") + F.lit(m)).alias("_chunk"),
-        F.lit(0).alias("_own"),
-        (F.col("_t") + F.lit(width)).alias("_key"),
+        F.col("_chunk"),
+        F.sum("_tot_s").over(before_own).alias("_off_own_s"),
+        F.sum("_tot_n").over(before_own).alias("_off_own_n"),
+        F.sum("_tot_s").over(before_expired).alias("_off_exp_s"),
+        F.sum("_tot_n").over(before_expired).alias("_off_exp_n"),
     )
-    merged = own.unionByName(expired, allowMissingColumns=True)
 
+    # Each row twice, from one pass: as itself in its own chunk, and as an
+    # expired copy shifted forward by W into the chunk m steps later. Own rows
+    # sort after expired copies of the same instant: a row exactly W old is
+    # already expired when the current row is reached.
+    copies = F.array(
+        F.struct(F.lit(1).alias("own"), F.col("_chunk").alias("chunk"), F.col("_t").alias("key")),
+        F.struct(
+            F.lit(0).alias("own"),
+            (F.col("_chunk") + F.lit(m)).alias("chunk"),
+            (F.col("_t") + F.lit(width)).alias("key"),
+        ),
+    )
+    merged = (
+        rows.select("*", F.inline(copies))
+        .drop("_chunk")
+        .withColumnsRenamed({"own": "_own", "key": "_key", "chunk": "_chunk"})
+    )
     w = (
         Window.partitionBy(account, "_chunk")
         .orderBy("_key", "_own", id_col)
@@ -98,24 +123,8 @@ def trailing_window_features(
         F.sum(F.when(is_own, F.col("_n"))).over(w).alias("_own_n"),
         F.sum(F.when(~is_own, F.col("_amt"))).over(w).alias("_exp_s"),
         F.sum(F.when(~is_own, F.col("_n"))).over(w).alias("_exp_n"),
-    ).where(is_own)
-
-    totals = rows.groupBy(account, "_chunk").agg(
-        F.sum("_amt").alias("_tot_s"), F.sum("_n").alias("_tot_n")
     )
-    earlier = Window.partitionBy(account).orderBy("_chunk")
-    before_own = earlier.rangeBetween(Window.unboundedPreceding, -1)
-    before_expired = earlier.rangeBetween(Window.unboundedPreceding, -m - 1)
-    offsets = totals.select(
-        F.col(account),
-        F.col("_chunk"),
-        F.sum("_tot_s").over(before_own).alias("_off_own_s"),
-        F.sum("_tot_n").over(before_own).alias("_off_own_n"),
-        F.sum("_tot_s").over(before_expired).alias("_off_exp_s"),
-        F.sum("_tot_n").over(before_expired).alias("_off_exp_n"),
-    )
-
-    out = ran.join(offsets, on=[account, "_chunk"], how="inner")
+    out = ran.where(is_own).join(offsets, on=[account, "_chunk"], how="inner")
 
     def z(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0))

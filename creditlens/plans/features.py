@@ -59,11 +59,13 @@ def transaction_feature_rows(
     spark: SparkSession, data_dir: str, window_days: float = WINDOW_DAYS, exact: bool = False
 ) -> DataFrame:
     """Clean rows with a known account, each with its trailing momentum and velocity."""
-    clean = clean_transactions(spark, data_dir, FEATURE_INPUT).where(F.col("AccountId").isNotNull())
+    raw = read_transactions(spark, data_dir).select(*FEATURE_INPUT).where(F.col("AccountId").isNotNull())
+    clean = ingest.clean_rows(ingest.with_parsed_time(raw))
     return trailing_window_features(
         clean,
         window_days=window_days,
         exact_momentum_col="_momentum_exact" if exact else None,
+        dedupe=True,
     )
 
 

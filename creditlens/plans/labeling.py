@@ -9,20 +9,22 @@ from creditlens.operators import rfm
 from creditlens.operators import split as splitting
 from creditlens.plans.features import account_table
 from creditlens.schemas import MODEL_FEATURES, RFM_FEATURES
-from creditlens.session import job, run_dir, shared_base
+from creditlens.session import job, run_dir
 from creditlens.sources.tables import read_rfm_centroids
 
 SEED = 42
 
 
 def materialized_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account table, checkpointed to the shared folder.
+    """The account table, written once to the shared folder and read back.
 
-    Labeling reads it several times (moments, k-means passes, labels); the
-    checkpoint computes it once and cuts the lineage back to the raw log.
+    Labeling and scoring read it several times (moments, k-means passes,
+    labels); writing it computes the features once and cuts the lineage back
+    to the raw log, so a lost executor recomputes nothing upstream.
     """
-    shared_base(spark)
-    return account_table(spark, data_dir).checkpoint(eager=True)
+    path = f"{run_dir(spark, 'accounts')}/account_features"
+    account_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 @job
