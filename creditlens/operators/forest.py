@@ -205,15 +205,24 @@ def _spread(df: DataFrame) -> DataFrame:
 
 
 def score_forests(
-    df: DataFrame, forests: dict[int, CompiledForest], keys: Sequence[str], features: Sequence[str]
+    df: DataFrame,
+    forests: dict[int, CompiledForest],
+    keys: Sequence[str],
+    features: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """(keys..., model_version, probability) for every row and forest; rows must have non-null features."""
+    """(keys..., carry..., model_version, probability) for every row and forest.
+
+    Rows must have non-null features. ``carry`` columns ride along unchanged,
+    so callers never join scores back to their rows.
+    """
     keys, features = list(keys), list(features)
+    passed = list(dict.fromkeys(keys + list(carry)))
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(forests)
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
+    fields = {f.name: f for f in df.schema.fields}
+    schema = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in passed)
     schema += ", model_version int, probability double"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,12 +230,12 @@ def score_forests(
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=np.float64)
             for version, forest in models.items():
-                out = pdf[keys].copy()
+                out = pdf[passed].copy()
                 out["model_version"] = np.int32(version)
                 out["probability"] = forest.predict(x)
                 yield out
 
-    return _spread(df.select(*keys, *features)).mapInPandas(run, schema)
+    return _spread(df.select(*dict.fromkeys(passed + features))).mapInPandas(run, schema)
 
 
 def explain_forest(

@@ -56,10 +56,10 @@ def moments_table(spark: SparkSession, moments: Moments) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, n bigint, mean double, std_pop double, scale double")
 
 
-def standardized(moments: Moments, features: list[str] = RFM_FEATURES) -> list[Column]:
-    """z-score expressions (x - mean) / scale, named ``z_<feature>``."""
+def standardized(moments: Moments, features: list[str] = RFM_FEATURES, prefix: str = "") -> list[Column]:
+    """z-score expressions (x - mean) / scale, named ``<prefix>z_<feature>``."""
     return [
-        ((F.col(f).cast("double") - F.lit(moments.mean[f])) / F.lit(moments.scale(f))).alias(f"z_{f}")
+        ((F.col(f).cast("double") - F.lit(moments.mean[f])) / F.lit(moments.scale(f))).alias(f"{prefix}z_{f}")
         for f in features
     ]
 
@@ -85,13 +85,13 @@ class RiskLabeler:
     high_risk: int
     features: list[str] = field(default_factory=lambda: list(RFM_FEATURES))
 
-    def assign(self, accounts: DataFrame) -> DataFrame:
-        """Add z-scores, ``cluster_id`` and ``is_high_risk`` (0/1); a map-only projection."""
-        zs = standardized(self.moments, self.features)
+    def assign(self, accounts: DataFrame, prefix: str = "") -> DataFrame:
+        """Add z-scores, ``cluster_id`` and ``is_high_risk`` (0/1), each name prefixed; a map-only projection."""
+        zs = standardized(self.moments, self.features, prefix)
         with_z = accounts.select("*", *zs)
-        z = [F.col(f"z_{f}") for f in self.features]
-        return with_z.withColumn("cluster_id", nearest(self.centroids, z)).withColumn(
-            "is_high_risk", (F.col("cluster_id") == F.lit(self.high_risk)).cast("int")
+        z = [F.col(f"{prefix}z_{f}") for f in self.features]
+        return with_z.withColumn(f"{prefix}cluster_id", nearest(self.centroids, z)).withColumn(
+            f"{prefix}is_high_risk", (F.col(f"{prefix}cluster_id") == F.lit(self.high_risk)).cast("int")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:

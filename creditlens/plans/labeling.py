@@ -94,13 +94,14 @@ def label_accounts(spark: SparkSession, data_dir: str, labeler_version: int | No
 
 @job
 def label_flips(spark: SparkSession, data_dir: str, version_a: int = 1, version_b: int = 2) -> DataFrame:
-    """Accounts whose label differs between two labeler versions; one pass, no join."""
+    """Accounts whose label differs between two labeler versions: both labels in one projection, one aggregate."""
     accounts = materialized_accounts(spark, data_dir)
     centroids = read_rfm_centroids(spark, data_dir)
     _, a, _ = rfm.stored_labeler(accounts, centroids, version_a)
     _, b, _ = rfm.stored_labeler(accounts, centroids, version_b)
-    la = a.assign(accounts).select("AccountId", F.col("is_high_risk").alias("a"))
-    both = b.assign(la.join(accounts, "AccountId")).select("a", F.col("is_high_risk").alias("b"))
+    both = b.assign(a.assign(accounts, "a_"), "b_").select(
+        F.col("a_is_high_risk").alias("a"), F.col("b_is_high_risk").alias("b")
+    )
     return both.agg(
         F.count(F.lit(1)).alias("n_accounts"),
         F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("high_risk_v1"),

@@ -47,11 +47,14 @@ def scorable_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_accounts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     champion = load_champion(spark, data_dir)
     accounts = scorable_accounts(spark, data_dir)
-    scored = score_forests(accounts, {champion.version: champion}, ["AccountId"], MODEL_FEATURES)
-    return (
-        accounts.select("AccountId", *MODEL_FEATURES)
-        .join(scored.select("AccountId", "probability"), "AccountId")
-        .withColumn("is_high_risk", (F.col("probability") >= F.lit(threshold)).cast("int"))
+    scored = score_forests(
+        accounts, {champion.version: champion}, ["AccountId"], MODEL_FEATURES, carry=MODEL_FEATURES
+    )
+    return scored.select(
+        "AccountId",
+        *MODEL_FEATURES,
+        "probability",
+        (F.col("probability") >= F.lit(threshold)).cast("int").alias("is_high_risk"),
     )
 
 
@@ -72,9 +75,7 @@ def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = evaluation_rows(spark, data_dir)
     versions = [r[0] for r in read_model_registry(spark, data_dir).select("model_version").distinct().collect()]
     forests = load_forests(spark, data_dir, sorted(versions))
-    scored = score_forests(rows, forests, ["AccountId"], MODEL_FEATURES).join(
-        rows.select("AccountId", "is_high_risk"), "AccountId"
-    )
+    scored = score_forests(rows, forests, ["AccountId"], MODEL_FEATURES, carry=["is_high_risk"])
     return roc_auc(scored, "probability", "is_high_risk", ["model_version"]).select(
         F.col("model_version").cast("int"), "n_rows", "n_positive", "auc"
     )
@@ -91,9 +92,7 @@ def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
     chall = aliased_version(registry, "challenger")
     rows = evaluation_rows(spark, data_dir)
     forests = load_forests(spark, data_dir, sorted({champ, chall}))
-    scored = score_forests(rows, forests, ["AccountId"], MODEL_FEATURES).join(
-        rows.select("AccountId", "is_high_risk"), "AccountId"
-    )
+    scored = score_forests(rows, forests, ["AccountId"], MODEL_FEATURES, carry=["is_high_risk"])
     aucs = {r["model_version"]: r["auc"] for r in roc_auc(scored, "probability", "is_high_risk", ["model_version"]).collect()}
     a, b = aucs.get(champ), aucs.get(chall)
     promote = a is not None and b is not None and b > a
