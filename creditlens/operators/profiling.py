@@ -54,6 +54,15 @@ def table_overview(df: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean(column: str) -> Column:
+    """Mean from an exact decimal sum when every value fits one, else Spark's floating mean."""
+    exact = F.col(column).try_cast("decimal(38,10)")
+    n = F.count(column)
+    return F.when(
+        (F.count(exact) == n) & (n > 0), F.sum(exact).cast("double") / n
+    ).otherwise(F.avg(F.col(column).cast("double")))
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, q1, median, q3, max of each column's non-null values."""
     spark = df.sparkSession
@@ -61,7 +70,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 10000
         *[
             F.struct(
                 F.count(c).alias("count"),
-                F.avg(F.col(c).cast("double")).alias("mean"),
+                exact_mean(c).alias("mean"),
                 F.stddev_samp(F.col(c).cast("double")).alias("std"),
                 F.min(F.col(c).cast("double")).alias("min"),
                 F.max(F.col(c).cast("double")).alias("max"),

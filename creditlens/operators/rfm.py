@@ -142,6 +142,7 @@ def fit_risk_labeler(
     partitions: int = 8,
     features: list[str] = RFM_FEATURES,
     parallelism: int = 10,
+    max_refine: int = 20,
 ) -> RiskLabeler:
     """Standardize, run k-means from ``starts`` seeded starts, keep the lowest cost.
 
@@ -176,13 +177,35 @@ def fit_risk_labeler(
             raise ValueError("no k-means start produced k non-empty clusters")
         model = min(usable, key=lambda t: (t[0], t[1]))[2]
         z = [F.col(f"z_{f}") for f in features]
-        raw_centers = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
-        assigned = points.withColumn("_c", nearest(raw_centers, z))
-        stats = (
-            assigned.groupBy("_c")
-            .agg(F.avg(F.col("txn_count").cast("double")).alias("mean_count"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(z)])
-            .collect()
-        )
+        centers = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+        previous = centers
+        stats = None
+        # Settle to a fixed point: assign each point to its nearest centre and
+        # move each centre to its members' mean, until no point changes
+        # cluster; the reported centroids are then exactly the means of their
+        # final members and every point is nearest to its own centroid.
+        for _ in range(max_refine):
+            rows = (
+                points.withColumn("_c", nearest(centers, z))
+                .withColumn("_changed", (nearest(previous, z) != F.col("_c")).cast("int"))
+                .groupBy("_c")
+                .agg(
+                    F.avg(F.col("txn_count").cast("double")).alias("mean_count"),
+                    F.sum("_changed").alias("changed"),
+                    *[F.avg(c).alias(f"m{i}") for i, c in enumerate(z)],
+                )
+                .collect()
+            )
+            if len(rows) < k:
+                break
+            stats = rows
+            if stats is not None and centers is not previous and sum(r["changed"] for r in rows) == 0:
+                break
+            previous, centers = centers, sorted(
+                (r["_c"], [r[f"m{i}"] for i in range(len(features))]) for r in rows
+            )
+        if stats is None:
+            raise ValueError("k-means left a cluster empty")
     finally:
         points.unpersist()
     ranked = sorted(
