@@ -72,28 +72,14 @@ def trailing_window_features(
 
     stamped = df.withColumn("_t", F.unix_micros(F.col(time))).withColumn("_chunk", _floor_div(F.col("_t"), chunk))
     if dedupe:
-        # Copies of a row share its account and chunk, so partitioning by
-        # (account, chunk) both groups copies for removal and lays rows out
-        # for the per-chunk totals below: one shuffle serves both.
+        # Copies of a row share its account and chunk: partitioning by
+        # (account, chunk) groups them for removal without a shuffle on every
+        # column.
         stamped = stamped.repartition(account, "_chunk").distinct()
     rows = stamped.withColumn("_amt", exact_amount(amount)).withColumn(
         "_n", F.when(F.col("_amt").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     )
 
-    # Chunk totals: rows are already partitioned by (account, chunk).
-    totals = rows.groupBy(account, "_chunk").agg(F.sum("_amt").alias("_tot_s"), F.sum("_n").alias("_tot_n"))
-    earlier = Window.partitionBy(account).orderBy("_chunk")
-    before_own = earlier.rangeBetween(Window.unboundedPreceding, -1)
-    before_expired = earlier.rangeBetween(Window.unboundedPreceding, -m - 1)
-    offsets = totals.select(
-        F.col(account),
-        F.col("_chunk"),
-        F.sum("_tot_s").over(before_own).alias("_off_own_s"),
-        F.sum("_tot_n").over(before_own).alias("_off_own_n"),
-        F.sum("_tot_s").over(before_expired).alias("_off_exp_s"),
-        F.sum("_tot_n").over(before_expired).alias("_off_exp_n"),
-    )
-
     # Each row twice, from one pass: as itself in its own chunk, and as an
     # expired copy shifted forward by W into the chunk m steps later. Own rows
     # sort after expired copies of the same instant: a row exactly W old is
@@ -124,6 +110,28 @@ def trailing_window_features(
         F.sum(F.when(~is_own, F.col("_amt"))).over(w).alias("_exp_s"),
         F.sum(F.when(~is_own, F.col("_n"))).over(w).alias("_exp_n"),
     )
+
+    # Chunk totals from the own copies: pre-aggregated on the map side, so
+    # only one row per chunk and task is shuffled. Taking them from the same
+    # generated rows as the window keeps both branches' plans identical below
+    # the generator, so the planner can reuse one read and partitioning of the
+    # log for both.
+    totals = (
+        merged.where(is_own)
+        .groupBy(account, "_chunk")
+        .agg(F.sum("_amt").alias("_tot_s"), F.sum("_n").alias("_tot_n"))
+    )
+    earlier = Window.partitionBy(account).orderBy("_chunk")
+    before_own = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    before_expired = earlier.rangeBetween(Window.unboundedPreceding, -m - 1)
+    offsets = totals.select(
+        F.col(account),
+        F.col("_chunk"),
+        F.sum("_tot_s").over(before_own).alias("_off_own_s"),
+        F.sum("_tot_n").over(before_own).alias("_off_own_n"),
+        F.sum("_tot_s").over(before_expired).alias("_off_exp_s"),
+        F.sum("_tot_n").over(before_expired).alias("_off_exp_n"),
+    )
     out = ran.where(is_own).join(offsets, on=[account, "_chunk"], how="inner")
 
     def z(c: str) -> F.Column:
