@@ -43,24 +43,26 @@ def factor_ranking(responses: DataFrame, key: str = "request_id") -> DataFrame:
 
 def reason_codes(responses: DataFrame, key: str = "request_id", features: list[str] = MODEL_FEATURES) -> DataFrame:
     """The feature with the largest |contribution| (ties: first in model order), as readable text."""
+    return responses.select(key, *reason_columns(features))
+
+
+def reason_columns(features: list[str] = MODEL_FEATURES, explanation: str = "explanation") -> list[Column]:
+    """top_feature, contribution and reason from a feature -> contribution map column."""
     candidates = F.array(
         *[
             F.struct(
-                F.abs(F.col("explanation")[f]).alias("size"),
+                F.abs(F.col(explanation)[f]).alias("size"),
                 F.lit(-i).alias("order"),
                 F.lit(f).alias("feature"),
-                F.col("explanation")[f].alias("contribution"),
+                F.col(explanation)[f].alias("contribution"),
             )
             for i, f in enumerate(features)
         ]
     )
-    top = responses.select(key, F.array_max(candidates).alias("t"))
-    verb = F.when(F.col("t.contribution") > 0, F.lit("raised")).otherwise(F.lit("lowered"))
-    return top.select(
-        key,
-        F.col("t.feature").alias("top_feature"),
-        F.col("t.contribution").alias("contribution"),
-        F.format_string("%s %s risk by %.4f", F.col("t.feature"), verb, F.abs(F.col("t.contribution"))).alias(
-            "reason"
-        ),
-    )
+    top = F.array_max(candidates)
+    verb = F.when(top["contribution"] > 0, F.lit("raised")).otherwise(F.lit("lowered"))
+    return [
+        top["feature"].alias("top_feature"),
+        top["contribution"].alias("contribution"),
+        F.format_string("%s %s risk by %.4f", top["feature"], verb, F.abs(top["contribution"])).alias("reason"),
+    ]

@@ -130,6 +130,36 @@ def feature_importance(explained: DataFrame, features: list[str] = MODEL_FEATURE
     return per.withColumn("rank", F.row_number().over(order))
 
 
+@job
+def account_risk_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """One row per scorable account: spending features, proxy label, champion score and decision,
+    the factor that moved its score most as readable text, and the loan outcome.
+
+    The account table is read once; labels come from the newest stored
+    labeler, scores and contributions from the champion forest, all carried
+    through one scoring pass with no joins.
+    """
+    from creditlens.operators import decisions
+    from creditlens.plans.labeling import labeled_accounts
+
+    champion = load_champion(spark, data_dir)
+    labeled = kept_for_training(labeled_accounts(spark, data_dir)).withColumnRenamed("is_high_risk", "proxy_label")
+    carried = ["AccountId", "txn_count", "amount_sum", "recency_days", "proxy_label"]
+    explained = explain_forest(labeled, champion, carried, MODEL_FEATURES, keep_features=True)
+    flagged = explained.withColumn("explanation", decisions.explanation_map()).withColumn(
+        "is_high_risk", decisions.decide(F.col("probability"), F.lit(threshold))
+    )
+    return flagged.select(
+        *carried[:4],
+        *MODEL_FEATURES,
+        "proxy_label",
+        "probability",
+        "is_high_risk",
+        *[c for i, c in enumerate(decisions.reason_columns()) if i != 1],
+        decisions.loan_outcome(F.col("is_high_risk")).alias("outcome"),
+    )
+
+
 @job
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_importance(tree_shap(spark, data_dir))

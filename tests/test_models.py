@@ -68,3 +68,17 @@ def test_auc_small_case(spark):
     assert roc_auc(df, "p", "y").first()["auc"] == 0.875
     one_class = spark.createDataFrame([(0.1, 1), (0.4, 1)], "p double, y int")
     assert roc_auc(one_class, "p", "y").first()["auc"] is None
+
+
+def test_account_risk_report_agrees_with_scores_and_contributions(spark, mid_dir):
+    report = {r["AccountId"]: r for r in models.account_risk_report(spark, mid_dir).collect()}
+    scores = {r["AccountId"]: r for r in models.score_accounts(spark, mid_dir).collect()}
+    shap = {r["AccountId"]: r for r in models.tree_shap(spark, mid_dir).collect()}
+    assert report.keys() == scores.keys() == shap.keys()
+    for account, r in report.items():
+        assert r["probability"] == pytest.approx(scores[account]["probability"], abs=1e-12)
+        assert r["is_high_risk"] == scores[account]["is_high_risk"]
+        assert r["outcome"] == ("LOAN DENIED" if r["is_high_risk"] else "LOAN GRANTED")
+        phis = [round(shap[account][f"phi_{f}"], 4) for f in MODEL_FEATURES]
+        best = max(range(3), key=lambda i: (abs(phis[i]), -i))
+        assert r["top_feature"] == MODEL_FEATURES[best]
