@@ -148,20 +148,29 @@ def compile_forests(nodes: DataFrame, versions: Sequence[int], features: Sequenc
     out = {}
     for version, g in pdf.groupby("model_version"):
         g = g.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-        index = {(t, n): i for i, (t, n) in enumerate(zip(g["tree_id"], g["node_id"]))}
-        is_leaf = g["left_child"].isna() | g["right_child"].isna() | g["feature"].isna()
-        feat = np.array([-1 if leaf else features.index(f) for f, leaf in zip(g["feature"], is_leaf)], dtype=np.int64)
-        left = np.array(
-            [i if leaf else index[(t, int(c))] for i, (t, c, leaf) in enumerate(zip(g["tree_id"], g["left_child"], is_leaf))],
-            dtype=np.int64,
-        )
-        right = np.array(
-            [i if leaf else index[(t, int(c))] for i, (t, c, leaf) in enumerate(zip(g["tree_id"], g["right_child"], is_leaf))],
-            dtype=np.int64,
-        )
+        index = pd.MultiIndex.from_arrays([g["tree_id"], g["node_id"]])
+        is_leaf = (g["left_child"].isna() | g["right_child"].isna() | g["feature"].isna()).to_numpy()
+        codes = {f: i for i, f in enumerate(features)}
+        feat = np.where(is_leaf, -1, g["feature"].map(codes).fillna(-1).to_numpy()).astype(np.int64)
+        if ((feat < 0) & ~is_leaf).any():
+            raise ValueError("a split names a feature the model does not read")
+        own = np.arange(len(g))
+
+        def child(column: str) -> np.ndarray:
+            target = pd.MultiIndex.from_arrays([g["tree_id"], g[column].fillna(-1).astype(np.int64)])
+            found = index.get_indexer(target)
+            if (found[~is_leaf] < 0).any():
+                raise ValueError("a split points to a node that is not stored")
+            return np.where(is_leaf, own, found).astype(np.int64)
+
+        left, right = child("left_child"), child("right_child")
         cover = (g["neg_weight"] + g["pos_weight"]).to_numpy(dtype=np.float64)
         value = g["pos_weight"].to_numpy(dtype=np.float64) / cover
-        roots = np.array([index[(t, 0)] for t in sorted(g["tree_id"].unique())], dtype=np.int64)
+        tree_ids = np.sort(g["tree_id"].unique())
+        roots = index.get_indexer(pd.MultiIndex.from_arrays([tree_ids, np.zeros(len(tree_ids), dtype=np.int64)]))
+        if (roots < 0).any():
+            raise ValueError("a tree has no root node 0")
+        roots = roots.astype(np.int64)
         depth = _max_depth(left, right, feat, roots)
         forest = CompiledForest(
             version=int(version),

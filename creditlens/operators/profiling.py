@@ -64,31 +64,28 @@ def exact_mean(column: str) -> Column:
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, q1, median, q3, max of each column's non-null values."""
+    """count, mean, sample std, min, q1, median, q3, max of each column's non-null values.
+
+    Two reads of the data: the quantile sketch pass also computes the
+    moments, then the exact pass orders only the bracketed values.
+    """
     spark = df.sparkSession
-    moments = df.agg(
-        *[
-            F.struct(
-                F.count(c).alias("count"),
-                exact_mean(c).alias("mean"),
-                F.stddev_samp(F.col(c).cast("double")).alias("std"),
-                F.min(F.col(c).cast("double")).alias("min"),
-                F.max(F.col(c).cast("double")).alias("max"),
-            ).alias(f"_m{i}")
-            for i, c in enumerate(columns)
-        ]
-    )
-    per_column = moments.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_m{i}.*")) for i, c in enumerate(columns)])
-        )
-    )
-    quartiles = quantile_table(long_values(df, columns), [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
+    moments = [
+        F.count("value").alias("count"),
+        exact_mean("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
+    table = quantile_table(long_values(df, columns), [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy, moments)
     return (
         _column_list(spark, columns)
-        .join(per_column, "column", "left")
-        .join(quartiles, "column", "left")
-        .select("column", "count", "mean", "std", "min", "q1", "median", "q3", "max")
+        .join(table, "column", "left")
+        .select(
+            "column",
+            F.coalesce(F.col("count"), F.lit(0)).alias("count"),
+            "mean", "std", "min", "q1", "median", "q3", "max",
+        )
     )
 
 

@@ -36,23 +36,28 @@ def approx_quantiles(
 
 
 def exact_quantiles(
-    values: DataFrame, probs: Sequence[float], accuracy: int = 10000
+    values: DataFrame,
+    probs: Sequence[float],
+    accuracy: int = 10000,
+    extra: Sequence = (),
 ) -> DataFrame:
-    """(column, p, quantile): linear-interpolation quantiles of each column's values.
+    """(column, p, quantile, *extra): linear-interpolation quantiles of each column's values.
 
     The p-quantile lies at 0-based position p (n - 1) of the sorted values,
     between its two neighbours in proportion. ``values`` has columns
-    ``column`` and ``value`` (non-null doubles).
+    ``column`` and ``value`` (non-null doubles). ``extra`` aggregate
+    expressions over ``value`` ride along in the sketch pass, so other
+    per-column statistics cost no further read of the data.
     """
     probs = [float(p) for p in probs]
     margin = 3.0 / accuracy
     edges = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
     sketch = values.groupBy("column").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("vmin"),
-        F.max("value").alias("vmax"),
         F.percentile_approx("value", edges, accuracy).alias("edges"),
+        *extra,
     )
+    extra_names = [c for c in sketch.columns if c not in ("column", "n", "edges")]
     pos = {e: i for i, e in enumerate(edges)}
     wanted = F.array(
         *[
@@ -65,7 +70,7 @@ def exact_quantiles(
         ]
     )
     targets = (
-        sketch.select("column", "n", "vmin", "vmax", F.inline(wanted))
+        sketch.select("column", "n", *extra_names, F.inline(wanted))
         .withColumn("pos", F.col("p") * (F.col("n") - 1))
         .withColumn("r_lo", F.floor("pos"))
         .withColumn("r_hi", F.ceil("pos"))
@@ -105,12 +110,20 @@ def exact_quantiles(
     checked = F.when(F.col("n") == 0, F.lit(None).cast("double")).when(
         bracketed, quantile
     ).otherwise(F.raise_error(F.lit("quantile bracket missed its rank; raise the accuracy")))
-    return result.select("column", "p", checked.alias("quantile"))
+    return result.select("column", "p", checked.alias("quantile"), *extra_names)
 
 
-def quantile_table(values: DataFrame, probs: Sequence[float], names: Sequence[str], accuracy: int = 10000) -> DataFrame:
-    """One row per column with one quantile column per probability, named by ``names``."""
-    q = exact_quantiles(values, probs, accuracy)
+def quantile_table(
+    values: DataFrame,
+    probs: Sequence[float],
+    names: Sequence[str],
+    accuracy: int = 10000,
+    extra: Sequence = (),
+) -> DataFrame:
+    """One row per column with one quantile column per probability, named by ``names``, plus ``extra``."""
+    q = exact_quantiles(values, probs, accuracy, extra)
+    extra_names = [c for c in q.columns if c not in ("column", "p", "quantile")]
     return q.groupBy("column").agg(
-        *[F.max(F.when(F.col("p") == float(p), F.col("quantile"))).alias(n) for p, n in zip(probs, names)]
+        *[F.max(F.when(F.col("p") == float(p), F.col("quantile"))).alias(n) for p, n in zip(probs, names)],
+        *[F.first(c).alias(c) for c in extra_names],
     )
