@@ -85,7 +85,7 @@ def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare challenger and champion AUC on the same rows; promote only on a strictly higher AUC.
 
-    Writes the verdict and the registry with aliases as they stand after it.
+    Writes the promotion decision and the registry with aliases as they stand after it.
     """
     registry = read_model_registry(spark, data_dir)
     champ = aliased_version(registry, "champion")
@@ -96,12 +96,12 @@ def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
     aucs = {r["model_version"]: r["auc"] for r in roc_auc(scored, "probability", "is_high_risk", ["model_version"]).collect()}
     a, b = aucs.get(champ), aucs.get(chall)
     promote = a is not None and b is not None and b > a
-    verdict = spark.createDataFrame(
+    decision = spark.createDataFrame(
         [(champ, chall, a, b, promote)],
         "champion_version int, challenger_version int, champion_auc double, challenger_auc double, promote boolean",
     )
     out = out_dir or run_dir(spark, "champion_challenger")
-    verdict.write.mode("overwrite").parquet(f"{out}/verdict")
+    decision.write.mode("overwrite").parquet(f"{out}/promotion")
     updated = registry
     if promote:
         updated = registry.withColumn(
@@ -111,7 +111,7 @@ def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
             .otherwise(F.col("alias")),
         )
     updated.write.mode("overwrite").parquet(f"{out}/model_registry")
-    return spark.read.parquet(f"{out}/verdict")
+    return spark.read.parquet(f"{out}/promotion")
 
 
 @job

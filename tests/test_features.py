@@ -14,6 +14,8 @@ def _utc(*args):
     return datetime(*args, tzinfo=timezone.utc)
 
 
+# Transactions made up for the test: ties, a row exactly 30 days old, one
+# microsecond inside the window, null amounts and a row after as_of.
 WINDOW_ROWS = [
     ("1", "A", _utc(2024, 1, 1), 100.0),
     ("2", "A", _utc(2024, 1, 11), -40.0),
@@ -96,11 +98,11 @@ def test_time_parsing(spark):
         (features.customer_id_summary, features_sql.CUSTOMER_ID_SUMMARY_SQL, ["CustomerId"]),
     ],
 )
-def test_feature_jobs_match_reference_sql(spark, mid_dir, job, sql, keys):
+def test_feature_jobs_match_their_sql(spark, mid_dir, job, sql, keys):
     assert_same(job(spark, mid_dir), sql, mid_dir, keys)
 
 
-def test_odd_rows_match_reference_sql(spark, data_root):
+def test_odd_rows_match_their_sql(spark, data_root):
     odd = f"{data_root}/odd"
     assert_same(features.account_features(spark, odd), features_sql.ACCOUNT_FEATURES_SQL, odd, ["AccountId"])
     assert_same(features.transaction_quarantine(spark, odd), features_sql.TRANSACTION_QUARANTINE_SQL, odd, ["TransactionId"])

@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql, keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_labeling_jobs_match_reference_sql(spark, mid_dir, job, sql, keys):
+def test_labeling_jobs_match_their_sql(spark, mid_dir, job, sql, keys):
     assert_same(job(spark, mid_dir), sql, mid_dir, keys, rel=1e-7, abs_=1e-9)
 
 

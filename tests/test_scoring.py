@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql, keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_scoring_jobs_match_reference_sql(spark, mid_dir, job, sql, keys):
+def test_scoring_jobs_match_their_sql(spark, mid_dir, job, sql, keys):
     assert_same(job(spark, mid_dir), sql, mid_dir, keys, rel=1e-9, abs_=1.5e-4 if job is not scoring.validate_score_requests else 1e-12)
 
 
