@@ -149,23 +149,25 @@ def compile_forests(nodes: DataFrame, versions: Sequence[int], features: Sequenc
     for version, g in pdf.groupby("model_version"):
         g = g.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
         index = pd.MultiIndex.from_arrays([g["tree_id"], g["node_id"]])
-        is_leaf = (g["left_child"].isna() | g["right_child"].isna() | g["feature"].isna()).to_numpy()
-        codes = {f: i for i, f in enumerate(features)}
-        feat = np.where(is_leaf, -1, g["feature"].map(codes).fillna(-1).to_numpy()).astype(np.int64)
-        if ((feat < 0) & ~is_leaf).any():
-            raise ValueError("a split names a feature the model does not read")
         own = np.arange(len(g))
+        codes = {f: i for i, f in enumerate(features)}
+        feat = g["feature"].map(codes).fillna(-1).to_numpy().astype(np.int64)
 
         def child(column: str) -> np.ndarray:
             target = pd.MultiIndex.from_arrays([g["tree_id"], g[column].fillna(-1).astype(np.int64)])
-            found = index.get_indexer(target)
-            if (found[~is_leaf] < 0).any():
-                raise ValueError("a split points to a node that is not stored")
-            return np.where(is_leaf, own, found).astype(np.int64)
+            return index.get_indexer(target).astype(np.int64)
 
         left, right = child("left_child"), child("right_child")
+        # A node splits only when it names a known feature, has a threshold
+        # and both its children are stored; any other node is a leaf and
+        # scores with its own class share.
+        split = (feat >= 0) & g["threshold"].notna().to_numpy() & (left >= 0) & (right >= 0)
+        feat = np.where(split, feat, -1)
+        left = np.where(split, left, own)
+        right = np.where(split, right, own)
         cover = (g["neg_weight"] + g["pos_weight"]).to_numpy(dtype=np.float64)
         value = g["pos_weight"].to_numpy(dtype=np.float64) / cover
+        _break_cycles(feat, left, right)
         tree_ids = np.sort(g["tree_id"].unique())
         roots = index.get_indexer(pd.MultiIndex.from_arrays([tree_ids, np.zeros(len(tree_ids), dtype=np.int64)]))
         if (roots < 0).any():
@@ -196,6 +198,30 @@ def compile_forests(nodes: DataFrame, versions: Sequence[int], features: Sequenc
     return out
 
 
+def _break_cycles(feat: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Turn into leaves the nodes whose child leads back to one of their ancestors."""
+    state = np.zeros(len(feat), dtype=np.int8)  # 0 new, 1 on the current path, 2 done
+    for start in range(len(feat)):
+        if state[start]:
+            continue
+        stack = [(start, 0)]
+        while stack:
+            node, step = stack.pop()
+            if step == 0:
+                state[node] = 1
+            if feat[node] < 0 or step == 2:
+                state[node] = 2
+                continue
+            nxt = left[node] if step == 0 else right[node]
+            stack.append((node, step + 1))
+            if state[nxt] == 1:
+                feat[node], left[node], right[node] = -1, node, node
+                state[node] = 2
+                stack.pop()
+            elif state[nxt] == 0:
+                stack.append((int(nxt), 0))
+
+
 def _max_depth(left: np.ndarray, right: np.ndarray, feat: np.ndarray, roots: np.ndarray) -> int:
     depth = 0
     frontier = roots

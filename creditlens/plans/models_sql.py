@@ -12,10 +12,24 @@ accounts AS (SELECT * FROM ({ACCOUNT_FEATURES_SQL})
 _CHAMPION = "(SELECT MAX(model_version) FROM model_registry WHERE alias = 'champion')"
 
 
+def _split_nodes(versions: str) -> str:
+    """CTE ``nodes``: stored nodes with ``is_split``, true when the node names a known feature, has a
+    threshold and both children are stored; any other node is a leaf."""
+    return f"""
+nodes0 AS (SELECT DISTINCT * FROM forest_nodes WHERE model_version IN {versions}),
+nodes AS (
+  SELECT n.*, COALESCE(n.feature IN ('amount_mean', 'avg_momentum', 'max_velocity') AND n.threshold IS NOT NULL
+                       AND l.node_id IS NOT NULL AND r.node_id IS NOT NULL, FALSE) AS is_split
+  FROM nodes0 n
+  LEFT JOIN nodes0 l ON l.model_version = n.model_version AND l.tree_id = n.tree_id AND l.node_id = n.left_child
+  LEFT JOIN nodes0 r ON r.model_version = n.model_version AND r.tree_id = n.tree_id AND r.node_id = n.right_child
+)
+"""
+
+
 def _walk(rows: str, versions: str) -> str:
     """CTEs ``walk`` (row, version, tree, leaf value) for the rows in CTE ``rows``."""
-    return f"""
-nodes AS (SELECT DISTINCT * FROM forest_nodes WHERE model_version IN {versions}),
+    return _split_nodes(versions) + f""",
 walk AS (
   SELECT r.AccountId, n.model_version, n.tree_id, n.node_id, r.amount_mean, r.avg_momentum, r.max_velocity
   FROM {rows} r, nodes n WHERE n.node_id = 0
@@ -26,12 +40,12 @@ walk AS (
               THEN n.left_child ELSE n.right_child END,
          w.amount_mean, w.avg_momentum, w.max_velocity
   FROM walk w JOIN nodes n ON n.model_version = w.model_version AND n.tree_id = w.tree_id AND n.node_id = w.node_id
-  WHERE n.left_child IS NOT NULL
+  WHERE n.is_split
 ),
 leaf AS (
   SELECT w.AccountId, w.model_version, AVG(n.pos_weight / (n.neg_weight + n.pos_weight)) AS probability
   FROM walk w JOIN nodes n ON n.model_version = w.model_version AND n.tree_id = w.tree_id AND n.node_id = w.node_id
-  WHERE n.left_child IS NULL GROUP BY ALL
+  WHERE NOT n.is_split GROUP BY ALL
 )
 """
 
@@ -79,8 +93,7 @@ CHAMPION_CHALLENGER_SQL = (
 
 # Every leaf of the champion with its (low, high] bounds and cover-ratio
 # products per feature: a = amount_mean, m = avg_momentum, v = max_velocity.
-CHAMPION_LEAVES = f"""
-nodes AS (SELECT DISTINCT * FROM forest_nodes WHERE model_version = {_CHAMPION}),
+CHAMPION_LEAVES = _split_nodes(f"({_CHAMPION})") + """,
 ntrees AS (SELECT COUNT(DISTINCT tree_id) AS t FROM nodes),
 path AS (
   SELECT tree_id, node_id, -1e308::DOUBLE AS lo_a, 1e308::DOUBLE AS hi_a, -1e308::DOUBLE AS lo_m, 1e308::DOUBLE AS hi_m,
@@ -101,11 +114,11 @@ path AS (
   FROM path p
   JOIN nodes n ON n.tree_id = p.tree_id AND n.node_id = p.node_id
   JOIN nodes c ON c.tree_id = p.tree_id AND (c.node_id = n.left_child OR c.node_id = n.right_child)
-  WHERE n.left_child IS NOT NULL
+  WHERE n.is_split
 ),
 leaves AS (
   SELECT p.*, n.pos_weight / (n.neg_weight + n.pos_weight) / (SELECT t FROM ntrees) AS val
-  FROM path p JOIN nodes n ON n.tree_id = p.tree_id AND n.node_id = p.node_id WHERE n.left_child IS NULL
+  FROM path p JOIN nodes n ON n.tree_id = p.tree_id AND n.node_id = p.node_id WHERE NOT n.is_split
 )
 """
 

@@ -82,3 +82,27 @@ def test_account_risk_report_agrees_with_scores_and_contributions(spark, mid_dir
         phis = [round(shap[account][f"phi_{f}"], 4) for f in MODEL_FEATURES]
         best = max(range(3), key=lambda i: (abs(phis[i]), -i))
         assert r["top_feature"] == MODEL_FEATURES[best]
+
+
+def test_nodes_without_a_complete_split_are_leaves(spark):
+    # The toy tree with its second split damaged: no threshold at node 2.
+    broken = [r if r[2] != 2 else (1, 0, 2, 3, 4, "max_velocity", None, 20.0, 30.0) for r in TOY]
+    forest = compile_forests(spark.createDataFrame(broken, FOREST_NODES), [1], MODEL_FEATURES)[1]
+    rows = spark.createDataFrame([("r", 500.0, 0.7, 1500.0)], "id string, amount_mean double, avg_momentum double, max_velocity double")
+    r = explain_forest(rows, forest, ["id"], MODEL_FEATURES).first()
+    assert r["probability"] == pytest.approx(0.6)
+    assert r["base_value"] + r["phi_amount_mean"] + r["phi_avg_momentum"] + r["phi_max_velocity"] == pytest.approx(0.6)
+    assert r["phi_max_velocity"] == 0.0
+    # A child id that is not stored, and a child pointing back to the root.
+    dangling = [r if r[2] != 0 else (1, 0, 0, 1, 9, "amount_mean", 100.0, 65.0, 35.0) for r in TOY]
+    forest = compile_forests(spark.createDataFrame(dangling, FOREST_NODES), [1], MODEL_FEATURES)[1]
+    assert forest.predict(np.array([[500.0, 0.0, 0.0]]))[0] == pytest.approx(0.35)
+    looped = [r if r[2] != 2 else (1, 0, 2, 0, 4, "max_velocity", 2.0, 20.0, 30.0) for r in TOY]
+    forest = compile_forests(spark.createDataFrame(looped, FOREST_NODES), [1], MODEL_FEATURES)[1]
+    assert forest.predict(np.array([[500.0, 0.0, 0.0]]))[0] == pytest.approx(0.6)
+
+
+@pytest.mark.parametrize("job, sql, keys", [CASES[0], CASES[4]], ids=["forest_probability_odd", "tree_shap_odd"])
+def test_forest_jobs_on_odd_rows(spark, data_root, job, sql, keys):
+    odd = f"{data_root}/odd"
+    assert_same(job(spark, odd), sql, odd, keys, rel=1e-7, abs_=1e-9)

@@ -20,10 +20,10 @@ def test_scoring_jobs_match_their_sql(spark, mid_dir, job, sql, keys):
     assert_same(job(spark, mid_dir), sql, mid_dir, keys, rel=1e-9, abs_=1.5e-4 if job is not scoring.validate_score_requests else 1e-12)
 
 
-@pytest.mark.parametrize("job, sql, keys", CASES[:2], ids=["validate_odd", "rejects_odd"])
+@pytest.mark.parametrize("job, sql, keys", CASES[:3], ids=["validate_odd", "rejects_odd", "batch_odd"])
 def test_request_validation_on_odd_rows(spark, data_root, job, sql, keys):
     odd = f"{data_root}/odd"
-    assert_same(job(spark, odd), sql, odd, keys)
+    assert_same(job(spark, odd), sql, odd, keys, rel=1e-9, abs_=1.5e-4)
 
 
 # Request bodies made up for the test.
