@@ -168,10 +168,23 @@ def category_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def top_values(frequencies: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent values of each column: count descending, then value (nulls last)."""
-    order = Window.partitionBy("column").orderBy(F.desc("count"), F.asc_nulls_last("value"))
-    ranked = frequencies.withColumn("rank", F.row_number().over(order))
+def top_values(frequencies: DataFrame, k: int = 20, buckets: int = 64) -> DataFrame:
+    """The ``k`` most frequent values of each column: count descending, then value (nulls last).
+
+    Two levels, so no task ranks all distinct values of a column: the top k
+    of each hash bucket of values, then the top k of those survivors (at most
+    k x buckets rows per column).
+    """
+    order = [F.desc("count"), F.asc_nulls_last("value")]
+    bucket = F.pmod(F.xxhash64("value"), F.lit(buckets))
+    local = Window.partitionBy("column", "_bucket").orderBy(*order)
+    survivors = (
+        frequencies.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(local))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("column").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select("column", "rank", "value", "count")
 
 
