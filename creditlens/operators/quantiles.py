@@ -40,6 +40,8 @@ def exact_quantiles(
     probs: Sequence[float],
     accuracy: int = 10000,
     extra: Sequence = (),
+    max_bracket: int = 2_000_000,
+    grid: int = 200,
 ) -> DataFrame:
     """(column, p, quantile, *extra): linear-interpolation quantiles of each column's values.
 
@@ -48,6 +50,12 @@ def exact_quantiles(
     ``column`` and ``value`` (non-null doubles). ``extra`` aggregate
     expressions over ``value`` ride along in the sketch pass, so other
     per-column statistics cost no further read of the data.
+
+    A bracket holds at most about 8 n / accuracy distinct values (ties at its
+    ends collapse when values are counted). When that could exceed
+    ``max_bracket``, brackets are narrowed first: each wide one is sketched
+    again on a ``grid`` of fractions, keeping the two grid points around the
+    wanted ranks, until every bracket is small.
     """
     probs = [float(p) for p in probs]
     margin = 3.0 / accuracy
@@ -69,12 +77,20 @@ def exact_quantiles(
             for p in probs
         ]
     )
-    targets = (
+    planned = (
         sketch.select("column", "n", *extra_names, F.inline(wanted))
         .withColumn("pos", F.col("p") * (F.col("n") - 1))
         .withColumn("r_lo", F.floor("pos"))
         .withColumn("r_hi", F.ceil("pos"))
     )
+    # The sketch pass runs here; its result is one small row per column and
+    # probability, kept on the driver so later passes do not redo it.
+    spark = values.sparkSession
+    rows = [r.asDict() for r in planned.collect()]
+    if any(r["n"] * 8 > max_bracket * accuracy for r in rows):
+        rows = _narrow(values, rows, planned.schema, max_bracket, grid, accuracy)
+    targets = spark.createDataFrame(rows, planned.schema) if rows else planned
+
     # One row per column and probability: a small table, broadcast to the values.
     joined = values.join(F.broadcast(targets.select("column", "p", "lo", "hi")), "column")
     below = joined.groupBy("column", "p").agg(
@@ -113,6 +129,69 @@ def exact_quantiles(
     return result.select("column", "p", checked.alias("quantile"), *extra_names)
 
 
+def _narrow(values: DataFrame, rows: list[dict], schema, max_bracket: int, grid: int, accuracy: int, rounds: int = 6) -> list[dict]:
+    """Shrink every bracket holding more than ``max_bracket`` values by sketching inside it.
+
+    Only bracket statistics (a few numbers per column and probability) come
+    back to the driver; the values stay distributed.
+    """
+    spark = values.sparkSession
+    fractions = [i / grid for i in range(grid + 1)]
+    for _ in range(rounds):
+        current = spark.createDataFrame(rows, schema)
+        live = current.where(F.col("n") > 0).select("column", "p", "lo", "hi")
+        joined = values.join(F.broadcast(live), "column")
+        stats = {
+            (r["column"], r["p"]): r
+            for r in joined.groupBy("column", "p")
+            .agg(
+                F.count_if(F.col("value") < F.col("lo")).alias("below"),
+                F.count_if(F.col("value").between(F.col("lo"), F.col("hi"))).alias("inside"),
+            )
+            .collect()
+        }
+        wide = []
+        for r in rows:
+            st = stats.get((r["column"], r["p"]))
+            if st is None:
+                continue
+            if not (st["below"] <= r["r_lo"] and st["below"] + st["inside"] > r["r_hi"]):
+                r["lo"], r["hi"] = float("-inf"), float("inf")
+                wide.append(r)
+            elif st["inside"] > max_bracket:
+                wide.append(r)
+        if not wide:
+            break
+        bounds = spark.createDataFrame(wide, schema).select("column", "p", "lo", "hi")
+        inner = (
+            values.join(F.broadcast(bounds), "column")
+            .where(F.col("value").between(F.col("lo"), F.col("hi")))
+            .groupBy("column", "p")
+            .agg(
+                F.count_if(F.lit(True)).alias("inside"),
+                F.percentile_approx("value", fractions, accuracy).alias("g"),
+            )
+        )
+        below = {
+            (r["column"], r["p"]): r["below"]
+            for r in values.join(F.broadcast(bounds), "column")
+            .groupBy("column", "p")
+            .agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
+            .collect()
+        }
+        for g in inner.collect():
+            r = next(t for t in wide if t["column"] == g["column"] and t["p"] == g["p"])
+            k = g["inside"]
+            base = below[(g["column"], g["p"])]
+            slack = 3.0 / accuracy
+            f_lo = max(0.0, (r["r_lo"] - base) / max(1, k) - slack)
+            f_hi = min(1.0, (r["r_hi"] - base + 1) / max(1, k) + slack)
+            i_lo = max(0, min(grid, int(f_lo * grid)))
+            i_hi = max(0, min(grid, -(-f_hi * grid // 1)))
+            r["lo"], r["hi"] = float(g["g"][i_lo]), float(g["g"][int(i_hi)])
+    return rows
+
+
 def quantile_table(
     values: DataFrame,
     probs: Sequence[float],

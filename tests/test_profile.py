@@ -88,3 +88,18 @@ def test_approx_quartiles_rank_error(spark, mid_dir):
             v = got[column][name]
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n
+
+
+def test_exact_quantiles_narrow_wide_brackets(spark):
+    values = spark.range(0, 20011).select(F.lit("x").alias("column"), ((F.col("id") * 7919) % 10007).cast("double").alias("value"))
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r["p"]: r["quantile"] for r in exact_quantiles(values, probs, accuracy=100, max_bracket=50, grid=20).collect()}
+    data = sorted(((i * 7919) % 10007) for i in range(20011))
+
+    def exact(p):
+        pos = p * (len(data) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(data) - 1)
+        return data[lo] + (data[hi] - data[lo]) * (pos - lo)
+
+    assert got == {p: pytest.approx(exact(p), abs=1e-9) for p in probs}
