@@ -42,6 +42,19 @@ def _floor_div(micros: F.Column, size: int) -> F.Column:
     return ((micros - F.pmod(micros, F.lit(size))) / F.lit(size)).cast("bigint")
 
 
+def chunk_size(window_days: float, chunks_per_window: int) -> int:
+    """Length of one timeline chunk in microseconds."""
+    width = int(round(window_days * MICROS_PER_DAY))
+    if width % int(chunks_per_window):
+        raise ValueError("the window must split into whole microseconds per chunk")
+    return width // int(chunks_per_window)
+
+
+def chunk_of(time: F.Column, window_days: float, chunks_per_window: int) -> F.Column:
+    """The timeline chunk a time falls in, as used by :func:`trailing_window_features`."""
+    return _floor_div(F.unix_micros(time), chunk_size(window_days, chunks_per_window))
+
+
 def trailing_window_features(
     df: DataFrame,
     account: str = "AccountId",

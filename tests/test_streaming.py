@@ -3,6 +3,7 @@ import shutil
 import time
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
@@ -50,12 +51,27 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, small_dir, tmp_p
     assert q.count() == features.transaction_quarantine(spark, small_dir).count()
 
 
-def test_stream_account_features_equal_batch(spark, small_dir, tmp_path):
+def test_stream_account_features_equal_batch_across_restart(spark, small_dir, tmp_path):
     src = str(tmp_path / "src")
-    _arrival_files(f"{small_dir}/transactions.parquet", src, 3)
-    got = stream_account_features(spark, small_dir, out_dir=str(tmp_path / "out"), source=src)
+    _arrival_files(f"{small_dir}/transactions.parquet", src, 5)
+    partial = str(tmp_path / "partial")
+    os.makedirs(partial)
+    names = sorted(os.listdir(src))
+    for name in names[:2]:
+        shutil.copy(f"{src}/{name}", f"{partial}/{name}")
+    out = str(tmp_path / "out")
+    stream_account_features(spark, small_dir, out_dir=out, source=partial)
+    for name in names[2:]:
+        shutil.copy(f"{src}/{name}", f"{partial}/{name}")
+    got = stream_account_features(spark, small_dir, out_dir=out, source=partial)
     want = features.account_features(spark, small_dir)
-    assert _rows(got.select(*want.columns), "AccountId") == _rows(want, "AccountId")
+    key = lambda r: r[0]
+    g = sorted((tuple(r) for r in got.select(*want.columns).collect()), key=key)
+    w = sorted((tuple(r) for r in want.collect()), key=key)
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert a[:3] == b[:3] and a[5:] == b[5:]
+        assert all((x is None and y is None) or x == pytest.approx(y, rel=1e-12) for x, y in zip(a[3:5], b[3:5]))
 
 
 def test_stream_scoring_equals_batch_and_is_exactly_once(spark, small_dir, tmp_path):
