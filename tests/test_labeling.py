@@ -1,9 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from creditlens.operators import rfm
 from creditlens.operators.split import class_weights, stratified_split, holdout_quotas
-from creditlens.plans import labeling, labeling_sql
+from creditlens.plans import features, labeling, labeling_sql
 from tests.compare import assert_same
 
 CASES = [
@@ -57,8 +56,8 @@ def test_fitted_clusters_are_local_optimum(spark, mid_dir):
         p = (r["z_recency_days"], r["z_txn_count"], r["z_amount_sum"])
         d = {c: sum((a - b) ** 2 for a, b in zip(p, v)) for c, v in cents.items()}
         assert d[r["cluster_id"]] <= min(d.values()) + 1e-9
-    counts = clusters.join(spark.read.parquet(f"{mid_dir}/transactions.parquet").limit(0).select("AccountId"), "AccountId", "left")
-    assert counts.count() == len(rows)
+    accounts = features.account_features(spark, mid_dir)
+    assert clusters.select("AccountId").distinct().count() == accounts.count() == len(rows)
 
 
 def test_holdout_quotas():

@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
 
-from pyspark.sql import functions as F
 
 from creditlens.plans import features, scoring
 from creditlens.streaming.features import stream_account_features
