@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 # 'Z', an offset +hh:mm / -hh:mm, or nothing (read as UTC).
 ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
-# The same text ends in an explicit zone.
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-
-
 def parse_instant(text: Column) -> Column:
     """The instant ``text`` names, or null when it is not readable ISO-8601.
 
-    The pattern gate decides what is readable; text without a zone gets 'Z'
-    appended so it is read as UTC whatever the session time zone, and Spark's
-    own timestamp cast does the parsing (an impossible date such as Feb 30
-    comes out null instead of raising).
+    The pattern gate decides what is readable. Past the gate, text carries a
+    zone exactly when it ends in 'Z' or has '+' or '-' six characters from
+    the end; text without one gets 'Z' appended so it is read as UTC whatever
+    the session time zone, and Spark's own timestamp cast does the parsing
+    (an impossible date such as Feb 30 comes out null instead of raising).
     """
-    zoned = F.concat(text, F.when(text.rlike(_HAS_ZONE), F.lit("")).otherwise(F.lit("Z")))
-    return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    utc_text = F.concat(text, F.when(zoned, F.lit("")).otherwise(F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT), utc_text.try_cast("timestamp"))
 
 
 def time_problem(text: Column, parsed: Column) -> Column:
