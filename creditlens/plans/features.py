@@ -11,7 +11,7 @@ from creditlens.operators import ingest
 from creditlens.operators.accounts import raw_activity_summary, summarize_accounts
 from creditlens.operators.rolling import trailing_window_features
 from creditlens.session import job, run_dir
-from creditlens.sources.tables import read_transactions
+from creditlens.sources.tables import read_transactions, read_transactions_csv
 
 # Instant that recency is measured to.
 AS_OF = "2025-01-01T00:00:00Z"
@@ -19,14 +19,19 @@ WINDOW_DAYS = 30
 
 
 @job
-def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Write the clean transaction table and the quarantine; return the clean table.
 
-    The deduplicated, parsed log is persisted once and both tables are written
-    from it, so the raw log is read and shuffled a single time.
+    The log is the table in ``data_dir``, or a headed CSV export at
+    ``csv_path``. The deduplicated, parsed log is persisted once and both
+    tables are written from it, so the raw log is read and shuffled a single
+    time.
     """
     out = out_dir or run_dir(spark, "ingest")
-    staged = ingest.staged_transactions(read_transactions(spark, data_dir)).persist(
+    raw = read_transactions_csv(spark, csv_path) if csv_path else read_transactions(spark, data_dir)
+    staged = ingest.staged_transactions(raw).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:

@@ -74,8 +74,21 @@ def default_audit_path(spark: SparkSession) -> str:
     return f"{shared_base(spark)}/creditlens/audit_log"
 
 
+def write_audit(rows: DataFrame, path: str, audit_format: str = "parquet") -> None:
+    """Append audit rows: Parquet by default, or headed CSV for tools that read text logs."""
+    writer = rows.write.mode("append")
+    if audit_format == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.parquet(path)
+
+
 def score_requests_batch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, audit_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    audit_path: str | None = None,
+    audit_format: str = "parquet",
 ) -> DataFrame:
     """Validate and score every request once; write rejects and responses, append audit rows.
 
@@ -94,7 +107,7 @@ def score_requests_batch(
         try:
             responses(scored).write.mode("overwrite").parquet(f"{out}/responses")
             run_id = out.rstrip("/").rsplit("/", 1)[-1]
-            audit_rows(scored).write.mode("append").parquet(f"{audit}/run={run_id}")
+            write_audit(audit_rows(scored), f"{audit}/run={run_id}", audit_format)
         finally:
             scored.unpersist()
     finally:

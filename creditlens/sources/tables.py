@@ -16,6 +16,24 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TRANSACTIONS).parquet(table_path(data_dir, "transactions"))
 
 
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed transaction CSV export, read with the log's fixed schema (no inference pass).
+
+    Text is kept exactly, surrounding spaces included; empty fields stay
+    empty strings in text columns (so ingest can tell empty time text from a
+    missing one) and become null in numeric columns.
+    """
+    return (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SCORE_REQUESTS).parquet(table_path(data_dir, "score_requests"))
 

@@ -106,3 +106,21 @@ def test_odd_rows_match_their_sql(spark, data_root):
     odd = f"{data_root}/odd"
     assert_same(features.account_features(spark, odd), features_sql.ACCOUNT_FEATURES_SQL, odd, ["AccountId"])
     assert_same(features.transaction_quarantine(spark, odd), features_sql.TRANSACTION_QUARANTINE_SQL, odd, ["TransactionId"])
+
+
+def test_csv_export_reads_like_the_table(spark, small_dir, tmp_path):
+    from creditlens.operators.ingest import clean_transactions as clean
+    from creditlens.sources.tables import read_transactions, read_transactions_csv
+
+    table = read_transactions(spark, small_dir)
+    path = str(tmp_path / "export")
+    (
+        table.write.option("header", True)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    again = read_transactions_csv(spark, path)
+    assert again.schema == table.schema
+    assert sorted(map(tuple, clean(again).collect())) == sorted(map(tuple, clean(table).collect()))

@@ -78,3 +78,10 @@ def test_audit_rows_append_and_keep_request_order(spark, mid_dir, out_dir):
     assert first.select("request_id").distinct().count() == n
     scoring.audit_trail(spark, mid_dir, audit_path=audit)
     assert spark.read.parquet(audit).count() == 2 * n
+
+
+def test_audit_rows_as_csv(spark, small_dir, out_dir):
+    audit = f"{out_dir}/audit_csv"
+    responses = scoring.score_requests_batch(spark, small_dir, out_dir=f"{out_dir}/run", audit_path=audit, audit_format="csv")
+    logged = spark.read.option("header", True).csv(audit)
+    assert logged.columns[:2] == ["request_id", "logged_at"] and logged.count() == responses.count()
