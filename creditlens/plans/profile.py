@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.functions.timeparse import utc_instant
 from creditlens.operators import profiling as prof
+from creditlens.operators.accounts import raw_activity_summary
 from creditlens.operators.quantiles import long_values
-from creditlens.plans.features import customer_summary
+from creditlens.plans.features import AS_OF
 from creditlens.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from creditlens.session import job, run_dir
 from creditlens.sources.tables import read_transactions
@@ -97,34 +100,52 @@ def approx_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
     return prof.approx_quartiles(read_transactions(spark, data_dir), MONEY_COLUMNS, accuracy)
 
 
-PROFILE_TABLES = {
-    "table_overview": table_overview,
-    "numeric_summary": numeric_summary,
-    "numeric_shape": numeric_shape,
-    "value_histogram": value_histogram,
-    "log_value_histogram": log_value_histogram,
-    "category_frequencies": category_frequencies,
-    "top_category_values": top_category_values,
-    "missing_values": missing_values,
-    "iqr_fences": iqr_fences,
-    "box_plot_summary": box_plot_summary,
-    "value_outliers": value_outliers,
-    "correlation_matrix": correlation_matrix,
-    "top_correlations": top_correlations,
-    "transaction_preview": transaction_preview,
-    "customer_summary": customer_summary,
-}
+def profile_tables(raw: DataFrame, as_of: str = AS_OF) -> dict[str, DataFrame]:
+    """Every profile table of one raw log, all computed from the same DataFrame."""
+    numeric = [c for c in NUMERIC_COLUMNS if c in raw.columns]
+    categorical = [c for c in CATEGORICAL_COLUMNS if c in raw.columns]
+    money = [c for c in MONEY_COLUMNS if c in raw.columns]
+    values = long_values(raw, money)
+    frequencies = prof.category_frequencies(raw, categorical)
+    fences = prof.iqr_fences(raw, money)
+    matrix = prof.correlation_matrix(raw, numeric)
+    key = "AccountId" if "AccountId" in raw.columns else "CustomerId"
+    return {
+        "table_overview": prof.table_overview(raw),
+        "numeric_summary": prof.numeric_summary(raw, numeric),
+        "numeric_shape": prof.numeric_shape(raw, numeric),
+        "value_histogram": prof.equal_width_histogram(values, 50),
+        "log_value_histogram": prof.equal_width_histogram(prof.shifted_log(values), 50),
+        "category_frequencies": frequencies,
+        "top_category_values": prof.top_values(frequencies, 20),
+        "missing_values": prof.missing_values(raw),
+        "iqr_fences": fences.select("column", "q1", "q3", "iqr", "lower", "upper", "n_outliers"),
+        "box_plot_summary": fences.select("column", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"),
+        "value_outliers": prof.outlier_rows(raw, "Value"),
+        "correlation_matrix": matrix,
+        "top_correlations": prof.top_correlations(matrix, 20),
+        "transaction_preview": prof.preview(raw, "TransactionId", 5),
+        "customer_summary": raw_activity_summary(raw, key, utc_instant(as_of)),
+    }
 
 
 @job
 def profile_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every profile table under ``out_dir`` and return their catalog: (table, path, n_rows)."""
+    """Write every profile table under ``out_dir`` and return their catalog: (table, path, n_rows).
+
+    The raw log is read once and kept (memory, spilling to disk) while the
+    tables are computed, instead of being re-read by each of them.
+    """
     out = out_dir or run_dir(spark, "profile")
+    raw = read_transactions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
-    for name, job in PROFILE_TABLES.items():
-        path = f"{out}/{name}"
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
-        rows.append((name, path))
+    try:
+        for name, table in profile_tables(raw).items():
+            path = f"{out}/{name}"
+            table.write.mode("overwrite").parquet(path)
+            rows.append((name, path))
+    finally:
+        raw.unpersist()
     catalog = spark.createDataFrame(rows, "table string, path string")
     counted = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "n_rows")
