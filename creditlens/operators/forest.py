@@ -233,6 +233,19 @@ def _max_depth(left: np.ndarray, right: np.ndarray, feat: np.ndarray, roots: np.
         depth += 1
 
 
+_BROADCASTS: dict[tuple, object] = {}
+
+
+def _shared(spark, model):
+    """One broadcast per compiled model and application, reused by every scoring call."""
+    key = (spark.sparkContext.applicationId, id(model))
+    handle = _BROADCASTS.get(key)
+    if handle is None or handle[0] is not model:
+        handle = (model, spark.sparkContext.broadcast(model))
+        _BROADCASTS[key] = handle
+    return handle[1]
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """Give a small input at least one partition per core: scoring is CPU-bound per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -255,7 +268,7 @@ def score_forests(
     passed = list(dict.fromkeys(keys + list(carry)))
     spark = df.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(forests)
+    shared = _shared(spark, forests)
     fields = {f.name: f for f in df.schema.fields}
     schema = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in passed)
     schema += ", model_version int, probability double"
@@ -284,7 +297,7 @@ def explain_forest(
     keys, features = list(keys), list(features)
     spark = df.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(forest)
+    shared = _shared(spark, forest)
     carried = keys + (features if keep_features else [])
     key_fields = [f for f in df.schema.fields if f.name in carried]
     key_fields.sort(key=lambda f: carried.index(f.name))

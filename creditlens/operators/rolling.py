@@ -16,10 +16,11 @@ account's timeline is cut into chunks of W / m. A chunk's task sees its own
 rows plus a copy of the rows of the chunk exactly m steps earlier, shifted
 forward by W; merged in time order, one window pass gives the running total of
 the chunk's own rows and of the shifted copies (the expired rows). The totals
-of all earlier chunks come from a one-row-per-chunk table: rows are first
-hash-partitioned by (account, chunk), which also brings repeated deliveries
-together for removal, so those totals are a shuffle-free aggregate. No task
-holds more than two chunks of one account.
+of all earlier chunks come from a one-row-per-chunk table, aggregated on the
+map side from the same generated rows, and are joined back as offsets. When
+asked to, repeated deliveries are removed first on an (account, chunk)
+partitioning, where identical copies meet. No task holds more than two
+chunks of one account.
 """
 
 from __future__ import annotations
