@@ -83,22 +83,23 @@ def write_audit(rows: DataFrame, path: str, audit_format: str = "parquet") -> No
         writer.parquet(path)
 
 
-def score_requests_batch(
+def run_scoring(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     audit_path: str | None = None,
     audit_format: str = "parquet",
-) -> DataFrame:
+) -> tuple[str, str]:
     """Validate and score every request once; write rejects and responses, append audit rows.
 
-    The champion is compiled once before scoring. Scored rows are persisted so
-    the responses and the audit rows come from one scoring pass; the audit
-    rows of this run land in their own partition of the append-only audit
-    table, which is what :func:`audit_trail` returns.
+    Returns (responses folder, audit partition of this run). The champion is
+    compiled once before scoring. Scored rows are persisted so the responses
+    and the audit rows come from one scoring pass; the audit rows of this run
+    land in their own partition of the append-only audit table.
     """
     out = out_dir or run_dir(spark, "score_requests")
     audit = audit_path or default_audit_path(spark)
+    run_id = out.rstrip("/").rsplit("/", 1)[-1]
     champion = load_champion(spark, data_dir)
     checked = validated(read_score_requests(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -106,21 +107,32 @@ def score_requests_batch(
         scored = scored_requests(checked, champion).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             responses(scored).write.mode("overwrite").parquet(f"{out}/responses")
-            run_id = out.rstrip("/").rsplit("/", 1)[-1]
             write_audit(audit_rows(scored), f"{audit}/run={run_id}", audit_format)
         finally:
             scored.unpersist()
     finally:
         checked.unpersist()
-    spark.conf.set("creditlens.last_audit_partition", f"{audit}/run={run_id}")
-    return spark.read.parquet(f"{out}/responses")
+    return f"{out}/responses", f"{audit}/run={run_id}"
+
+
+@job
+def score_requests_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    audit_path: str | None = None,
+    audit_format: str = "parquet",
+) -> DataFrame:
+    """Score a batch of requests (see :func:`run_scoring`) and return the responses."""
+    responses_path, _ = run_scoring(spark, data_dir, out_dir, audit_path, audit_format)
+    return spark.read.parquet(responses_path)
 
 
 @job
 def audit_trail(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
     """Run a scoring batch and return the audit rows it appended."""
-    score_requests_batch(spark, data_dir, audit_path=audit_path)
-    return spark.read.parquet(spark.conf.get("creditlens.last_audit_partition"))
+    _, appended = run_scoring(spark, data_dir, audit_path=audit_path)
+    return spark.read.parquet(appended)
 
 
 def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
