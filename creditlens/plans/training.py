@@ -69,8 +69,16 @@ def weighted(train: DataFrame) -> DataFrame:
 
 
 def forest_estimator(n_trees: int, max_depth: int, min_leaf: int, seed: int = SEED) -> RandomForestClassifier:
-    """Gini forest with bootstrap, one candidate feature per split, weighted classes."""
+    """Gini forest with bootstrap, one candidate feature per split, weighted classes.
+
+    Deep trees over many rows keep each row's current node cached between
+    levels and checkpoint that cache every 10 levels (to the session's
+    checkpoint folder), so lineage stays short and a lost executor does not
+    replay every level.
+    """
     return RandomForestClassifier(
+        cacheNodeIds=True,
+        checkpointInterval=10,
         featuresCol="features",
         labelCol=LABEL,
         weightCol="weight",
