@@ -57,3 +57,21 @@ def test_trials_repeat_under_seed():
     a = training.draw_trials(5, 42)
     assert a == training.draw_trials(5, 42)
     assert all(50 <= t <= 200 and 3 <= d <= 10 and 1 <= m <= 5 for t, d, m in a)
+
+
+def test_tune_keeps_registers_and_explains_the_winner(spark, small_dir, tmp_path):
+    out = str(tmp_path / "tune")
+    trials = training.tune_risk_model(spark, small_dir, out_dir=out).orderBy("trial").collect()
+    assert [t["trial"] for t in trials] == [1, 2, 3, 4, 5]
+    assert [(t["n_trees"], t["max_depth"], t["min_leaf"]) for t in trials] == training.draw_trials(5, 42)
+    best = [t for t in trials if t["is_best"]]
+    assert len(best) == 1
+    aucs = [t["auc"] if t["auc"] is not None else -1.0 for t in trials]
+    assert aucs.index(max(aucs)) + 1 == best[0]["trial"]
+    registry = spark.read.parquet(f"{out}/model_registry")
+    newest = registry.orderBy(F.desc("model_version")).first()
+    assert newest["alias"] == "challenger" and newest["n_trees"] == best[0]["n_trees"]
+    nodes = spark.read.parquet(f"{out}/forest_nodes").where(F.col("model_version") == newest["model_version"])
+    assert nodes.select("tree_id").distinct().count() == best[0]["n_trees"]
+    importance = spark.read.parquet(f"{out}/global_importance").orderBy("rank").collect()
+    assert [r["rank"] for r in importance] == [1, 2, 3]
