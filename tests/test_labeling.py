@@ -82,3 +82,19 @@ def test_class_weights_small_case(spark):
     df = spark.createDataFrame([(0,)] * 8 + [(1,)] * 2, "label int")
     got = {r["label"]: r["weight"] for r in class_weights(df, "label").collect()}
     assert got == {0: 0.625, 1: 2.5}
+
+
+def test_fitted_labeler_laws(spark, small_dir, tmp_path):
+    labels = labeling.fit_risk_labeler(spark, small_dir, out_dir=str(tmp_path))
+    accounts = features.account_features(spark, small_dir)
+    rows = labels.join(accounts, "AccountId").collect()
+    assert len(rows) == accounts.count()
+    means = {}
+    for r in rows:
+        means.setdefault(r["cluster_id"], []).append(r["txn_count"])
+    mean = {c: sum(v) / len(v) for c, v in means.items()}
+    high = {r["cluster_id"] for r in rows if r["is_high_risk"] == 1}
+    assert len(high) == 1 and mean[high.pop()] == min(mean.values())
+    saved = rfm.RiskLabeler.load(spark, str(tmp_path / "labeler"))
+    again = {r["AccountId"]: r["is_high_risk"] for r in saved.assign(accounts).collect()}
+    assert again == {r["AccountId"]: r["is_high_risk"] for r in rows}
