@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators import rfm
@@ -152,3 +152,49 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = kept_for_training(labeled_accounts(spark, data_dir))
     return splitting.class_weights(kept, "is_high_risk")
+
+
+@job
+def label_drift(spark: SparkSession, data_dir: str, labeler_version: int | None = None) -> DataFrame:
+    """How far a labeler refitted on today's accounts has drifted from a stored version.
+
+    Both labelers standardize with the same moments (those of today's
+    accounts), so their centroids share one space. One row per stored
+    cluster: its accounts, the refitted cluster that took most of them
+    (ties to the lower id), the share of its accounts that went there, the
+    distance between the two centroids, and whether each calls its cluster
+    high risk. Both labels come from one projection, so the comparison is a
+    single small aggregate.
+    """
+    accounts = materialized_accounts(spark, data_dir)
+    version, stored, _ = rfm.stored_labeler(accounts, read_rfm_centroids(spark, data_dir), labeler_version)
+    refit = rfm.fit_risk_labeler(accounts, k=len(stored.centroids), starts=10, seed=SEED)
+    both = refit.assign(stored.assign(accounts, "s_"), "r_")
+    pairs = both.groupBy(F.col("s_cluster_id").alias("cluster_id"), F.col("r_cluster_id").alias("refit_cluster_id")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_cluster = pairs.groupBy("cluster_id").agg(F.sum("n").alias("n_accounts"))
+    best = Window.partitionBy("cluster_id").orderBy(F.desc("n"), F.asc("refit_cluster_id"))
+    matched = (
+        pairs.withColumn("_r", F.row_number().over(best))
+        .where(F.col("_r") == 1)
+        .join(per_cluster, "cluster_id")
+        .select("cluster_id", "n_accounts", "refit_cluster_id", (F.col("n") / F.col("n_accounts")).alias("overlap"))
+    )
+    shift = F.lit(None).cast("double")
+    refit_coords = dict(refit.centroids)
+    for cid, coords in stored.centroids:
+        for rid, rcoords in refit_coords.items():
+            d = sum((a - b) ** 2 for a, b in zip(coords, rcoords)) ** 0.5
+            shift = F.when((F.col("cluster_id") == cid) & (F.col("refit_cluster_id") == rid), F.lit(float(d))).otherwise(shift)
+    ids = spark.createDataFrame([(int(c),) for c, _ in stored.centroids], "cluster_id int")
+    return ids.join(matched, "cluster_id", "left").select(
+        F.lit(int(version)).alias("labeler_version"),
+        "cluster_id",
+        F.coalesce(F.col("n_accounts"), F.lit(0)).cast("bigint").alias("n_accounts"),
+        F.col("refit_cluster_id").cast("int").alias("refit_cluster_id"),
+        "overlap",
+        shift.alias("centroid_shift"),
+        (F.col("cluster_id") == F.lit(stored.high_risk)).alias("high_risk_stored"),
+        (F.col("refit_cluster_id") == F.lit(refit.high_risk)).alias("high_risk_refit"),
+    )

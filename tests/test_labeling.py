@@ -98,3 +98,13 @@ def test_fitted_labeler_laws(spark, small_dir, tmp_path):
     saved = rfm.RiskLabeler.load(spark, str(tmp_path / "labeler"))
     again = {r["AccountId"]: r["is_high_risk"] for r in saved.assign(accounts).collect()}
     assert again == {r["AccountId"]: r["is_high_risk"] for r in rows}
+
+
+def test_label_drift_laws(spark, small_dir):
+    drift = labeling.label_drift(spark, small_dir).collect()
+    accounts = features.account_features(spark, small_dir).count()
+    assert sorted(r["cluster_id"] for r in drift) == [0, 1, 2]
+    assert sum(r["n_accounts"] for r in drift) == accounts
+    for r in drift:
+        if r["n_accounts"]:
+            assert 0 < r["overlap"] <= 1 and r["centroid_shift"] >= 0 and r["refit_cluster_id"] in (0, 1, 2)
