@@ -31,14 +31,10 @@ def ingest_transactions(
     """
     out = out_dir or run_dir(spark, "ingest")
     raw = read_transactions_csv(spark, csv_path) if csv_path else read_transactions(spark, data_dir)
-    staged = ingest.staged_transactions(raw).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    staged = ingest.staged_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.clean_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_clean")
-        ingest.quarantine_rows(staged).write.mode("overwrite").parquet(
-            f"{out}/transactions_quarantine"
-        )
+        ingest.quarantine_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_quarantine")
     finally:
         staged.unpersist()
     return spark.read.parquet(f"{out}/transactions_clean")
@@ -54,9 +50,8 @@ def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_INPUT = ["TransactionId", "AccountId", "Amount", "TransactionStartTime"]
 
 
-def clean_transactions(
-    spark: SparkSession, data_dir: str, columns: list[str] | None = None
-) -> DataFrame:
+def clean_transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean table as a lazy DataFrame (nothing written); ``columns`` narrows the raw columns read."""
     return ingest.clean_transactions(read_transactions(spark, data_dir), columns)
 
 
