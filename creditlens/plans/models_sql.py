@@ -2,7 +2,7 @@
 contributions from each leaf's path (path-dependent tree SHAP for three features)."""
 
 from creditlens.plans.features_sql import ACCOUNT_FEATURES_SQL
-from creditlens.plans.labeling_sql import SPLIT
+from creditlens.plans.labeling_sql import LABELS, SPLIT
 
 _SCORABLE = f"""
 accounts AS (SELECT * FROM ({ACCOUNT_FEATURES_SQL})
@@ -160,3 +160,30 @@ SELECT feature, mean_abs_phi, mean_phi, CAST(ROW_NUMBER() OVER (ORDER BY mean_ab
 FROM agg
 """
 )
+
+# Per scorable account: features, proxy label from the newest stored
+# centroids, champion probability and decision at 0.5, the largest rounded
+# contribution (ties to the first in model order) as text, and the outcome.
+ACCOUNT_RISK_REPORT_SQL = (
+    "WITH RECURSIVE " + LABELS.strip()[len("WITH "):] + """,
+kept AS (SELECT * FROM labeled WHERE amount_mean IS NOT NULL AND avg_momentum IS NOT NULL AND max_velocity IS NOT NULL),"""
+    + CHAMPION_LEAVES + "," + _shap_over("kept", "AccountId")
+    + """,
+rounded AS (SELECT AccountId, probability, ROUND(phi_amount_mean, 4) AS c_a, ROUND(phi_avg_momentum, 4) AS c_m,
+                   ROUND(phi_max_velocity, 4) AS c_v FROM shap),
+top AS (
+  SELECT AccountId, arg_max(f, [ABS(c), -i]) AS top_feature, arg_max(c, [ABS(c), -i]) AS contribution
+  FROM (SELECT AccountId, 'amount_mean' AS f, c_a AS c, 0 AS i FROM rounded
+        UNION ALL SELECT AccountId, 'avg_momentum', c_m, 1 FROM rounded
+        UNION ALL SELECT AccountId, 'max_velocity', c_v, 2 FROM rounded)
+  GROUP BY AccountId
+)
+SELECT k.AccountId, k.txn_count, k.amount_sum, k.recency_days, k.amount_mean, k.avg_momentum, k.max_velocity,
+       k.is_high_risk AS proxy_label, r.probability, CAST(r.probability >= 0.5 AS INTEGER) AS is_high_risk,
+       t.top_feature,
+       t.top_feature || CASE WHEN t.contribution > 0 THEN ' raised' ELSE ' lowered' END || ' risk by '
+         || printf('%.4f', ABS(t.contribution)) AS reason,
+       CASE WHEN r.probability >= 0.5 THEN 'LOAN DENIED' ELSE 'LOAN GRANTED' END AS outcome
+FROM kept k JOIN rounded r USING (AccountId) JOIN top t USING (AccountId)
+"""
+)

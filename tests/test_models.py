@@ -14,6 +14,7 @@ CASES = [
     (models.champion_challenger, models_sql.CHAMPION_CHALLENGER_SQL, ["champion_version"]),
     (models.tree_shap, models_sql.TREE_SHAP_SQL, ["AccountId"]),
     (models.global_importance, models_sql.GLOBAL_IMPORTANCE_SQL, ["feature"]),
+    (models.account_risk_report, models_sql.ACCOUNT_RISK_REPORT_SQL, ["AccountId"]),
 ]
 
 
