@@ -42,7 +42,7 @@ flags AS (
   FROM checked
 ),
 validated AS (
-  SELECT request_id, received_at, body, len(failed_fields) = 0 AS valid, failed_fields,
+  SELECT request_id, timezone('UTC', received_at) AS received_at, body, len(failed_fields) = 0 AS valid, failed_fields,
          CASE WHEN len(failed_fields) = 0 THEN v3[1] END AS amount_mean,
          CASE WHEN len(failed_fields) = 0 THEN v3[2] END AS max_velocity,
          CASE WHEN len(failed_fields) = 0 THEN v3[3] END AS avg_momentum,
