@@ -84,3 +84,14 @@ def test_stream_scoring_equals_batch_and_is_exactly_once(spark, small_dir, tmp_p
     assert spark.read.parquet(f"{out}/audit_log").count() == want.count()
     norm = lambda df: sorted((r["request_id"], r["is_high_risk"], r["probability"], tuple(sorted(r["explanation"].items()))) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_streams_equal_batch_on_odd_rows(spark, data_root, tmp_path):
+    odd = f"{data_root}/odd"
+    got = stream_ingest_transactions(spark, odd, out_dir=str(tmp_path / "ingest"))
+    want = features.ingest_transactions(spark, odd, out_dir=str(tmp_path / "batch"))
+    assert got.select(*want.columns).exceptAll(want).count() == 0 and want.exceptAll(got.select(*want.columns)).count() == 0
+    scored = score_requests_stream(spark, odd, out_dir=str(tmp_path / "scoring"))
+    batch = scoring.score_requests_batch(spark, odd, out_dir=str(tmp_path / "scored"), audit_path=str(tmp_path / "audit"))
+    norm = lambda df: sorted((r["request_id"], r["is_high_risk"], r["probability"], tuple(sorted(r["explanation"].items()))) for r in df.collect())
+    assert norm(scored) == norm(batch)
