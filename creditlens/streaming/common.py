@@ -41,11 +41,16 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
         raise query.exception()
 
 
-def read_table(spark: SparkSession, table: str, schema_if_empty: str) -> DataFrame:
-    """All batches of a batch-partitioned table, without the batch column; empty if nothing was written."""
+def table_exists(path: str) -> bool:
+    """Whether a table folder was written; paths on remote file systems are assumed present."""
     import os
 
-    local = table[len("file:") :] if table.startswith("file:") else table
-    if "://" not in local and not os.path.exists(local):
+    local = path[len("file:") :] if path.startswith("file:") else path
+    return "://" in local or os.path.exists(local)
+
+
+def read_table(spark: SparkSession, table: str, schema_if_empty: str) -> DataFrame:
+    """All batches of a batch-partitioned table, without the batch column; empty if nothing was written."""
+    if not table_exists(table):
         return spark.createDataFrame([], schema_if_empty)
     return spark.read.parquet(table).drop("batch_id")

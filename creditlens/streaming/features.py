@@ -27,7 +27,7 @@ from creditlens.operators.rolling import chunk_of, exact_amount, trailing_window
 from creditlens.plans.features import AS_OF, WINDOW_DAYS
 from creditlens.session import job, run_dir
 from creditlens.sources.tables import table_path
-from creditlens.streaming.common import run_until_caught_up, write_batch
+from creditlens.streaming.common import run_until_caught_up, table_exists, write_batch
 from creditlens.streaming.ingest import deduplicated_stream
 
 CHUNKS_PER_WINDOW = 30
@@ -37,13 +37,6 @@ FEATURE_SCHEMA = (
 )
 
 
-def _exists(path: str) -> bool:
-    import os
-
-    local = path[len("file:") :] if path.startswith("file:") else path
-    return "://" in local or os.path.exists(local)
-
-
 def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from the latest micro-batch."""
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
@@ -92,7 +85,7 @@ def account_rollup(partials: DataFrame, as_of: F.Column) -> DataFrame:
 
 def current_features(spark: SparkSession, table: str) -> DataFrame:
     """The latest row of every account in a batch-partitioned feature table."""
-    if not _exists(table):
+    if not table_exists(table):
         return spark.createDataFrame([], FEATURE_SCHEMA)
     return latest(spark.read.parquet(table), ["AccountId"]).drop("batch_id")
 
