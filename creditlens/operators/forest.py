@@ -76,11 +76,19 @@ class CompiledForest:
             idx = np.where(inner, np.where(go_left, self.left[idx], self.right[idx]), idx)
         return self.value[idx].mean(axis=1)
 
+    def ensure_leaves(self) -> "CompiledForest":
+        """Build the leaf table explanations need (once; scoring alone never needs it)."""
+        if len(self.leaf_value) == 0:
+            _leaf_table(self)
+        return self
+
     def base_value(self) -> float:
+        self.ensure_leaves()
         return float((self.leaf_value * self.leaf_z.prod(axis=1)).sum())
 
     def shap(self, x: np.ndarray, block: int = 4_000_000) -> np.ndarray:
         """One column of contributions per feature; base + their sum = the forest's probability."""
+        self.ensure_leaves()
         n, d = x.shape
         leaves = len(self.leaf_value)
         phi = np.zeros((n, d))
@@ -190,7 +198,6 @@ def compile_forests(nodes: DataFrame, versions: Sequence[int], features: Sequenc
             leaf_high=np.zeros((0, len(features))),
             leaf_z=np.zeros((0, len(features))),
         )
-        _leaf_table(forest)
         out[int(version)] = forest
     missing = set(int(v) for v in versions) - set(out)
     if missing:
@@ -297,6 +304,7 @@ def explain_forest(
     keys, features = list(keys), list(features)
     spark = df.sparkSession
     ship_package(spark)
+    forest.ensure_leaves()
     shared = _shared(spark, forest)
     carried = keys + (features if keep_features else [])
     key_fields = [f for f in df.schema.fields if f.name in carried]
