@@ -9,6 +9,7 @@ span the rule that comes first wins.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ LICENSES = [
     ("agpl", "affero", "agpl", r"(?:gnu )?affero general public licen[sc]e"),
     ("lgpl", "lesser", "lgpl", r"(?:gnu )?lesser general public licen[sc]e"),
     ("gfdl", "documentation", "gfdl", r"gnu free documentation licen[sc]e"),
-    ("gpl", "general public", "gpl", r"(?:gnu )?general public licen[sc]e"),
+    ("gpl", "general", "gpl", r"(?:gnu )?general public licen[sc]e"),
     ("apache", "apache", "apache", r"apache(?: software)? licen[sc]e"),
     ("mit", "mit", "mit", r"mit licen[sc]e"),
     ("bsd", "bsd", "bsd", r"(?:[234]-clause |modified |simplified |new )?bsd licen[sc]e"),
@@ -39,9 +40,9 @@ LICENSES = [
     ("php", "php", "php", r"php licen[sc]e"),
     ("postgresql", "postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("openssl", "openssl", "openssl", r"openssl licen[sc]e"),
-    ("ofl", "open font", "ofl", r"(?:sil )?open font licen[sc]e"),
+    ("ofl", "font", "ofl", r"(?:sil )?open font licen[sc]e"),
     ("odbl", "database", "odbl", r"open (?:data commons )?(?:open )?database licen[sc]e"),
-    ("odc-by", "data commons", "odc-by", r"open data commons attribution licen[sc]e"),
+    ("odc-by", "commons", "odc-by", r"open data commons attribution licen[sc]e"),
     ("ogl", "government", "ogl", r"open government licen[sc]e"),
     ("cc0", "cc0", "cc0", r"cc0\b"),
     ("cc-by-nc-nd", "-nd", "cc-by-nc-nd", r"cc[ -]by-nc-nd\b"),
@@ -55,9 +56,9 @@ LICENSES = [
     ("cc-by-nc", "noncommercial", "cc-by-nc", r"creative commons attribution[ -]noncommercial"),
     ("cc-by-nd", "noderiv", "cc-by-nd", r"creative commons attribution[ -]noderiv\w*"),
     ("cc-by-sa", "sharealike", "cc-by-sa", r"creative commons attribution[ -]sharealike"),
-    ("cc-by", "creative commons", "cc-by", r"creative commons attribution"),
-    ("public-domain", "public domain", "public-domain", r"public domain"),
-    ("all-rights-reserved", "all rights", "proprietary", r"all rights reserved"),
+    ("cc-by", "creative", "cc-by", r"creative commons attribution"),
+    ("public-domain", "domain", "public-domain", r"public domain"),
+    ("all-rights-reserved", "reserved", "proprietary", r"all rights reserved"),
 ]
 VERSION = r"(?:,? (?:version |v\.? ?)?\d(?:\.\d)*(?: or (?:any )?later)?)?"
 # Ways to state a licence, strongest first: (name, certainty, pattern around the name).
@@ -72,15 +73,17 @@ FORMS = [
 # Phrases that always count, as consecutive words, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+# A space in a pattern, outside a set of characters, stands for any white space.
+SPACE = re.compile(r" (?![^\[\]]*\])")
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GATE = r"(?i)licen[sc]e|unlicense|wtfpl|creative commons|public domain|all rights reserved|(?<![0-9a-z])cc(?:0|[^0-9a-z]+by)"
+GATE = r"(?i)licen[sc]e|unlicense|wtfpl|creative\s+commons|public\s+domain|all\s+rights\s+reserved|(?<![0-9a-z])cc(?:0|[^0-9a-z]+by)"
 SPANS = "struct<pos:int,spans:array<struct<start:int,end:int>>>"
 
 
 def signature_rules() -> list[tuple[int, str, str, str, float, str]]:
     """(priority, label, form, keyword, certainty, pattern) of every rule, in order."""
     rules = [
-        (label, form, "spdx" if form == "identifier" else keyword, sure, pattern.format(spdx=spdx, name=name, version=VERSION))
+        (label, form, "spdx" if form == "identifier" else keyword, sure, SPACE.sub(r"\\s+", pattern.format(spdx=spdx, name=name, version=VERSION)))
         for form, sure, pattern in FORMS
         for label, keyword, spdx, name in LICENSES
     ]
