@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or one space, time, an optional fraction of up to 6 digits, then
 # 'Z', an offset +hh:mm / -hh:mm, or nothing (read as UTC).
-ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 def parse_instant(text: Column) -> Column:
     """The instant ``text`` names, or null when it is not readable ISO-8601.

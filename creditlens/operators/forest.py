@@ -253,12 +253,6 @@ def _shared(spark, model):
     return handle[1]
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core: scoring is CPU-bound per row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def score_forests(
     df: DataFrame,
     forests: dict[int, CompiledForest],
@@ -283,14 +277,14 @@ def score_forests(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models = shared.value
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=np.float64)
             for version, forest in models.items():
+                x = pdf[forest.features].to_numpy(dtype=np.float64)  # each forest in its own order
                 out = pdf[passed].copy()
                 out["model_version"] = np.int32(version)
                 out["probability"] = forest.predict(x)
                 yield out
 
-    return _spread(df.select(*dict.fromkeys(passed + features))).mapInPandas(run, schema)
+    return df.select(*dict.fromkeys(passed + features)).mapInPandas(run, schema)
 
 
 def explain_forest(
@@ -326,4 +320,4 @@ def explain_forest(
                 out[f"phi_{name}"] = phi[:, j]
             yield out
 
-    return _spread(df.select(*dict.fromkeys(carried + features))).mapInPandas(run, schema)
+    return df.select(*dict.fromkeys(carried + features)).mapInPandas(run, schema)

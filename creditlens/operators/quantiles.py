@@ -129,15 +129,19 @@ def exact_quantiles(
     return result.select("column", "p", checked.alias("quantile"), *extra_names)
 
 
-def _narrow(values: DataFrame, rows: list[dict], schema, max_bracket: int, grid: int, accuracy: int, rounds: int = 6) -> list[dict]:
+def _narrow(values: DataFrame, rows: list[dict], schema, max_bracket: int, grid: int, accuracy: int) -> list[dict]:
     """Shrink every bracket holding more than ``max_bracket`` values by sketching inside it.
 
+    A bracket that no longer shrinks holds few distinct values, each repeated
+    often; those are counted, not sorted, so it is left as it is.
+
     Only bracket statistics (a few numbers per column and probability) come
     back to the driver; the values stay distributed.
     """
     spark = values.sparkSession
     fractions = [i / grid for i in range(grid + 1)]
-    for _ in range(rounds):
+    settled: set[tuple] = set()
+    while True:
         current = spark.createDataFrame(rows, schema)
         live = current.where(F.col("n") > 0).select("column", "p", "lo", "hi")
         joined = values.join(F.broadcast(live), "column")
@@ -158,7 +162,7 @@ def _narrow(values: DataFrame, rows: list[dict], schema, max_bracket: int, grid:
             if not (st["below"] <= r["r_lo"] and st["below"] + st["inside"] > r["r_hi"]):
                 r["lo"], r["hi"] = float("-inf"), float("inf")
                 wide.append(r)
-            elif st["inside"] > max_bracket:
+            elif st["inside"] > max_bracket and r["lo"] < r["hi"] and (r["column"], r["p"]) not in settled:
                 wide.append(r)
         if not wide:
             break
@@ -188,7 +192,10 @@ def _narrow(values: DataFrame, rows: list[dict], schema, max_bracket: int, grid:
             f_hi = min(1.0, (r["r_hi"] - base + 1) / max(1, k) + slack)
             i_lo = max(0, min(grid, int(f_lo * grid)))
             i_hi = max(0, min(grid, -(-f_hi * grid // 1)))
-            r["lo"], r["hi"] = float(g["g"][i_lo]), float(g["g"][int(i_hi)])
+            bounds = float(g["g"][i_lo]), float(g["g"][int(i_hi)])
+            if bounds == (r["lo"], r["hi"]):
+                settled.add((r["column"], r["p"]))
+            r["lo"], r["hi"] = bounds
     return rows
 
 

@@ -14,10 +14,24 @@ from pyspark.sql import functions as F
 from creditlens.schemas import REQUEST_FEATURES
 
 # A decimal number: optional minus sign, digits, optional fraction and exponent.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 DEFAULT_THRESHOLD = 0.5
 FIELDS = [*REQUEST_FEATURES, "threshold"]
 _AS_TEXT = ", ".join(f"`{f}` string" for f in FIELDS)
+# JSON as the standard has it: double quotes and finite numbers only.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of body"
+
+
+def _one_object(body: Column) -> Column:
+    """Whether ``body`` is exactly one well-formed JSON object.
+
+    JSON readers stop after the first value. Reading the body as the first of
+    two array elements makes anything that follows it an error.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    whole = (F.size(both) == 2) & F.get(both, 1).eqNullSafe(F.lit(_END))
+    return F.coalesce(whole, F.lit(False)) & F.json_object_keys(body).isNotNull()
 
 
 def _number(text: Column) -> Column:
@@ -35,13 +49,13 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     keys = F.json_object_keys(F.col(body))
     # Every field read as text: numbers keep their digits, objects and arrays
     # become JSON text, and later duplicates of a key win.
-    parsed = F.from_json(F.col(body), _AS_TEXT)
+    parsed = F.from_json(F.col(body), _AS_TEXT, _STRICT)
     staged = requests.withColumn("_keys", keys).withColumn("_p", parsed)
     present = {f: F.array_contains(F.col("_keys"), F.lit(f)) for f in FIELDS}
     values = {f: _number(F.col(f"_p.{f}")) for f in FIELDS}
     ok = {f: present[f] & values[f].isNotNull() for f in REQUEST_FEATURES}
     ok["threshold"] = ~present["threshold"] | F.coalesce(values["threshold"].between(0.0, 1.0), F.lit(False))
-    object_ok = F.col("_keys").isNotNull()
+    object_ok = _one_object(F.col(body))
     failed = F.when(~object_ok, F.array(F.lit("body"))).otherwise(
         F.filter(F.array(*[F.when(~ok[f], F.lit(f)) for f in FIELDS]), lambda x: x.isNotNull())
     )

@@ -124,12 +124,17 @@ class RiskLabeler:
         return RiskLabeler(moments, centroids, high, order)
 
 
-def _points(accounts: DataFrame, moments: Moments, features: list[str], partitions: int) -> DataFrame:
-    """Standardized points in a fixed layout, so seeded fits repeat whatever the input partitioning."""
+def fit_partitions(rows: int, rows_per_partition: int = 100_000) -> int:
+    """How many partitions a table of ``rows`` is fitted on: it grows with the data, not with the cluster."""
+    return max(8, -(-rows // rows_per_partition))
+
+
+def _points(accounts: DataFrame, moments: Moments, features: list[str]) -> DataFrame:
+    """Standardized points in a layout that depends only on their number, so seeded fits repeat whatever the input partitioning."""
     zs = standardized(moments, features)
     with_z = accounts.select("AccountId", *[F.col(f) for f in features], *zs)
     assembled = VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features").transform(with_z)
-    return assembled.repartition(partitions, "AccountId").sortWithinPartitions("AccountId")
+    return assembled.repartition(fit_partitions(moments.n), "AccountId").sortWithinPartitions("AccountId")
 
 
 def fit_risk_labeler(
@@ -139,10 +144,8 @@ def fit_risk_labeler(
     seed: int = 42,
     max_iter: int = 100,
     tol: float = 1e-6,
-    partitions: int = 8,
     features: list[str] = RFM_FEATURES,
     parallelism: int = 10,
-    max_refine: int = 20,
 ) -> RiskLabeler:
     """Standardize, run k-means from ``starts`` seeded starts, keep the lowest cost.
 
@@ -152,7 +155,7 @@ def fit_risk_labeler(
     means of their members' points.
     """
     moments = fit_moments(accounts, features)
-    points = _points(accounts, moments, features, partitions).cache()
+    points = _points(accounts, moments, features).cache()
     try:
         distinct = points.select(*[f"z_{f}" for f in features]).distinct().limit(k).count()
         if distinct < k:
@@ -179,12 +182,12 @@ def fit_risk_labeler(
         z = [F.col(f"z_{f}") for f in features]
         centers = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
         previous = centers
-        stats = None
+        seen = set()
         # Settle to a fixed point: assign each point to its nearest centre and
         # move each centre to its members' mean, until no point changes
         # cluster; the reported centroids are then exactly the means of their
         # final members and every point is nearest to its own centroid.
-        for _ in range(max_refine):
+        while True:
             rows = (
                 points.withColumn("_c", nearest(centers, z))
                 .withColumn("_changed", (nearest(previous, z) != F.col("_c")).cast("int"))
@@ -197,19 +200,20 @@ def fit_risk_labeler(
                 .collect()
             )
             if len(rows) < k:
-                break
-            stats = rows
-            if stats is not None and centers is not previous and sum(r["changed"] for r in rows) == 0:
+                raise ValueError("k-means left a cluster empty")
+            if centers is not previous and sum(r["changed"] for r in rows) == 0:
                 break
             previous, centers = centers, sorted(
                 (r["_c"], [r[f"m{i}"] for i in range(len(features))]) for r in rows
             )
-        if stats is None:
-            raise ValueError("k-means left a cluster empty")
+            state = tuple(tuple(c) for _, c in centers)
+            if state in seen and state != tuple(tuple(c) for _, c in previous):
+                raise ValueError("k-means alternates between equally good clusterings")
+            seen.add(state)
     finally:
         points.unpersist()
     ranked = sorted(
-        stats, key=lambda r: (r["mean_count"], *[r[f"m{i}"] for i in range(len(features))])
+        rows, key=lambda r: (r["mean_count"], *[r[f"m{i}"] for i in range(len(features))])
     )
     centroids = [(new_id, [r[f"m{i}"] for i in range(len(features))]) for new_id, r in enumerate(ranked)]
     return RiskLabeler(moments, centroids, 0, list(features))

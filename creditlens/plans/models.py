@@ -27,9 +27,15 @@ def model_inputs(registry: DataFrame, version: int) -> list[str]:
 
 
 def load_forests(spark: SparkSession, data_dir: str, versions: list[int]) -> dict[int, CompiledForest]:
-    registry = read_model_registry(spark, data_dir)
-    inputs = model_inputs(registry, versions[0]) if versions else list(MODEL_FEATURES)
-    return compile_forests(read_forest_nodes(spark, data_dir), versions, inputs)
+    """The stored forests of ``versions``, each with its own feature order."""
+    registry, nodes = read_model_registry(spark, data_dir), read_forest_nodes(spark, data_dir)
+    by_order: dict[tuple[str, ...], list[int]] = {}
+    for version in versions:
+        by_order.setdefault(tuple(model_inputs(registry, version)), []).append(version)
+    compiled: dict[int, CompiledForest] = {}
+    for order, same in by_order.items():
+        compiled |= compile_forests(nodes, same, list(order))
+    return compiled
 
 
 def load_champion(spark: SparkSession, data_dir: str) -> CompiledForest:
@@ -44,8 +50,8 @@ def scorable_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def score_accounts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    champion = load_champion(spark, data_dir)
+def score_accounts(spark: SparkSession, data_dir: str, threshold: float = 0.5, model_dir: str | None = None) -> DataFrame:
+    champion = load_champion(spark, model_dir or data_dir)
     accounts = scorable_accounts(spark, data_dir)
     scored = score_forests(
         accounts, {champion.version: champion}, ["AccountId"], MODEL_FEATURES, carry=MODEL_FEATURES
@@ -82,16 +88,21 @@ def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def champion_challenger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Compare challenger and champion AUC on the same rows; promote only on a strictly higher AUC.
 
-    Writes the promotion decision and the registry with aliases as they stand after it.
+    Models are read from ``model_dir`` (by default the data folder). Writes the
+    promotion decision and the registry with aliases as they stand after it,
+    beside a copy of the nodes, so ``out_dir`` can be the next ``model_dir``.
     """
-    registry = read_model_registry(spark, data_dir)
+    models = model_dir or data_dir
+    registry = read_model_registry(spark, models)
     champ = aliased_version(registry, "champion")
     chall = aliased_version(registry, "challenger")
     rows = evaluation_rows(spark, data_dir)
-    forests = load_forests(spark, data_dir, sorted({champ, chall}))
+    forests = load_forests(spark, models, sorted({champ, chall}))
     scored = score_forests(rows, forests, ["AccountId"], MODEL_FEATURES, carry=["is_high_risk"])
     aucs = {r["model_version"]: r["auc"] for r in roc_auc(scored, "probability", "is_high_risk", ["model_version"]).collect()}
     a, b = aucs.get(champ), aucs.get(chall)
@@ -107,10 +118,11 @@ def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
         updated = registry.withColumn(
             "alias",
             F.when(F.col("model_version") == chall, F.lit("champion"))
-            .when(F.col("model_version") == champ, F.lit(None).cast("string"))
+            .when(F.col("alias") == "champion", F.lit(None).cast("string"))
             .otherwise(F.col("alias")),
         )
-    updated.write.mode("overwrite").parquet(f"{out}/model_registry")
+    updated.write.mode("overwrite").parquet(f"{out}/model_registry.parquet")
+    read_forest_nodes(spark, models).write.mode("overwrite").parquet(f"{out}/forest_nodes.parquet")
     return spark.read.parquet(f"{out}/promotion")
 
 

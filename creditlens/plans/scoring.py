@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import decisions
-from creditlens.operators.forest import CompiledForest, explain_forest
+from creditlens.operators.forest import CompiledForest, explain_forest, score_forests
 from creditlens.operators.requests import distinct_requests, validate_requests
 from creditlens.plans.models import load_champion
 from creditlens.schemas import MODEL_FEATURES, REQUEST_FEATURES
@@ -45,10 +45,19 @@ def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(validated(read_score_requests(spark, data_dir)))
 
 
-def scored_requests(checked: DataFrame, champion: CompiledForest) -> DataFrame:
-    """Valid requests with probability, decision, contributions and the audit fields."""
+def scored_requests(checked: DataFrame, champion: CompiledForest, explain: bool = True) -> DataFrame:
+    """Valid requests with probability, decision, contributions and the audit fields.
+
+    Without ``explain`` the contributions are not computed and ``explanation`` is null.
+    """
     valid = checked.where(F.col("valid")).select("request_id", *MODEL_FEATURES, "threshold")
-    explained = explain_forest(valid, champion, ["request_id", "threshold"], MODEL_FEATURES, keep_features=True)
+    keys = ["request_id", "threshold"]
+    if explain:
+        explained = explain_forest(valid, champion, keys, MODEL_FEATURES, keep_features=True)
+        explanation = decisions.explanation_map()
+    else:
+        explained = score_forests(valid, {champion.version: champion}, keys, MODEL_FEATURES, carry=MODEL_FEATURES)
+        explanation = F.lit(None).cast("map<string,double>")
     return explained.select(
         "request_id",
         *REQUEST_FEATURES,
@@ -57,7 +66,7 @@ def scored_requests(checked: DataFrame, champion: CompiledForest) -> DataFrame:
         F.col("probability").alias("raw_probability"),
         F.round("probability", 4).alias("probability"),
         F.col("threshold").alias("threshold_used"),
-        decisions.explanation_map().alias("explanation"),
+        explanation.alias("explanation"),
     )
 
 
@@ -89,6 +98,7 @@ def run_scoring(
     out_dir: str | None = None,
     audit_path: str | None = None,
     audit_format: str = "parquet",
+    model_dir: str | None = None,
 ) -> tuple[str, str]:
     """Validate and score every request once; write rejects and responses, append audit rows.
 
@@ -100,7 +110,7 @@ def run_scoring(
     out = out_dir or run_dir(spark, "score_requests")
     audit = audit_path or default_audit_path(spark)
     run_id = out.rstrip("/").rsplit("/", 1)[-1]
-    champion = load_champion(spark, data_dir)
+    champion = load_champion(spark, model_dir or data_dir)
     checked = validated(read_score_requests(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects(checked).write.mode("overwrite").parquet(f"{out}/rejects")
@@ -122,9 +132,14 @@ def score_requests_batch(
     out_dir: str | None = None,
     audit_path: str | None = None,
     audit_format: str = "parquet",
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score a batch of requests (see :func:`run_scoring`) and return the responses."""
-    responses_path, _ = run_scoring(spark, data_dir, out_dir, audit_path, audit_format)
+    """Score a batch of requests (see :func:`run_scoring`) and return the responses.
+
+    The champion comes from the registry in ``model_dir``: a folder that tuning
+    or promotion wrote, or by default the data folder.
+    """
+    responses_path, _ = run_scoring(spark, data_dir, out_dir, audit_path, audit_format, model_dir)
     return spark.read.parquet(responses_path)
 
 
@@ -135,15 +150,15 @@ def audit_trail(spark: SparkSession, data_dir: str, audit_path: str | None = Non
     return spark.read.parquet(appended)
 
 
-def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_responses(spark: SparkSession, data_dir: str, explain: bool = True) -> DataFrame:
     """Responses computed without writing anything (for derived reports)."""
     champion = load_champion(spark, data_dir)
-    return scored_requests(validated(read_score_requests(spark, data_dir)), champion)
+    return scored_requests(validated(read_score_requests(spark, data_dir)), champion, explain)
 
 
 @job
 def loan_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_responses(spark, data_dir).select(
+    return request_responses(spark, data_dir, explain=False).select(
         "request_id", "is_high_risk", "probability", "threshold_used",
         decisions.loan_outcome(F.col("is_high_risk")).alias("outcome"),
     )

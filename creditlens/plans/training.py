@@ -91,10 +91,10 @@ def forest_estimator(n_trees: int, max_depth: int, min_leaf: int, seed: int = SE
     )
 
 
-def model_matrix(df: DataFrame, partitions: int = 8) -> DataFrame:
-    """Features as a vector, in a fixed layout so seeded fits repeat whatever the input partitioning."""
+def model_matrix(df: DataFrame, rows: int) -> DataFrame:
+    """Features as a vector, in a layout that depends only on the number of rows, so seeded fits repeat whatever the input partitioning."""
     assembled = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(df)
-    return assembled.repartition(partitions, "AccountId").sortWithinPartitions("AccountId")
+    return assembled.repartition(rfm.fit_partitions(rows), "AccountId").sortWithinPartitions("AccountId")
 
 
 def positive_probability(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def positive_probability(model: RandomForestClassificationModel, df: DataFrame)
 
 
 def fit_and_evaluate(prepared: Prepared, n_trees: int, max_depth: int, min_leaf: int, seed: int = SEED):
-    train = model_matrix(weighted(prepared.table.where(F.col("split") == "train")))
+    rows = prepared.n_accounts - prepared.n_excluded
+    train = model_matrix(weighted(prepared.table.where(F.col("split") == "train")), rows)
     model = forest_estimator(n_trees, max_depth, min_leaf, seed).fit(train)
     test = prepared.table.where(F.col("split") == "test")
     auc = roc_auc(positive_probability(model, test), "p", LABEL).first()["auc"]
@@ -191,12 +192,29 @@ def tune_risk_model(
         [(version, datetime.now(timezone.utc), "challenger", n_trees, max_depth, min_leaf, list(MODEL_FEATURES))],
         registry.schema,
     )
-    registry.unionByName(entry).write.mode("overwrite").parquet(f"{out}/model_registry")
+    registry.unionByName(entry).write.mode("overwrite").parquet(f"{out}/model_registry.parquet")
     nodes = forest_nodes_of(spark, f"{out}/forest", version)
-    read_forest_nodes(spark, data_dir).unionByName(nodes).write.mode("overwrite").parquet(f"{out}/forest_nodes")
+    read_forest_nodes(spark, data_dir).unionByName(nodes).write.mode("overwrite").parquet(f"{out}/forest_nodes.parquet")
 
     forest = compile_forests(nodes, [version], MODEL_FEATURES)[version]
     test = prepared.table.where(F.col("split") == "test")
-    explained = explain_forest(test, forest, ["AccountId"], MODEL_FEATURES)
+    explained = explain_forest(test, forest, ["AccountId"], MODEL_FEATURES, keep_features=True)
+    explained.write.mode("overwrite").parquet(f"{out}/holdout_explanation")
+    explained = spark.read.parquet(f"{out}/holdout_explanation")
     feature_importance(explained).write.mode("overwrite").parquet(f"{out}/global_importance")
     return spark.read.parquet(f"{out}/trials")
+
+
+@job
+def holdout_explanation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune a model and return, for every holdout account and feature, its value beside its contribution."""
+    out = out_dir or run_dir(spark, "tune")
+    tune_risk_model(spark, data_dir, out_dir=out)
+    pairs = F.array(
+        *[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), F.col(f"phi_{f}").alias("contribution")) for f in MODEL_FEATURES]
+    )
+    return (
+        spark.read.parquet(f"{out}/holdout_explanation")
+        .select("AccountId", "base_value", "probability", F.inline(pairs))
+        .select("AccountId", "feature", "value", "contribution", "base_value", "probability")
+    )

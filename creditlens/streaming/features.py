@@ -96,7 +96,7 @@ def stream_account_features(
     data_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
     as_of: str = AS_OF,
     window_days: float = WINDOW_DAYS,
 ) -> DataFrame:
@@ -115,13 +115,14 @@ def stream_account_features(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = ingest.clean_rows(batch).where(F.col("AccountId").isNotNull()).withColumn("_chunk", chunk())
-        # One file per day and batch: the batch's rows of one day go to one writer.
-        fresh.repartition("_chunk").write.mode("overwrite").partitionBy("_chunk").parquet(
+        # Rows of one day go to few writers, and a day that is large goes to several.
+        fresh.hint("rebalance", "_chunk").write.mode("overwrite").partitionBy("_chunk").parquet(
             f"{clean_table}/batch_id={batch_id}"
         )
         # Per touched account: chunks whose rows may change, and the context they need.
         spans = (
-            spark.read.parquet(f"{clean_table}/batch_id={batch_id}")
+            spark.read.schema(fresh.schema)  # a batch of repeats or unreadable rows leaves no file to infer it from
+            .parquet(f"{clean_table}/batch_id={batch_id}")
             .groupBy("AccountId")
             .agg(F.min("_chunk").alias("first"), (F.max("_chunk") + F.lit(m)).alias("last"))
         )

@@ -29,7 +29,7 @@ def stream_ingest_transactions(
     data_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Ingest the log as a stream; return the clean table once the stream has caught up.
 

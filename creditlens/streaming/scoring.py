@@ -24,7 +24,7 @@ def score_requests_stream(
     data_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Validate, score, decide, explain and audit arriving requests; return all responses so far.
 

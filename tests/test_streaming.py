@@ -39,10 +39,10 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, small_dir, tmp_p
     for name in sorted(os.listdir(src))[:2]:
         shutil.copy(f"{src}/{name}", f"{first_two}/{name}")
     # First run sees two files; the restart sees all three and resumes from the checkpoint.
-    stream_ingest_transactions(spark, small_dir, out_dir=out, source=first_two)
+    stream_ingest_transactions(spark, small_dir, out_dir=out, source=first_two, max_files_per_trigger=1)
     last = sorted(os.listdir(src))[2]
     shutil.copy(f"{src}/{last}", f"{first_two}/{last}")
-    got = stream_ingest_transactions(spark, small_dir, out_dir=out, source=first_two)
+    got = stream_ingest_transactions(spark, small_dir, out_dir=out, source=first_two, max_files_per_trigger=1)
     want = features.ingest_transactions(spark, small_dir, out_dir=str(tmp_path / "batch"))
     assert got.count() == got.select("TransactionId").distinct().count()
     assert _rows(got.select(*want.columns), "TransactionId") == _rows(want, "TransactionId")
@@ -59,10 +59,10 @@ def test_stream_account_features_equal_batch_across_restart(spark, small_dir, tm
     for name in names[:2]:
         shutil.copy(f"{src}/{name}", f"{partial}/{name}")
     out = str(tmp_path / "out")
-    stream_account_features(spark, small_dir, out_dir=out, source=partial)
+    stream_account_features(spark, small_dir, out_dir=out, source=partial, max_files_per_trigger=1)
     for name in names[2:]:
         shutil.copy(f"{src}/{name}", f"{partial}/{name}")
-    got = stream_account_features(spark, small_dir, out_dir=out, source=partial)
+    got = stream_account_features(spark, small_dir, out_dir=out, source=partial, max_files_per_trigger=1)
     want = features.account_features(spark, small_dir)
     key = lambda r: r[0]
     g = sorted((tuple(r) for r in got.select(*want.columns).collect()), key=key)
@@ -77,8 +77,8 @@ def test_stream_scoring_equals_batch_and_is_exactly_once(spark, small_dir, tmp_p
     src = str(tmp_path / "src")
     _arrival_files(f"{small_dir}/score_requests.parquet", src, 3)
     out = str(tmp_path / "out")
-    got = score_requests_stream(spark, small_dir, out_dir=out, source=src)
-    again = score_requests_stream(spark, small_dir, out_dir=out, source=src)
+    got = score_requests_stream(spark, small_dir, out_dir=out, source=src, max_files_per_trigger=1)
+    again = score_requests_stream(spark, small_dir, out_dir=out, source=src, max_files_per_trigger=1)
     want = scoring.score_requests_batch(spark, small_dir, out_dir=str(tmp_path / "batch"), audit_path=str(tmp_path / "audit"))
     assert again.count() == got.count() == want.count()
     assert spark.read.parquet(f"{out}/audit_log").count() == want.count()

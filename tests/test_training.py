@@ -68,10 +68,10 @@ def test_tune_keeps_registers_and_explains_the_winner(spark, small_dir, tmp_path
     assert len(best) == 1
     aucs = [t["auc"] if t["auc"] is not None else -1.0 for t in trials]
     assert aucs.index(max(aucs)) + 1 == best[0]["trial"]
-    registry = spark.read.parquet(f"{out}/model_registry")
+    registry = spark.read.parquet(f"{out}/model_registry.parquet")
     newest = registry.orderBy(F.desc("model_version")).first()
     assert newest["alias"] == "challenger" and newest["n_trees"] == best[0]["n_trees"]
-    nodes = spark.read.parquet(f"{out}/forest_nodes").where(F.col("model_version") == newest["model_version"])
+    nodes = spark.read.parquet(f"{out}/forest_nodes.parquet").where(F.col("model_version") == newest["model_version"])
     assert nodes.select("tree_id").distinct().count() == best[0]["n_trees"]
     importance = spark.read.parquet(f"{out}/global_importance").orderBy("rank").collect()
     assert [r["rank"] for r in importance] == [1, 2, 3]
