@@ -22,8 +22,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents drawn by importance resampling towards good, non-toxic text."""
-    drawn = importance.resample(docs, jobs.quality_model(spark, data_dir))
-    return _without(docs, drawn.where("not selected").select("doc_id"))
+    return importance.select_documents(docs, jobs.quality_model(spark, data_dir))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

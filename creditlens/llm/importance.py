@@ -50,28 +50,32 @@ class ImportanceModel:
 
 
 def fit_importance(
-    labelled: DataFrame,
-    target_column: str,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
     text_column: str = "text",
     max_rows: int = 200_000,
     smoothing: float = 3.0,
     significance: float = 4.0,
     keep: float = 0.99,
 ) -> ImportanceModel:
-    """Fit both n-gram models on rows with a boolean ``target_column``.
+    """Fit both n-gram models on the documents that ``labels`` (id, whether it is a target) names.
 
-    At most about ``max_rows`` labelled rows are used, chosen by a hash of
-    their text. A bucket counts only when its share of target texts lies
+    At most about ``max_rows`` labels are used, chosen by a hash of their id.
+    That bound also allows to send them to the documents, whose texts stay
+    where they are. A bucket counts only when its share of target texts lies
     ``significance`` standard deviations from the overall share. The model's
     cut leaves the share ``keep`` of the labelled target texts above it.
     Without labelled rows of both kinds all ratios are zero and nothing is cut.
     """
-    spark = labelled.sparkSession
-    ship_package(spark)
-    rows = labelled.select(F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce(target_column, F.lit(False)).alias("target"))
-    total = rows.count()
+    ship_package(docs.sparkSession)
+    known = labels.toDF("labelled_id", "target")
+    total = known.count()
     if total > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
+        known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
+    rows = docs.join(F.broadcast(known), F.col(id_column) == F.col("labelled_id")).select(
+        F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce("target", F.lit(False)).alias("target")
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
@@ -104,8 +108,9 @@ def fit_importance(
 def log_weights(docs: DataFrame, model: ImportanceModel, keep_columns: list[str], text_column: str = "text") -> DataFrame:
     """``keep_columns`` and ``log_weight`` of every whole text (null: empty)."""
     shared = docs.sparkSession.sparkContext.broadcast(model.log_ratio)
-    rows = docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep_columns)], F.col(text_column).alias("text"))
-    names = rows.columns[:-1]
+    names = ["text" if c == text_column else f"k{i}" for i, c in enumerate(keep_columns)]
+    kept = [F.col(c).alias(n) for c, n in zip(keep_columns, names)]
+    rows = docs.select(*kept, *[F.col(text_column).alias("text")] * ("text" not in names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratio = shared.value
@@ -143,6 +148,21 @@ def kth_largest(values: DataFrame, column: str, k: int) -> int:
     return low
 
 
+def _draw(docs: DataFrame, model: ImportanceModel, keep_columns: list[str], temperature: float, seed: int, id_column: str, text_column: str) -> DataFrame:
+    """``keep_columns``, ``log_weight`` and ``draw``: the noisy weight in millionths."""
+    noise = F.lit(temperature) * gumbel(F.col(id_column), seed)
+    scored = log_weights(docs, model, keep_columns, text_column)
+    return scored.withColumn("draw", F.round((F.col("log_weight") + noise) * 1_000_000).cast("bigint"))
+
+
+def _least_draw(scored: DataFrame, model: ImportanceModel, k: int | None) -> int | None:
+    """The smallest draw that is selected; None if nothing is."""
+    if k is None:
+        k = scored.where(F.col("log_weight") >= model.cut).count()
+    n = scored.count()
+    return kth_largest(scored, "draw", min(k, n)) if min(k, n) > 0 else None
+
+
 def resample(
     docs: DataFrame,
     model: ImportanceModel,
@@ -160,11 +180,31 @@ def resample(
     equal draws are selected together; null and empty texts have weight zero;
     repeated rows share their draw; an empty table gives no rows.
     """
-    noise = F.lit(temperature) * gumbel(F.col(id_column), seed)
-    scored = log_weights(docs, model, [id_column], text_column)
-    scored = stored(scored.withColumn("draw", F.round((F.col("log_weight") + noise) * 1_000_000).cast("bigint")), "importance")
-    if k is None:
-        k = scored.where(F.col("log_weight") >= model.cut).count()
-    least = kth_largest(scored, "draw", k) if 0 < k < scored.count() else None
-    selected = F.lit(k > 0) if least is None else F.col("draw") >= least
+    scored = stored(_draw(docs, model, [id_column], temperature, seed, id_column, text_column), "importance")
+    least = _least_draw(scored, model, k)
+    selected = F.lit(False) if least is None else F.col("draw") >= least
     return scored.select(id_column, "log_weight", (F.col("draw") / 1_000_000).alias("draw"), selected.alias("selected"))
+
+
+def select_documents(
+    docs: DataFrame,
+    model: ImportanceModel,
+    k: int | None = None,
+    temperature: float = 0.25,
+    seed: int = 7,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows of ``docs`` that ``resample`` selects, with their columns.
+
+    Texts are weighed a second time instead of being joined to their verdict,
+    which would send the whole corpus over the network.
+    """
+    scored = stored(_draw(docs, model, [id_column], temperature, seed, id_column, text_column), "importance")
+    least = _least_draw(scored, model, k)
+    if least is None:
+        return docs.limit(0)
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # free of clashes with the names added here
+    new = dict(zip(docs.columns, plain.columns))
+    drawn = _draw(plain, model, plain.columns, temperature, seed, new[id_column], new[text_column])
+    return drawn.where(F.col("draw") >= least).select(plain.columns).toDF(*docs.columns)

@@ -16,9 +16,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> importance.ImportanceModel:
     """The importance model of labelled documents: good and not toxic against all."""
-    labels = read(spark, data_dir, "labels").select(F.col("doc_id").alias("labelled"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return importance.fit_importance(docs.join(labels, F.col("doc_id") == F.col("labelled")), "good")
+    labels = read(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1) & (F.col("toxic") == 0))
+    return importance.fit_importance(read(spark, data_dir, "documents"), labels)
 
 
 @job

@@ -146,13 +146,15 @@ def test_importance_resampling_separates_held_out_texts(spark):
     make = lambda bad: " ".join(draw.choice(usual + ["vile", "awful"] * 15 * bad) for _ in range(60))
     flags = [i % 4 != 0 for i in range(600)]
     rows = spark.createDataFrame([(i, make(not good), good) for i, good in enumerate(flags)], "doc_id bigint, text string, good boolean")
-    model = importance.fit_importance(rows.where("doc_id < 400"), "good")
+    model = importance.fit_importance(rows, rows.where("doc_id < 400").select("doc_id", "good"))
     drawn = {r["doc_id"]: r["selected"] for r in importance.resample(rows.where("doc_id >= 400"), model).collect()}
     assert len(drawn) == 200
     assert np.mean([drawn[i] == flags[i] for i in drawn]) > 0.95
     k = importance.resample(rows, model, k=50).where("selected").count()
     assert k == 50
-    none = importance.fit_importance(rows.limit(0), "good")
+    kept = importance.select_documents(rows.where("doc_id >= 400"), model)
+    assert kept.columns == rows.columns and {r["doc_id"] for r in kept.collect()} == {i for i in drawn if drawn[i]}
+    none = importance.fit_importance(rows, rows.limit(0).select("doc_id", "good"))
     assert importance.resample(docs(spark, [None, "", "x"]), none).where("selected").count() == 3
     assert importance.resample(rows.limit(0), model).count() == 0
 
