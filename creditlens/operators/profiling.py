@@ -214,6 +214,41 @@ def missing_values(df: DataFrame) -> DataFrame:
     )
 
 
+# A decimal number as text: optional minus sign, digits, optional fraction and exponent.
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+MISSING_TEXTS = ["", "N/A", "NaN"]
+
+
+def text_profile(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Find the numeric columns of an all-text table; missing fields of every column, statistics of the numeric ones.
+
+    A field is missing if it is null or one of ``MISSING_TEXTS``. A column is
+    numeric if it has other fields and all of them spell numbers. One pass
+    finds the numeric columns, whose statistics then follow ``numeric_summary``.
+    """
+    names = [f"c{i}" for i in range(len(df.columns))]  # headers may hold dots or differ only in case
+    fields = df.toDF(*names).select(*[F.when(~F.col(c).isin(MISSING_TEXTS), F.col(c)).alias(c) for c in names])
+    counts = fields.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.struct(F.count(c).alias("known"), F.count_if(F.col(c).rlike(NUMBER_TEXT)).alias("numbers")).alias(c) for c in names],
+    ).first()
+    found = [
+        (name, header, i + 1, counts[name]["known"] == counts[name]["numbers"] > 0, counts["rows"] - counts[name]["known"], counts["rows"])
+        for i, (name, header) in enumerate(zip(names, df.columns))
+    ]
+    schema = "name string, column string, position int, is_numeric boolean, missing_count bigint, n_rows bigint"
+    columns = df.sparkSession.createDataFrame(found, schema).select(
+        "name", "column", "position", "is_numeric", "missing_count",
+        F.when(F.col("n_rows") > 0, round_half_away(F.lit(100.0) * F.col("missing_count") / F.col("n_rows"), 2)).alias("missing_pct"),
+    )
+    statistics = ["mean", "std", "min", "q1", "median", "q3", "max"]
+    numeric = [name for name, _, _, is_numeric, *_ in found if is_numeric]
+    if not numeric:
+        return columns.drop("name").select("*", *[F.lit(None).cast("double").alias(s) for s in statistics])
+    summary = numeric_summary(fields.select(*[F.col(c).cast("double").alias(c) for c in numeric]), numeric, accuracy)
+    return columns.join(summary.select(F.col("column").alias("name"), *statistics), "name", "left").drop("name")
+
+
 def iqr_fences(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Quartiles, IQR, fences at 1.5 IQR and outlier counts; also median and whiskers for box plots."""
     spark = df.sparkSession

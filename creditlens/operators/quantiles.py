@@ -67,12 +67,14 @@ def exact_quantiles(
     )
     extra_names = [c for c in sketch.columns if c not in ("column", "n", "edges")]
     pos = {e: i for i, e in enumerate(edges)}
+    # With few values the margin is narrower than the two ranks a quantile lies between.
+    few = F.col("n") * margin < 2
     wanted = F.array(
         *[
             F.struct(
                 F.lit(p).alias("p"),
-                F.col("edges")[pos[min(1.0, max(0.0, p - margin))]].alias("lo"),
-                F.col("edges")[pos[min(1.0, max(0.0, p + margin))]].alias("hi"),
+                F.when(few, float("-inf")).otherwise(F.col("edges")[pos[min(1.0, max(0.0, p - margin))]]).alias("lo"),
+                F.when(few, float("inf")).otherwise(F.col("edges")[pos[min(1.0, max(0.0, p + margin))]]).alias("hi"),
             )
             for p in probs
         ]

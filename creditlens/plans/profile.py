@@ -13,7 +13,7 @@ from creditlens.operators.quantiles import long_values
 from creditlens.plans.features import AS_OF
 from creditlens.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from creditlens.session import job, run_dir
-from creditlens.sources.tables import read_transactions
+from creditlens.sources.tables import read_text_csv, read_transactions
 
 # Columns whose spread, outliers and histograms the profile reports.
 MONEY_COLUMNS = ["Amount", "Value"]
@@ -100,6 +100,12 @@ def approx_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
     return prof.approx_quartiles(read_transactions(spark, data_dir), MONEY_COLUMNS, accuracy)
 
 
+@job
+def profile_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Profile a headed CSV export without a declared schema: numeric columns, missing fields and statistics."""
+    return prof.text_profile(read_text_csv(spark, csv_path))
+
+
 def profile_tables(raw: DataFrame, as_of: str = AS_OF) -> dict[str, DataFrame]:
     """Every profile table of one raw log, all computed from the same DataFrame."""
     numeric = [c for c in NUMERIC_COLUMNS if c in raw.columns]

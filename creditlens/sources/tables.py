@@ -34,6 +34,18 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Any headed CSV with every column as text, exactly as written; empty fields are null."""
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SCORE_REQUESTS).parquet(table_path(data_dir, "score_requests"))
 
