@@ -1,7 +1,7 @@
 """Select documents that look like a target set by importance resampling.
 
-Two generative models over hashed n-grams are fitted on labelled documents: one
-of the target (good) texts and one of the raw mix. A document's log importance
+Two generative models over hashed n-grams are fitted: one on the labelled target
+(good) texts and one on all documents, the raw mix. A document's log importance
 weight is the sum of the log ratios of its n-grams. Adding Gumbel noise to the
 weights and keeping the largest k draws k documents without replacement, in
 proportion to their weights.
@@ -59,46 +59,55 @@ def fit_importance(
     significance: float = 4.0,
     keep: float = 0.99,
 ) -> ImportanceModel:
-    """Fit both n-gram models on the documents that ``labels`` (id, whether it is a target) names.
+    """Fit the raw model on all ``docs`` and the target model on those that ``labels`` (id, whether it is a target) names as targets.
 
     At most about ``max_rows`` labels are used, chosen by a hash of their id.
     That bound also allows to send them to the documents, whose texts stay
-    where they are. A bucket counts only when its share of target texts lies
-    ``significance`` standard deviations from the overall share. The model's
-    cut leaves the share ``keep`` of the labelled target texts above it.
-    Without labelled rows of both kinds all ratios are zero and nothing is cut.
+    where they are; it does not limit the raw model. A bucket counts only when
+    its number of target texts lies ``significance`` standard deviations from
+    what its number of labelled documents lets expect, or from what its number
+    of all documents does, if that is enough to tell (five or more). The
+    model's cut leaves the share ``keep`` of the labelled target texts above it.
+    Without targets, or with nothing else, all ratios are zero and nothing is cut.
     """
     ship_package(docs.sparkSession)
-    known = labels.toDF("labelled_id", "target")
+    known = labels.toDF("labelled_id", "target").groupBy("labelled_id").agg(F.coalesce(F.bool_and("target"), F.lit(False)).alias("target"))
     total = known.count()
     if total > max_rows:
         known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
-    rows = docs.join(F.broadcast(known), F.col(id_column) == F.col("labelled_id")).select(
-        F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce("target", F.lit(False)).alias("target")
+    rows = docs.join(F.broadcast(known), F.col(id_column) == F.col("labelled_id"), "left").select(
+        F.coalesce(text_column, F.lit("")).alias("text"), F.col("labelled_id").isNotNull().alias("labelled"), F.coalesce("target", F.lit(False)).alias("target")
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
+        raw, labelled, target = (np.zeros(BUCKETS, dtype=np.int64) for _ in range(3))
         for batch in slices(batches, "text"):
-            for text, good in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist()):
+            for text, named, good in zip(*(batch.column(c).to_pylist() for c in ("text", "labelled", "target"))):
                 found = ngram_buckets(text)
                 raw[found] += 1
+                if named:
+                    labelled[found] += 1
                 if good:
                     target[found] += 1
         seen = np.flatnonzero(raw)
         for part in np.array_split(seen, max(1, len(seen) // 100_000)):
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array(part), "raw": pa.array(raw[part]), "target": pa.array(target[part])})
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(part), "raw": pa.array(raw[part]), "labelled": pa.array(labelled[part]), "target": pa.array(target[part])})
 
     # At most one row per bucket reaches the driver, whatever the number of documents.
-    counts = rows.mapInArrow(count, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).where("raw > 1").toArrow()
-    n, good = rows.agg(F.count(F.lit(1)), F.count_if("target")).first()
+    sums = [F.sum(c).alias(c) for c in ("raw", "labelled", "target")]
+    counts = rows.mapInArrow(count, "bucket bigint, raw bigint, labelled bigint, target bigint").groupBy("bucket").agg(*sums).where("raw > 1").toArrow()
+    n, named, good = rows.agg(F.count(F.lit(1)), F.count_if("labelled"), F.count_if("target")).first()
     log_ratio = np.zeros(BUCKETS, dtype=np.float32)
     if not good or good == n:
         return ImportanceModel(log_ratio, float("-inf"))
+    bucket, raw, labelled, target = (counts.column(c).to_numpy() for c in ("bucket", "raw", "labelled", "target"))
     share = good / n
-    bucket, raw, target = (counts.column(c).to_numpy() for c in ("bucket", "raw", "target"))
     ratio = np.log((target + smoothing * share) / (raw + smoothing) / share)
-    ratio[np.abs(target - raw * share) < significance * np.sqrt(raw * share * (1 - share))] = 0
+
+    def usual(seen: np.ndarray, share: float) -> np.ndarray:
+        return np.abs(target - seen * share) <= significance * np.sqrt(seen * share * (1 - share))
+
+    ratio[(usual(raw, share) | (raw * share < 5)) & usual(labelled, good / named)] = 0
     log_ratio[bucket] = ratio
     scores = log_weights(rows.where("target"), ImportanceModel(log_ratio, 0.0), keep_columns=[])
     cut = scores.agg(F.percentile_approx("log_weight", 1 - keep, 10_000)).first()[0]

@@ -159,6 +159,19 @@ def test_importance_resampling_separates_held_out_texts(spark):
     assert importance.resample(rows.limit(0), model).count() == 0
 
 
+def test_unlabelled_documents_count_as_raw_text(spark):
+    draw = random.Random(8)
+    usual = [f"word{i}" for i in range(200)]
+    # Made-up texts: the last third holds junk words that no labelled document has.
+    texts = [" ".join(draw.choice(usual + ["junkone", "junktwo"] * 40 * (i >= 400)) for _ in range(60)) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 4 != 0) for i in range(200)], "doc_id bigint, good boolean")
+    for most in (200_000, 150):
+        model = importance.fit_importance(docs(spark, texts), labels, max_rows=most)
+        assert all(model.log_ratio[importance.ngram_buckets(w)[-1]] < 0 for w in ("junkone", "junktwo"))
+        kept = {r["doc_id"] for r in importance.resample(docs(spark, texts), model).where("selected").collect()}
+        assert sum(i >= 400 for i in kept) < 10 and sum(i < 400 for i in kept) > 360
+
+
 def test_kth_largest_counts_ties(spark):
     values = [5, -3, 9, 9, 9, 100_000_000, 0, 5]
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
