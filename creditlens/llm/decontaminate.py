@@ -4,6 +4,8 @@ Both sides are turned into templates: numbers, names and units become typed
 slots, everything else stays. Windows of consecutive template words are joined
 by hash, and a match counts only if every slot value of the question maps to one
 value in the document and back, as it does when a question is re-parameterised.
+Questions with few template windows are also searched for word by word, so that
+a plain copy is found however short it is or however many numbers it holds.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ class Canonical:
             kind = NUMBER
         else:
             kind = 0
-        text = core.lower()
+        text = (core or word).lower()
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
         raw = text.encode()
@@ -56,25 +58,25 @@ class Canonical:
         self.known[word] = entry
         return entry
 
-    def template(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """(words, hashes, slot kinds) of a text."""
+    def template(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """(template words, their hashes, their slot kinds, hashes of all plain words) of a text."""
         words = text.split()
         if not words:
-            return [], np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int8)
+            return [], np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int8), np.empty(0, dtype=np.uint64)
         get = self.known.get
         entries = [get(w) or self._word(w) for w in words]
         hashes, kinds, capital, ends = (np.array(c) for c in zip(*entries))
-        hashes, kinds = hashes.astype(np.uint64), kinds.astype(np.int8)
+        plain, kinds = hashes.astype(np.uint64), kinds.astype(np.int8)
         inside = np.concatenate([[False], ~ends[:-1]])
         kinds[capital & inside & (kinds == 0)] = NAME
         for i in np.flatnonzero(kinds[:-1] == NUMBER):
             if words[i + 1].strip(EDGES).lower() in UNITS:
                 kinds[i + 1] = UNIT
-        hashes = np.where(kinds > 0, SLOT_HASH[np.maximum(kinds, 0)], hashes)
+        hashes = np.where(kinds > 0, SLOT_HASH[np.maximum(kinds, 0)], plain)
         real = kinds >= 0
         if not real.all():
             words = [w for w, r in zip(words, real) if r]
-        return words, hashes[real], kinds[real]
+        return words, hashes[real], kinds[real], plain
 
 
 def window_hashes(hashes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,9 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
     """One row per template window of (id, text) rows, or only those that ``bitmap`` may hold.
 
     Without a bitmap a text shorter than ``window`` is one window of its own
-    size; with one, windows of all ``sizes`` are looked up.
+    size, and a text with fewer than ``window`` template windows also gives
+    windows of its plain words; with one, windows of all ``sizes`` are looked
+    up. Windows of plain words have negative sizes and no slots.
     """
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -107,17 +111,24 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
         for batch in slices(batches, "text"):
             out: list[tuple] = []
             for key, text in zip(batch.column("id"), batch.column("text").to_pylist()):
-                words, hashes, kinds = canonical.template(text or "")
-                if len(words) < least:
-                    continue
-                for size in sizes if bits is not None else [min(window, len(words))]:
-                    found, usable = window_hashes(hashes, kinds, size)
+                words, hashes, kinds, plain = canonical.template(text or "")
+                enough = len(words) >= least
+                wanted = sizes if bits is not None else [min(window, len(words)), -min(window, len(plain))]
+                for size in wanted:
+                    if size > 0 and not enough or size == 0:
+                        continue
+                    if size > 0:
+                        found, usable = window_hashes(hashes, kinds, size)
+                    else:
+                        found, usable = window_hashes(plain, np.zeros(len(plain), dtype=np.int8), -size)
+                        if bits is None and enough and window_hashes(hashes, kinds, wanted[0])[1].sum() >= window:
+                            continue
                     if bits is not None:
                         spot = found & np.uint64((1 << FILTER_BITS) - 1)
                         usable = usable & (bits[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                     total = int(usable.sum())
                     for i in np.flatnonzero(usable).tolist():
-                        slots = [words[j].strip(EDGES).lower() for j in range(i, i + size) if kinds[j] > 0]
+                        slots = [words[j].strip(EDGES).lower() for j in range(i, i + size) if kinds[j] > 0]  # none for plain words
                         out.append((key, size, int(found[i].astype(np.int64)), i, slots, total))
             if out:
                 columns = list(zip(*out))
@@ -166,9 +177,10 @@ def contaminated(
     Returns ``id_column``, ``item_column``, ``coverage`` (share of the item's
     template windows found with consistent slots, at least ``min_coverage``)
     and ``reparameterised`` (true if every consistent match changes slot
-    values). Windows need at least half literal words. Items shorter than
-    ``window`` are one window of their own length; those under ``min_words``
-    words, and null or empty texts on either side, never match. Repeated rows
+    values). Template windows need at least half literal words. Items shorter
+    than ``window`` are one window of their own length; those under
+    ``min_words`` words match only word by word, as do parts of items with too
+    many slots. Null or empty texts on either side never match. Repeated rows
     give one result per pair of ids; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -184,7 +196,7 @@ def contaminated(
     # A question in a document is a run of windows at one distance between the two texts.
     runs = (
         found.join(asked, ["hash", "size"])
-        .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        .groupBy("id", "item", (F.col("size") < 0).alias("plain"), (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.collect_set("item_at").alias("places"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
@@ -196,11 +208,13 @@ def contaminated(
         .withColumn("changed", F.exists("slots", lambda s: s["q"] != s["d"]))
     )
     return (
-        runs.select("id", "item", "item_total", "changed", F.explode("places").alias("place"))
-        .groupBy("id", "item", "place")
+        runs.select("id", "item", "plain", "item_total", "changed", F.explode("places").alias("place"))
+        .groupBy("id", "item", "plain", "place")
         .agg(F.max("item_total").alias("item_total"), F.min("changed").alias("changed"))
-        .groupBy("id", "item")
-        .agg((F.count(F.lit(1)) / F.max("item_total")).alias("coverage"), F.min("changed").alias("reparameterised"))
+        .groupBy("id", "item", "plain")
+        .agg((F.count(F.lit(1)) / F.max("item_total")).alias("coverage"), F.min("changed").alias("changed"))
         .where(F.col("coverage") >= min_coverage)
+        .groupBy("id", "item")
+        .agg(F.max("coverage").alias("coverage"), F.min("changed").alias("reparameterised"))
         .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage", "reparameterised")
     )

@@ -33,6 +33,14 @@ def test_reparameterised_questions_are_found(spark):
     assert decontaminate.contaminated(docs(spark, values), asked.limit(0)).count() == 0
 
 
+def test_copies_of_short_and_slot_heavy_questions_are_found(spark):
+    asked = ["How many legs do seven spiders have?", "Sort 3, 9, 12, 4, 7 and 5 ascending", "What is 17 * 23?", "Name 12 34"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
+    values = [f"Some text first. Question: {q} Answer: see below" for q in asked] + ["Question: What is 17 + 23? Sort 3, 9, 12, 4, 8 and 5 ascending"]
+    got = {(r["doc_id"], r["item_id"], r["reparameterised"]) for r in decontaminate.contaminated(docs(spark, values), items).collect()}
+    assert got == {(i, i, False) for i in range(4)}
+
+
 def measured(text: str) -> tuple:
     words, seen, covered, lines, repeated = re.findall(r"[^\x20\x09-\x0D]+", text), {}, set(), set(), 0
     for k in range(len(words) - 7):
