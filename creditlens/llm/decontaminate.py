@@ -92,7 +92,7 @@ def window_hashes(hashes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.
     return total, 2 * (literal[size:] - literal[:-size]) >= size
 
 
-SCHEMA = "id {}, size int, hash bigint, at int, slots array<string>, total int"
+SCHEMA = "id {}, size int, hash bigint, at int, nth int, slots array<string>, total int"
 
 
 def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=None) -> DataFrame:
@@ -127,9 +127,9 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
                         spot = found & np.uint64((1 << FILTER_BITS) - 1)
                         usable = usable & (bits[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                     total = int(usable.sum())
-                    for i in np.flatnonzero(usable).tolist():
+                    for nth, i in enumerate(np.flatnonzero(usable).tolist()):
                         slots = [words[j].strip(EDGES).lower() for j in range(i, i + size) if kinds[j] > 0]  # none for plain words
-                        out.append((key, size, int(found[i].astype(np.int64)), i, slots, total))
+                        out.append((key, size, int(found[i].astype(np.int64)), i, nth, slots, total))
             if out:
                 columns = list(zip(*out))
                 yield pa.RecordBatch.from_arrays(
@@ -138,10 +138,11 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
                         pa.array(columns[1], pa.int32()),
                         pa.array(columns[2], pa.int64()),
                         pa.array(columns[3], pa.int32()),
-                        pa.array(columns[4], pa.list_(pa.string())),
-                        pa.array(columns[5], pa.int32()),
+                        pa.array(columns[4], pa.int32()),
+                        pa.array(columns[5], pa.list_(pa.string())),
+                        pa.array(columns[6], pa.int32()),
                     ],
-                    names=["id", "size", "hash", "at", "slots", "total"],
+                    names=["id", "size", "hash", "at", "nth", "slots", "total"],
                 )
 
     return rows.mapInArrow(run, SCHEMA.format(kind))
@@ -168,6 +169,7 @@ def contaminated(
     window: int = 8,
     min_coverage: float = 0.5,
     min_words: int = 5,
+    min_quote: int = 25,
     id_column: str = "doc_id",
     item_column: str = "item_id",
     text_column: str = "text",
@@ -175,7 +177,8 @@ def contaminated(
     """Every (document, benchmark item) pair where the document holds the item's question.
 
     Returns ``id_column``, ``item_column``, ``coverage`` (share of the item's
-    template windows found with consistent slots, at least ``min_coverage``)
+    template windows found with consistent slots: at least ``min_coverage``, or
+    less where ``min_quote`` or more consecutive words of the item are quoted)
     and ``reparameterised`` (true if every consistent match changes slot
     values). Template windows need at least half literal words. Items shorter
     than ``window`` are one window of their own length; those under
@@ -190,30 +193,33 @@ def contaminated(
     sizes = sorted(r["size"] for r in asked.select("size").distinct().collect())
     bitmap = spark.sparkContext.broadcast(_bitmap(asked))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = _windows(rows, sizes, window, min_words, bitmap).drop("total")
+    found = _windows(rows, sizes, window, min_words, bitmap).drop("nth", "total")
 
     pairs = F.arrays_zip(F.col("item_slots").alias("q"), F.col("slots").alias("d"))
+    # So many windows in a row make a quotation; windows with too few literal words are passed over.
+    row = max(1, min_quote - window + 1)
     # A question in a document is a run of windows at one distance between the two texts.
     runs = (
         found.join(asked, ["hash", "size"])
         .groupBy("id", "item", (F.col("size") < 0).alias("plain"), (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.collect_set("item_at").alias("places"),
+            F.array_sort(F.collect_set("nth")).alias("places"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
             F.max("item_total").alias("item_total"),
         )
         .withColumn("q", F.transform("slots", lambda s: s["q"]))
         .withColumn("d", F.transform("slots", lambda s: s["d"]))
         .where((F.size("slots") == F.size(F.array_distinct("q"))) & (F.size("slots") == F.size(F.array_distinct("d"))))
+        .withColumn("quoted", F.size(F.filter("places", lambda p, i: F.get("places", i + (row - 1)) == p + (row - 1))) > 0)
         .withColumn("changed", F.exists("slots", lambda s: s["q"] != s["d"]))
     )
     return (
-        runs.select("id", "item", "plain", "item_total", "changed", F.explode("places").alias("place"))
+        runs.select("id", "item", "plain", "item_total", "changed", "quoted", F.explode("places").alias("place"))
         .groupBy("id", "item", "plain", "place")
-        .agg(F.max("item_total").alias("item_total"), F.min("changed").alias("changed"))
+        .agg(F.max("item_total").alias("item_total"), F.min("changed").alias("changed"), F.max("quoted").alias("quoted"))
         .groupBy("id", "item", "plain")
-        .agg((F.count(F.lit(1)) / F.max("item_total")).alias("coverage"), F.min("changed").alias("changed"))
-        .where(F.col("coverage") >= min_coverage)
+        .agg((F.count(F.lit(1)) / F.max("item_total")).alias("coverage"), F.min("changed").alias("changed"), F.max("quoted").alias("quoted"))
+        .where((F.col("coverage") >= min_coverage) | F.col("quoted"))
         .groupBy("id", "item")
         .agg(F.max("coverage").alias("coverage"), F.min("changed").alias("reparameterised"))
         .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage", "reparameterised")

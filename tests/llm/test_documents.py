@@ -41,6 +41,14 @@ def test_copies_of_short_and_slot_heavy_questions_are_found(spark):
     assert got == {(i, i, False) for i in range(4)}
 
 
+def test_long_quotations_from_a_longer_passage_are_found(spark):
+    passage = [f"term{i}" for i in range(500)]
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id bigint, text string")
+    values = ["He wrote: " + " ".join(passage[150:350]) + " and so on", "only " + " ".join(passage[20:32]) + " here"]
+    got = decontaminate.contaminated(docs(spark, values), items).collect()
+    assert [r["doc_id"] for r in got] == [0] and 0.3 < got[0]["coverage"] < 0.5
+
+
 def measured(text: str) -> tuple:
     words, seen, covered, lines, repeated = re.findall(r"[^\x20\x09-\x0D]+", text), {}, set(), set(), 0
     for k in range(len(words) - 7):
