@@ -53,6 +53,17 @@ def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     assert main_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_do_not_erase_each_other(spark):
+    frame = "<div>Welcome to the site</div>{}<div>All our offers</div>"
+    story = "<p>" + "A long story about a river. " * 20 + "</p>"
+    html = [("news/1?a=1", story), ("news/1?a=2", story), ("news/1?a=3", story), ("news/1b", story + "<p>Updated</p>"), ("other", "<p>Another story</p>")]
+    rows = [(i, f"http://a.example/{path}", frame.format(body)) for i, (path, body) in enumerate(html)]
+    rows += [(i, f"http://b.example/x?{i}", "<p>copy</p>") for i in (10, 11)]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    text = ("A long story about a river. " * 20).strip()
+    assert got == {0: text, 1: text, 2: text, 3: text + "\n\nUpdated", 4: "Another story", 10: "copy", 11: "copy"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert main_text.shared_lines([1, 2, 3, 4, 5], [1, 9, 3, 5]) == [0, 2, 4]
     assert main_text.shared_lines([1, 1, 2], [2, 1, 1]) == [0, 1]
