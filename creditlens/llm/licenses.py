@@ -2,7 +2,8 @@
 
 Each licence name is combined with the ways it is stated ("SPDX identifier",
 "licensed under", "released under", a bare mention), which gives a few hundred
-regular expressions. A rule runs only on texts that hold its keyword. Of
+regular expressions. Further rules know licences by their short names after "licensed
+under" and the like, by their web addresses and by sentences of their texts. A rule runs only on texts that hold its keyword. Of
 overlapping detections, one that lies inside another is dropped; for the same
 span the rule that comes first wins.
 """
@@ -70,6 +71,94 @@ FORMS = [
     ("file", 0.8, r"see (?:the )?{name}{version} for (?:more )?details"),
     ("mention", 0.5, r"{name}{version}"),
 ]
+# Short names, which mean a licence only after words such as "licensed under": label, keyword, pattern.
+SHORT_NAMES = [
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gfdl", "fdl", r"(?:gnu )?g?fdl"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("apache", "apache", r"apache"),
+    ("apache", "asl", r"asl"),
+    ("mit", "mit", r"mit"),
+    ("mit", "expat", r"expat"),
+    ("mit", "x11", r"(?:mit/)?x11"),
+    ("bsd", "bsd", r"(?:(?:[0234]|two|three|four)[ -]clause |modified |simplified |new |revised )?bsd(?:[ -][0234][ -]clause)?"),
+    ("isc", "isc", r"isc"),
+    ("mpl", "mpl", r"mpl"),
+    ("mpl", "mozilla", r"mozilla public"),
+    ("epl", "epl", r"epl"),
+    ("cddl", "cddl", r"cddl"),
+    ("eupl", "eupl", r"eupl"),
+    ("artistic", "artistic", r"(?:perl )?artistic"),
+    ("boost", "bsl", r"bsl-1\.0"),
+    ("boost", "boost", r"boost"),
+    ("zlib", "zlib", r"zlib(?:/libpng)?"),
+    ("psf", "psf", r"psf"),
+    ("ofl", "ofl", r"(?:sil )?ofl"),
+    ("odbl", "odbl", r"odbl"),
+    ("odc-by", "odc-by", r"odc-by"),
+    ("ogl", "ogl", r"ogl"),
+    ("cc0", "commons", r"creative commons (?:zero|0)"),
+]
+UNDER = r"(?:licen[sc]ed|released|published|distributed|available|provided) under (?:the |an? )?(?:terms of (?:the )?)?"
+SHORT_VERSION = r"(?:[\s-]?(?:version |v\.?\s*)?\d(?:\.\d)*\+?)?(?:-only|-or-later)?(?![\w-])"
+# Web addresses of licences: label, keyword, pattern.
+ADDRESSES = [
+    ("agpl", "gnu.org", r"gnu\.org/licen[sc]es/(?:old-licenses/)?agpl[\w.-]*"),
+    ("lgpl", "gnu.org", r"gnu\.org/(?:licen[sc]es/(?:old-licenses/)?|copyleft/)lgpl[\w.-]*"),
+    ("gfdl", "gnu.org", r"gnu\.org/(?:licen[sc]es/(?:old-licenses/)?|copyleft/)fdl[\w.-]*"),
+    ("gpl", "gnu.org", r"gnu\.org/(?:licen[sc]es/(?:old-licenses/)?|copyleft/)gpl[\w.-]*"),
+    ("apache", "apache.org", r"apache\.org/licen[sc]es(?:/licen[sc]e[\w.-]*)?"),
+    ("mpl", "mozilla.org", r"mozilla\.org/(?:en-us/)?mpl(?:/[\w.-]*)?"),
+    ("epl", "eclipse.org", r"eclipse\.org/(?:legal|org/documents)/epl[\w./-]*"),
+    ("boost", "boost.org", r"boost\.org/licen[sc]e[\w.]*"),
+    ("unlicense", "unlicense.org", r"unlicense\.org"),
+    ("wtfpl", "wtfpl.net", r"wtfpl\.net"),
+    ("php", "php.net", r"php\.net/licen[sc]e[\w./]*"),
+    ("postgresql", "postgresql.org", r"postgresql\.org/about/licen[sc]e"),
+    ("openssl", "openssl.org", r"openssl\.org/source/licen[sc]e[\w.]*"),
+    ("psf", "python.org", r"docs\.python\.org/(?:\d/)?licen[sc]e[\w.]*"),
+    ("zlib", "zlib", r"zlib\.net/zlib_licen[sc]e[\w.]*"),
+    ("ofl", "sil.org", r"scripts\.sil\.org/ofl"),
+    ("ofl", "openfontlicense", r"openfontlicense\.org"),
+    ("odbl", "opendatacommons", r"opendatacommons\.org/licen[sc]es/odbl"),
+    ("odc-by", "opendatacommons", r"opendatacommons\.org/licen[sc]es/by"),
+    ("ogl", "nationalarchives", r"nationalarchives\.gov\.uk/doc/open-government-licen[sc]e"),
+    ("cc0", "creativecommons", r"creativecommons\.org/publicdomain/zero[\w./]*"),
+    ("public-domain", "creativecommons", r"creativecommons\.org/publicdomain/mark[\w./]*"),
+    *[(f"cc-{kind}", "creativecommons", rf"creativecommons\.org/licen[sc]es/{kind}(?![\w-])[\w./]*") for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")],
+    *[
+        (label, "/licen", rf"(?:opensource|spdx|choosealicense)\.(?:org|com)/licen[sc]es?/{name}(?![a-z])[\w.-]*")
+        for label, name in [
+            ("agpl", "agpl"), ("lgpl", "lgpl"), ("gpl", "gpl"), ("gfdl", "gfdl"), ("apache", "apache"), ("mit", "mit"), ("isc", "isc"), ("mpl", "mpl"),
+            ("bsd", "(?:bsd|0bsd)"), ("epl", "epl"), ("cddl", "cddl"), ("eupl", "eupl"), ("artistic", "artistic"), ("boost", "bsl"), ("zlib", "zlib"),
+            ("unlicense", "unlicense"), ("wtfpl", "wtfpl"), ("psf", "(?:python|psf)"), ("php", "php"), ("postgresql", "postgresql"), ("ofl", "ofl"), ("cc0", "cc0"),
+        ]
+    ],
+]
+# Sentences that stand in one licence's text only: label, keyword, pattern.
+SENTENCES = [
+    ("mit", "hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"),
+    ("mit", "hereby granted", r"permission is hereby granted, free of charge(?!, to any person (?:or organization )?obtaining a copy of the (?:font|software and accompanying))"),
+    ("boost", "hereby granted", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl", "hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy of the font software"),
+    ("isc", "distribute this software", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "written agreement", r"permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "redistributions", r"redistributions (?:of source code|in binary form) must (?:retain|reproduce) the above copyright notice"),
+    ("zlib", "freely", r"permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("gpl", "free software", r"is free software(?:;|:|,) you can redistribute it and/or modify it under the terms of the gnu general public licen[sc]e"),
+    ("lgpl", "free software", r"is free software(?:;|:|,) you can redistribute it and/or modify it under the terms of the gnu (?:lesser|library) general public licen[sc]e"),
+    ("agpl", "free software", r"is free software(?:;|:|,) you can redistribute it and/or modify it under the terms of the gnu affero general public licen[sc]e"),
+    ("gfdl", "documentation", r"permission is granted to copy, distribute and/or modify this document under the terms of the gnu free documentation"),
+    ("apache", "in compliance with the", r"you may not use this file except in compliance with the licen[sc]e"),
+    ("mpl", "source code form", r"this source code form is subject to the terms of the mozilla public licen[sc]e"),
+    ("epl", "accompanying materials", r"this program and the accompanying materials are made available under the terms of the eclipse public licen[sc]e"),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public licen[sc]e"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("openssl", "openssl toolkit", r"this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("ogl", "public sector", r"contains public sector information licen[sc]ed under"),
+]
 # Phrases that always count, as consecutive words, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -77,6 +166,8 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 SPACE = re.compile(r" (?![^\[\]]*\])")
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GATE = r"(?i)licen[sc]e|unlicense|wtfpl|creative\s+commons|public\s+domain|all\s+rights\s+reserved|(?<![0-9a-z])cc(?:0|[^0-9a-z]+by)"
+GATE += r"|(?:released|published|distributed|available|provided)\s+under|permission\s+(?:is|to)\s|redistributions?\s|openssl\s+toolkit"
+GATE += r"|creativecommons\.org|mozilla\.org|eclipse\.org|sil\.org/ofl"
 SPANS = "struct<pos:int,spans:array<struct<start:int,end:int>>>"
 
 
@@ -87,6 +178,10 @@ def signature_rules() -> list[tuple[int, str, str, str, float, str]]:
         for form, sure, pattern in FORMS
         for label, keyword, spdx, name in LICENSES
     ]
+    rules += [(label, "short name", keyword, 0.9, SPACE.sub(r"\\s+", UNDER + f"(?:{name})" + SHORT_VERSION)) for label, keyword, name in SHORT_NAMES]
+    rules += [(label, "address", keyword, 0.8, pattern) for label, keyword, pattern in ADDRESSES]
+    # The keyword of a sentence may be broken over lines, so its first word decides.
+    rules += [(label, "text", keyword.split()[0], 0.95, SPACE.sub(r"\\s+", pattern)) for label, keyword, pattern in SENTENCES]
     return [(k, *rule) for k, rule in enumerate(rules)]
 
 

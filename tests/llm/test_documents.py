@@ -102,6 +102,20 @@ def test_license_statements(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def test_licenses_are_known_by_short_name_address_and_text(spark):
+    want = {
+        "licensed under GPLv3": "gpl", "Released under Apache 2.0.": "apache", "code is licensed under MIT": "mit", "available under the 3-clause BSD": "bsd",
+        "distributed under the terms of the LGPL-2.1+": "lgpl", "see https://www.gnu.org/licenses/agpl-3.0.html": "agpl",
+        "http://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa", "https://opensource.org/licenses/MIT": "mit", "https://mozilla.org/MPL/2.0/": "mpl",
+        "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "ofl",
+        "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted": "bsd",
+        "submitted under mitigating circumstances, published under boosters": "",
+    }
+    got = {r["doc_id"]: ",".join(r["labels"]) for r in licenses.license_scan(docs(spark, list(want))).collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values())
+
+
 def plain_fingerprint(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
