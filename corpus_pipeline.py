@@ -8,16 +8,17 @@ stage's result to the shared folder and reads it back for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.llm import decontaminate, host_rules, importance, jobs, simhash
 from creditlens.llm.tables import stored
 from creditlens.session import job
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` without the documents whose ids are in the one column of ``rejected``."""
     ids = stored(rejected.toDF("rejected_id").distinct(), "rejected")
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+    return docs.join(ids, docs[id_column] == ids["rejected_id"], "left_anti")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,8 +32,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of every group of near-duplicates."""
-    return _without(docs, simhash.near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id"))
+    """Keep one row, the first with the smallest id, of every group of near-duplicates.
+
+    Rows are told apart by a number of their own, as ids may be repeated or null.
+    """
+    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicate_groups(rows, id_column="row_id").select("row_id", "component_id")
+    members = stored(groups.join(rows.select("row_id", "doc_id"), "row_id"), "group_members")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    kept = members.groupBy("component_id").agg(F.min(order)["row_id"].alias("kept_id")).select("kept_id")
+    rejected = members.join(kept, members["row_id"] == kept["kept_id"], "left_anti").select("row_id")
+    return _without(rows, rejected, "row_id").drop("row_id")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from creditlens.llm import decontaminate, host_rules, importance, licenses, simhash
 from creditlens.llm.components import connected_components
 
@@ -145,6 +146,14 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(docs(spark, values).limit(0)).count() == 0
 
 
+def test_one_row_of_every_group_of_copies_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = spark.createDataFrame([(5, a), (3, a), (3, a), (None, a), (None, b), (None, b), (7, c), (7, c)], "doc_id bigint, text string")
+    kept = corpus_pipeline.near_duplicates(spark, rows, "")
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(3, a), (None, b), (7, c)]
+
+
 def test_bit_sliced_links_equal_brute_force():
     draw = np.random.default_rng(4)
     bits = [*range(8), *range(40, 48)]
