@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job
-from . import decontaminate, host_rules, importance, licenses, main_text, packing, simhash, token_counts, warc
+from . import decontaminate, host_rules, importance, infill, licenses, main_text, packing, simhash, token_counts, toxicity, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +92,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.main_text(read(spark, data_dir, "pages"))
+
+
+@job
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, as digests of the result and of the text read back from it."""
+    made = infill.fill_in_middle(read(spark, data_dir, "documents"))
+    back = infill.original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    )
+
+
+@job
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic") == 1)
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity.toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"), "sentences")
