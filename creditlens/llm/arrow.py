@@ -7,6 +7,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import SparkSession
+
+from ..session import ship_package
+
+BATCH_BYTES = 4 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Ship the package to the Python workers, and exchange texts with them in small batches.
+
+    Spark's default bound of 64 MB a batch is held several times per task, in
+    and outside the heap. Another bound that the session already has is kept.
+    """
+    ship_package(spark)
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name) == "67108864b":
+        spark.conf.set(name, str(BATCH_BYTES))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:

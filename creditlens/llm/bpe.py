@@ -23,6 +23,9 @@ CONTRACTIONS = {"'re", "'ve", "'ll"}
 DOUBLE_SPACE = regex.compile(r"\p{White_Space}{2}")
 IS_SPACE = regex.compile(r"\p{White_Space}+")
 CACHED_PIECES = 300_000
+# The splitting pattern keeps a state for every character of a white-space run; longer runs are split off without it.
+LONG_SPACE = 100_000
+SPACE_RUNS = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}+")
 
 
 def default_tokenizer() -> str:
@@ -192,15 +195,28 @@ class Encoder:
         raw = {bytes([byte[c] for c in word]): i for word, i in spec["model"]["vocab"].items() if all(c in byte for c in word)}
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         ranks = {w: i for w, i in raw.items() if i not in special.values()}
+        self.special = tuple(special)
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         words = {**{i: w for w, i in ranks.items()}, **{i: s.encode() for s, i in special.items()}}
         size = max(words) + 1
         self.n_bytes = np.array([len(words.get(i, b"")) for i in range(size)], dtype=np.int32)
         self.ends_sentence = np.array([words.get(i, b"").endswith((b".", b"!", b"?", b"\n")) for i in range(size)])
 
+    def _encode(self, text: str) -> list[int]:
+        return self.encoding.encode(text, allowed_special="all", disallowed_special=())
+
     def ids(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        return np.array(self.encoding.encode(text, allowed_special="all", disallowed_special=()), dtype="<u4")
+        out, at = [], 0
+        for run in SPACE_RUNS.finditer(text) if len(text) >= LONG_SPACE else ():
+            stop = run.end()
+            if stop < len(text) and not text.startswith(self.special, stop):
+                stop -= 1  # the last character belongs to the piece that follows
+            out += self._encode(text[at : run.start()])
+            out += self.encoding._encode_single_piece(text[run.start() : stop])
+            at = stop
+        out += self._encode(text[at:])
+        return np.array(out, dtype="<u4")
 
 
 @lru_cache(maxsize=2)

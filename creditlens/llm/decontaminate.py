@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import slices
+from .arrow import prepare, slices
 
 # Units that may follow a number, lower case.
 UNITS = frozenset(
@@ -187,7 +186,7 @@ def contaminated(
     give one result per pair of ids; other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     items = benchmark.select(F.col(item_column).alias("id"), F.col(text_column).alias("text"))
     asked = _windows(items, [], window, min_words).withColumnsRenamed({"id": "item", "at": "item_at", "slots": "item_slots", "total": "item_total"}).distinct()
     sizes = sorted(r["size"] for r in asked.select("size").distinct().collect())

@@ -3,8 +3,8 @@
 Two generative models over hashed n-grams are fitted: one on the labelled target
 (good) texts and one on all documents, the raw mix. A document's log importance
 weight is the sum of the log ratios of its n-grams. Adding Gumbel noise to the
-weights and keeping the largest k draws k documents without replacement, in
-proportion to their weights.
+weights and keeping the largest k draws k documents without replacement, the likelier
+the higher their weight.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import slices
+from .arrow import prepare, slices
 from .tables import stored
 
 BUCKETS = 1 << 20
@@ -70,13 +69,14 @@ def fit_importance(
     model's cut leaves the share ``keep`` of the labelled target texts above it.
     Without targets, or with nothing else, all ratios are zero and nothing is cut.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     known = labels.toDF("labelled_id", "target").groupBy("labelled_id").agg(F.coalesce(F.bool_and("target"), F.lit(False)).alias("target"))
     total = known.count()
     if total > max_rows:
         known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
-    rows = docs.join(F.broadcast(known), F.col(id_column) == F.col("labelled_id"), "left").select(
-        F.coalesce(text_column, F.lit("")).alias("text"), F.col("labelled_id").isNotNull().alias("labelled"), F.coalesce("target", F.lit(False)).alias("target")
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(known), F.col("id") == F.col("labelled_id"), "left").select(
+        "text", F.col("labelled_id").isNotNull().alias("labelled"), F.coalesce("target", F.lit(False)).alias("target")
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,26 +109,22 @@ def fit_importance(
 
     ratio[(usual(raw, share) | (raw * share < 5)) & usual(labelled, good / named)] = 0
     log_ratio[bucket] = ratio
-    scores = log_weights(rows.where("target"), ImportanceModel(log_ratio, 0.0), keep_columns=[])
+    scores = rows.where("target").select(log_weight(docs.sparkSession, F.col("text"), ImportanceModel(log_ratio, 0.0)).alias("log_weight"))
     cut = scores.agg(F.percentile_approx("log_weight", 1 - keep, 10_000)).first()[0]
     return ImportanceModel(log_ratio, float(cut))
 
 
-def log_weights(docs: DataFrame, model: ImportanceModel, keep_columns: list[str], text_column: str = "text") -> DataFrame:
-    """``keep_columns`` and ``log_weight`` of every whole text (null: empty)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_ratio)
-    names = ["text" if c == text_column else f"k{i}" for i, c in enumerate(keep_columns)]
-    kept = [F.col(c).alias(n) for c, n in zip(keep_columns, names)]
-    rows = docs.select(*kept, *[F.col(text_column).alias("text")] * ("text" not in names))
+def log_weight(spark: SparkSession, text: Column, model: ImportanceModel) -> Column:
+    """The log importance weight of every whole text (null: empty). Only texts go to Python, and only numbers come back."""
+    prepare(spark)
+    shared = spark.sparkContext.broadcast(model.log_ratio)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
         ratio = shared.value
-        for batch in slices(batches, "text"):
-            weights = [float(ratio[ngram_buckets(t or "")].sum()) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in names}, "log_weight": pa.array(weights, pa.float64())})
+        return pa.array([float(ratio[ngram_buckets(t.as_py() or "")].sum()) for t in texts], pa.float64())
 
-    schema = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in names)
-    return rows.mapInArrow(run, schema + "log_weight double").toDF(*keep_columns, "log_weight")
+    return weigh(text)
 
 
 def gumbel(key: Column, seed: int) -> Column:
@@ -157,13 +153,19 @@ def kth_largest(values: DataFrame, column: str, k: int) -> int:
     return low
 
 
-def _draw(docs: DataFrame, model: ImportanceModel, keep_columns: list[str], temperature: float, seed: int, id_column: str, text_column: str) -> DataFrame:
-    """``keep_columns``, ``log_weight`` and ``draw``: the noisy weight in millionths."""
+def _draw(docs: DataFrame, model: ImportanceModel, temperature: float, seed: int, id_column: str, text_column: str) -> DataFrame:
+    """``docs`` with ``log_weight`` and ``draw``: the noisy weight in millionths."""
+    scored = docs.withColumn("log_weight", log_weight(docs.sparkSession, F.col(text_column), model))
     noise = F.lit(temperature) * gumbel(F.col(id_column), seed)
-    scored = log_weights(docs, model, keep_columns, text_column)
     return scored.withColumn("draw", F.round((F.col("log_weight") + noise) * 1_000_000).cast("bigint"))
 
 
+def _scored(docs: DataFrame, model: ImportanceModel, temperature: float, seed: int, id_column: str, text_column: str) -> DataFrame:
+    """(id, log_weight, draw) of every document, written down."""
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return stored(_draw(rows, model, temperature, seed, "id", "text").drop("text"), "importance")
+
+
 def _least_draw(scored: DataFrame, model: ImportanceModel, k: int | None) -> int | None:
     """The smallest draw that is selected; None if nothing is."""
     if k is None:
@@ -181,7 +183,11 @@ def resample(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Draw ``k`` documents in proportion to their importance weights.
+    """Draw ``k`` documents without replacement, the likelier the higher their importance weight.
+
+    At ``temperature`` 1 the draw is in proportion to the weights. The lower it
+    is, the more the highest weights are preferred: the draw then follows the
+    weights to the power of ``1 / temperature``.
 
     Returns ``id_column``, ``log_weight``, ``draw`` (weight plus noise, the
     quantity ranked) and ``selected`` for every document. By default ``k`` is
@@ -189,10 +195,10 @@ def resample(
     equal draws are selected together; null and empty texts have weight zero;
     repeated rows share their draw; an empty table gives no rows.
     """
-    scored = stored(_draw(docs, model, [id_column], temperature, seed, id_column, text_column), "importance")
+    scored = _scored(docs, model, temperature, seed, id_column, text_column)
     least = _least_draw(scored, model, k)
     selected = F.lit(False) if least is None else F.col("draw") >= least
-    return scored.select(id_column, "log_weight", (F.col("draw") / 1_000_000).alias("draw"), selected.alias("selected"))
+    return scored.select(F.col("id").alias(id_column), "log_weight", (F.col("draw") / 1_000_000).alias("draw"), selected.alias("selected"))
 
 
 def select_documents(
@@ -209,11 +215,11 @@ def select_documents(
     Texts are weighed a second time instead of being joined to their verdict,
     which would send the whole corpus over the network.
     """
-    scored = stored(_draw(docs, model, [id_column], temperature, seed, id_column, text_column), "importance")
+    scored = _scored(docs, model, temperature, seed, id_column, text_column)
     least = _least_draw(scored, model, k)
     if least is None:
         return docs.limit(0)
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # free of clashes with the names added here
     new = dict(zip(docs.columns, plain.columns))
-    drawn = _draw(plain, model, plain.columns, temperature, seed, new[id_column], new[text_column])
+    drawn = _draw(plain, model, temperature, seed, new[id_column], new[text_column])
     return drawn.where(F.col("draw") >= least).select(plain.columns).toDF(*docs.columns)

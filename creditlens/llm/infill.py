@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import slices
+from .arrow import prepare, slices
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 # Units over the bytes of UTF-8: letters stay together, any other character stands alone.
@@ -99,7 +98,7 @@ def fill_in_middle(
     same numbers, a null id like an empty one; other columns are ignored; an
     empty table gives no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_column).cast("string"), F.lit(""))), 256)
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), digest.alias("digest"))
     draws = [F.conv(F.substring("digest", 8 * k + 1, 8), 16, 10).cast("bigint").alias(f"draw{k}") for k in range(4)]

@@ -18,8 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import slices
+from .arrow import prepare, slices
 from .bpe import default_tokenizer, encoder
 
 SCHEMA = "id {}, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -78,7 +77,7 @@ def pack_documents(
     sentence_cost: int = 4,
     inside_cost: int = 16,
     step: int = 32,
-    stream_tokens: int = 2_000_000,
+    stream_tokens: int = 500_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -99,7 +98,7 @@ def pack_documents(
     path = tokenizer or default_tokenizer()
     if length % step:
         raise ValueError("step must divide length")
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 

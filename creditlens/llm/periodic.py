@@ -25,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import slices
+from .arrow import prepare, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RUN = "struct<start:bigint,length:bigint,period:bigint>"
@@ -176,7 +175,7 @@ def periodic_runs(docs: DataFrame, min_length: int = 12, id_column: str = "doc_i
     """
     if min_length < 2:
         raise ValueError("a run has two words at least")
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 

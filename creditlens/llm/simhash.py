@@ -19,8 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import slices
+from .arrow import prepare, slices
 from .components import connected_components
 from .tables import stored
 
@@ -45,7 +44,7 @@ def fingerprint(text: str, words_per_shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(``id_column``, ``fp``): the fingerprint of every whole text as a signed 64-bit integer."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -141,7 +140,7 @@ def near_duplicate_groups(
     results; other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     prints = stored(fingerprints(docs, words_per_shingle, id_column, text_column), "simhash_fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min(id_column).alias("first_id"), F.count(F.lit(1)).alias("n")), "simhash_distinct")
 

@@ -17,8 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import list_column, slices
+from .arrow import list_column, prepare, slices
 from .bpe import default_tokenizer, encoder, prefix_counter
 
 # A space after a word always starts a new piece, so counting can start or stop there.
@@ -80,7 +79,7 @@ def token_counts(
     every executor.
     """
     path = tokenizer or default_tokenizer()
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -21,8 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .arrow import list_column, slices
+from .arrow import list_column, prepare, slices
 from .tables import stored
 
 BITS = 21
@@ -136,7 +135,7 @@ def fit_toxicity(
     repeated labels one that says toxic wins. Without both kinds of labels the
     model gives every text their pooled rate.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     known = labels.toDF("labelled_id", "target").dropna().groupBy("labelled_id").agg(F.bool_or("target").alias("target"))
     total = known.count()
     if total > max_rows:
@@ -213,7 +212,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, min_sentence: float = 0.3, i
     ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

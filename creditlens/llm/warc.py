@@ -22,8 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import run_dir, ship_package
-from .arrow import slices
+from ..session import run_dir
+from .arrow import prepare, slices
 from .tables import stored
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -96,7 +96,7 @@ def write_archives(
     list names those of the attempts that succeeded.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare(spark)
     target = folder or run_dir(spark, "warc")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     marks = stored(pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("n_bytes")), "warc_digests")
@@ -141,7 +141,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     record_type and refers_to. The digest of a response is computed anew from
     its payload, and a difference from the stored one is an error.
     """
-    ship_package(archives.sparkSession)
+    prepare(archives.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -91,3 +91,11 @@ def test_cuts_are_the_cheapest():
 def test_the_encoder_knows_sentence_ends():
     enc = encoder(default_tokenizer())
     assert enc.ends_sentence[enc.ids("one two. three")].tolist().count(True) == 1
+
+
+def test_very_long_white_space_is_encoded_as_the_library_does(spark, library):
+    long = ["x" + " " * 1_200_000 + "y", "\n" * 1_000_001, "\n" * 150_000 + "<|endoftext|>" + " \t" * 100_000 + "\n12", "\u00a0" * 120_000 + "  end  "]
+    for text in long:
+        assert encoder(default_tokenizer()).ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.token_counts(rows(spark, long[:2])).collect()}
+    assert got == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(long[:2])}
