@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from creditlens.functions.timeparse import utc_instant
 from creditlens.operators import ingest
 from creditlens.operators.accounts import raw_activity_summary, summarize_accounts
+from creditlens.operators.records import typed_records
 from creditlens.operators.rolling import trailing_window_features
 from creditlens.session import job, run_dir
-from creditlens.sources.tables import read_transactions, read_transactions_csv
+from creditlens.sources.tables import read_csv_records, read_transactions
 
 # Instant that recency is measured to.
 AS_OF = "2025-01-01T00:00:00Z"
@@ -25,13 +26,14 @@ def ingest_transactions(
     """Write the clean transaction table and the quarantine; return the clean table.
 
     The log is the table in ``data_dir``, or a headed CSV export at
-    ``csv_path``. The deduplicated, parsed log is persisted once and both
-    tables are written from it, so the raw log is read and shuffled a single
-    time.
+    ``csv_path`` (see ``import_csv_log``). The deduplicated, parsed log is
+    persisted once and both tables are written from it, so the raw log is read
+    and shuffled a single time.
     """
     out = out_dir or run_dir(spark, "ingest")
-    raw = read_transactions_csv(spark, csv_path) if csv_path else read_transactions(spark, data_dir)
-    staged = ingest.staged_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    if csv_path:
+        return import_csv_log(spark, csv_path, out).where("reason is null").drop("reason")
+    staged = ingest.staged_transactions(read_transactions(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.clean_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_clean")
         ingest.quarantine_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_quarantine")
@@ -40,6 +42,30 @@ def ingest_transactions(
     return spark.read.parquet(f"{out}/transactions_clean")
 
 
+@job
+def import_csv_log(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a headed CSV log: sound rows into ``transactions_clean``, the others into ``transactions_quarantine``.
+
+    Returns one row per distinct record: the clean columns and ``reason``. A row
+    held back has its id and reason only; the quarantine also keeps its raw
+    text. Reasons are ``malformed_record`` (wrong number of fields),
+    ``bad_number``, and those of unreadable times. The clean table, or the CSV
+    itself, can be given as ``log`` to training and profiling.
+    """
+    out = out_dir or run_dir(spark, "csv_import")
+    records = typed_records(read_csv_records(spark, csv_path)).distinct()
+    staged = ingest.with_parsed_time(records).withColumn("reason", F.coalesce("problem", "reason")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest.clean_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_clean")
+        held_back = staged.where("reason is not null").select(*ingest.QUARANTINE_COLUMNS, "record")
+        held_back.write.mode("overwrite").parquet(f"{out}/transactions_quarantine")
+    finally:
+        staged.unpersist()
+    clean = spark.read.parquet(f"{out}/transactions_clean").withColumn("reason", F.lit(None).cast("string"))
+    held_back = spark.read.parquet(f"{out}/transactions_quarantine").select("TransactionId", "reason")
+    return clean.unionByName(held_back, allowMissingColumns=True)
+
+
 @job
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows held back from the clean table, with 'missing_time' or 'unreadable_time'."""
@@ -55,12 +81,25 @@ def clean_transactions(spark: SparkSession, data_dir: str, columns: list[str] |
     return ingest.clean_transactions(read_transactions(spark, data_dir), columns)
 
 
+def between(clean: DataFrame, since: str | None, until: str | None) -> DataFrame:
+    """The rows with ``event_time`` from ``since`` to before ``until``; either may be open."""
+    if since:
+        clean = clean.where(F.col("event_time") >= utc_instant(since))
+    return clean.where(F.col("event_time") < utc_instant(until)) if until else clean
+
+
 def transaction_feature_rows(
-    spark: SparkSession, data_dir: str, window_days: float = WINDOW_DAYS, exact: bool = False
+    spark: SparkSession, data_dir: str, window_days: float = WINDOW_DAYS, exact: bool = False, log: str | None = None,
+    since: str | None = None, until: str | None = None,
 ) -> DataFrame:
-    """Clean rows with a known account, each with its trailing momentum and velocity."""
-    raw = read_transactions(spark, data_dir).select(*FEATURE_INPUT).where(F.col("AccountId").isNotNull())
-    clean = ingest.clean_rows(ingest.with_parsed_time(raw))
+    """Clean rows with a known account, each with its trailing momentum and velocity.
+
+    ``log`` is as in ``read_transactions``. With ``since`` and ``until`` only
+    rows from the one instant to before the other exist, for the trailing
+    windows too.
+    """
+    raw = read_transactions(spark, data_dir, log).select(*FEATURE_INPUT).where(F.col("AccountId").isNotNull())
+    clean = between(ingest.clean_rows(ingest.with_parsed_time(raw)), since, until)
     return trailing_window_features(
         clean,
         window_days=window_days,
@@ -83,16 +122,17 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_table(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF, window_days: float = WINDOW_DAYS
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, window_days: float = WINDOW_DAYS, log: str | None = None,
+    since: str | None = None, until: str | None = None,
 ) -> DataFrame:
-    """One row per account with how much, how often and how recently it spends."""
-    rows = transaction_feature_rows(spark, data_dir, window_days=window_days, exact=True)
+    """One row per account with how much, how often and how recently it spends, over the rows from ``since`` to before ``until``."""
+    rows = transaction_feature_rows(spark, data_dir, window_days=window_days, exact=True, log=log, since=since, until=until)
     return summarize_accounts(rows, as_of=utc_instant(as_of))
 
 
 @job
-def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return account_table(spark, data_dir)
+def account_features(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    return account_table(spark, data_dir, log=log)
 
 
 @job

@@ -15,15 +15,16 @@ from creditlens.sources.tables import read_rfm_centroids
 SEED = 42
 
 
-def materialized_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized_accounts(spark: SparkSession, data_dir: str, log: str | None = None, **period: str | None) -> DataFrame:
     """The account table, written once to the shared folder and read back.
 
     Labeling and scoring read it several times (moments, k-means passes,
     labels); writing it computes the features once and cuts the lineage back
-    to the raw log, so a lost executor recomputes nothing upstream.
+    to the raw log, so a lost executor recomputes nothing upstream. ``period``
+    (since, until, as_of) limits it in time, as in ``account_table``.
     """
     path = f"{run_dir(spark, 'accounts')}/account_features"
-    account_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    account_table(spark, data_dir, log=log, **period).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -136,14 +136,17 @@ def profile_tables(raw: DataFrame, as_of: str = AS_OF) -> dict[str, DataFrame]:
 
 
 @job
-def profile_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def profile_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log: str | None = None
+) -> DataFrame:
     """Write every profile table under ``out_dir`` and return their catalog: (table, path, n_rows).
 
     The raw log is read once and kept (memory, spilling to disk) while the
-    tables are computed, instead of being re-read by each of them.
+    tables are computed, instead of being re-read by each of them. ``log``
+    names a CSV export or a written clean table to profile instead.
     """
     out = out_dir or run_dir(spark, "profile")
-    raw = read_transactions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = read_transactions(spark, data_dir, log).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for name, table in profile_tables(raw).items():

@@ -43,13 +43,17 @@ def promote_if_better(spark: SparkSession, model_dir: str, test: DataFrame, out:
 
 
 @job
-def release_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 5) -> DataFrame:
+def release_risk_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 5, log: str | None = None
+) -> DataFrame:
     """Tune, compare, promote, and score all requests from the written registry, without explanations.
 
-    ``out_dir`` must be new; afterwards it serves as ``model_dir`` for scoring jobs.
+    The model is tuned on the raw log of ``data_dir``, or on ``log``: a headed
+    CSV export or a written clean table. ``out_dir`` must be new; afterwards it
+    serves as ``model_dir`` for scoring jobs.
     """
     out = out_dir or run_dir(spark, "release")
-    tune_risk_model(spark, data_dir, out_dir=f"{out}/tuning", trials=trials)
+    tune_risk_model(spark, data_dir, out_dir=f"{out}/tuning", trials=trials, log=log)
     test = spark.read.parquet(f"{out}/tuning/training_table").where("split = 'test'")
     promote_if_better(spark, f"{out}/tuning", test, out)
     champion = load_champion(spark, out)

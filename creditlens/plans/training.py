@@ -37,9 +37,12 @@ class Prepared:
     out: str
 
 
-def prepare(spark: SparkSession, data_dir: str, out: str, seed: int = SEED, starts: int = 10) -> Prepared:
-    """Fit the labeler, label and split the accounts; write the labeler, counts and training table."""
-    accounts = materialized_accounts(spark, data_dir)
+def prepare(spark: SparkSession, data_dir: str, out: str, seed: int = SEED, starts: int = 10, log: str | None = None) -> Prepared:
+    """Fit the labeler, label and split the accounts; write the labeler, counts and training table.
+
+    The accounts come from the raw log of ``data_dir``, or from ``log``: a CSV export or a written clean table.
+    """
+    accounts = materialized_accounts(spark, data_dir, log)
     labeler = rfm.fit_risk_labeler(accounts, k=3, starts=starts, seed=seed)
     labeler.save(spark, f"{out}/labeler")
     kept = kept_for_training(labeler.assign(accounts))
@@ -57,9 +60,9 @@ def prepare(spark: SparkSession, data_dir: str, out: str, seed: int = SEED, star
 
 
 @job
-def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, log: str | None = None) -> DataFrame:
     """Labeled, stratified 80/20 training table of accounts (labeler and exclusions written alongside)."""
-    return prepare(spark, data_dir, out_dir or run_dir(spark, "training_data")).table
+    return prepare(spark, data_dir, out_dir or run_dir(spark, "training_data"), log=log).table
 
 
 def weighted(train: DataFrame) -> DataFrame:
@@ -119,10 +122,11 @@ def train_risk_model(
     n_trees: int = 100,
     max_depth: int = UNLIMITED_DEPTH,
     min_leaf: int = 1,
+    log: str | None = None,
 ) -> DataFrame:
     """Train on the train part, score the test part, save labeler and forest, return the metrics row."""
     out = out_dir or run_dir(spark, "train")
-    prepared = prepare(spark, data_dir, out)
+    prepared = prepare(spark, data_dir, out, log=log)
     model, auc = fit_and_evaluate(prepared, n_trees, max_depth, min_leaf)
     model.write().overwrite().save(f"{out}/forest")
     counts = {r["split"]: r["count"] for r in prepared.table.groupBy("split").count().collect()}
@@ -161,7 +165,7 @@ def draw_trials(n: int = 5, seed: int = SEED) -> list[tuple[int, int, int]]:
 
 @job
 def tune_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 5, seed: int = SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 5, seed: int = SEED, log: str | None = None
 ) -> DataFrame:
     """Random search on one prepared split; keep, register and explain the best forest.
 
@@ -171,7 +175,7 @@ def tune_risk_model(
     its nodes appended to a copy of the node table.
     """
     out = out_dir or run_dir(spark, "tune")
-    prepared = prepare(spark, data_dir, out, seed=seed)
+    prepared = prepare(spark, data_dir, out, seed=seed, log=log)
     params = draw_trials(trials, seed)
     with ThreadPoolExecutor(max_workers=min(trials, 4)) as pool:
         results = list(pool.map(lambda p: fit_and_evaluate(prepared, *p, seed=seed), params))

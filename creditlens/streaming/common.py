@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -27,18 +29,48 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+# State on the executors' disks, partitioned by key, with one bounded cache per executor; each batch saves only its changes.
+STATE = "spark.sql.streaming.stateStore"
+DISK_STATE = {
+    f"{STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, unless the session names a state store of its own.
+
+    Seen ids have to be kept for good, since a copy may arrive at any time; on
+    disk they do not fill the heap. A query keeps the settings it started with.
+    """
+    provider = spark.conf.get(f"{STATE}.providerClass")
+    settings = DISK_STATE if provider.endswith("HDFSBackedStateStoreProvider") else {}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> StreamingQuery:
     """Process everything available now, in micro-batches, then stop; progress is checkpointed."""
-    query = (
-        stream.writeStream.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_state(stream.sparkSession):
+        query = (
+            stream.writeStream.queryName(name)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(handle)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def table_exists(path: str) -> bool:

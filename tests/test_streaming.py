@@ -95,3 +95,25 @@ def test_streams_equal_batch_on_odd_rows(spark, data_root, tmp_path):
     batch = scoring.score_requests_batch(spark, odd, out_dir=str(tmp_path / "scored"), audit_path=str(tmp_path / "audit"))
     norm = lambda df: sorted((r["request_id"], r["is_high_risk"], r["probability"], tuple(sorted(r["explanation"].items()))) for r in df.collect())
     assert norm(scored) == norm(batch)
+
+
+def test_seen_ids_are_kept_on_disk_and_a_very_late_copy_counts_once(spark, tmp_path):
+    from creditlens.streaming.common import STATE, file_stream, run_until_caught_up
+
+    src, n = str(tmp_path / "src"), 2000
+    os.makedirs(src)
+    batches = [range(k * n, (k + 1) * n) for k in range(12)] + [range(n)]  # the last file repeats the first
+    for k, ids in enumerate(batches):
+        pq.write_table(pa.table({"id": pa.array(ids, pa.int64())}), f"{src}/part-{k:03d}.parquet")
+        os.utime(f"{src}/part-{k:03d}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    counts = {}
+    schema = spark.createDataFrame([], "id bigint").schema
+    stream = file_stream(spark, src, schema, 1).dropDuplicates(["id"])
+    before = spark.conf.get(f"{STATE}.providerClass")
+    query = run_until_caught_up(stream, lambda df, k: counts.update({k: df.count()}), str(tmp_path / "checkpoint"), "late_copy")
+    assert spark.conf.get(f"{STATE}.providerClass") == before
+    assert [counts[k] for k in sorted(counts)] == [n] * 12 + [0]
+    states = [p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]]
+    assert all("rocksdbBytesCopied" in s["customMetrics"] for s in states)
+    # Ids grow twelvefold; memory does not follow them.
+    assert states[-1]["numRowsTotal"] == 12 * n and states[-1]["memoryUsedBytes"] < 2 * states[1]["memoryUsedBytes"]
