@@ -8,7 +8,7 @@ of tokens it will expand to.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,41 +70,32 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     rows without a conv_id form one conversation.
     """
     parts = F.coalesce(F.col("parts"), F.from_json(F.lit("[]"), PARTS))
-    role = F.coalesce(F.col("role"), F.lit(""))
+    attachments = F.transform(
+        F.filter(parts, lambda p: p["kind"].isin(list(EXPANSION))),
+        lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("n_tokens")),
+    )
     rows = turns.select(
         "conv_id",
-        F.struct(
-            F.col("turn"),
-            role.alias("role"),
-            F.array_join(F.transform(parts, _flatten), "").alias("content"),
-            F.transform(
-                F.filter(parts, lambda p: p["kind"].isin(list(EXPANSION))),
-                lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("n_tokens")),
-            ).alias("attachments"),
-        ).alias("t"),
-    )
-    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    head = lambda t: F.concat(F.lit(START), _role_out(t["role"]), F.lit("\n"))
-    sizes = F.transform(
-        "turns",
-        lambda t: F.struct(
-            F.char_length(head(t)).alias("before"), F.char_length(t["content"]).alias("size"), (t["role"] == loss_role).alias("learned")
-        ),
-    )
-
-    def place(acc: Column, x: Column) -> Column:
-        span = F.struct((acc["pos"] + x["before"]).alias("start"), x["size"].alias("length"))
-        return F.struct(
-            (acc["pos"] + x["before"] + x["size"] + len(END) + 1).alias("pos"),
-            F.when(x["learned"], F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"),
+        "turn",
+        F.coalesce(F.col("role"), F.lit("")).alias("role"),
+        F.array_join(F.transform(parts, _flatten), "").alias("content"),
+        attachments.alias("attachments"),
+    ).withColumn("head", F.concat(F.lit(START), _role_out(F.col("role")), F.lit("\n")))
+    # Where each turn's content starts is a running sum over the turns before it; it also puts them in order.
+    so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "content", "attachments").rowsBetween(Window.unboundedPreceding, 0)
+    size, tail = F.char_length("content"), len(END) + 1
+    start = (F.sum(F.char_length("head") + size + tail).over(so_far) - size - tail).cast("int")
+    placed = rows.select("conv_id", F.struct(start.alias("start"), size.alias("length"), "role", "head", "content", "attachments").alias("t"))
+    learned = F.filter("turns", lambda t: t["role"] == loss_role)
+    return (
+        placed.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("t")).alias("turns"))
+        .select(
+            "conv_id",
+            F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["content"], F.lit(END + "\n"))), "").alias("formatted"),
+            F.transform(learned, lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length"))).alias("loss"),
+            F.flatten(F.transform("turns", lambda t: t["attachments"])).alias("attachments"),
         )
-
-    nothing = F.from_json(F.lit('{"pos":0,"spans":[]}'), "struct<pos:int,spans:array<struct<start:int,length:int>>>")
-    return grouped.select(
-        "conv_id",
-        F.array_join(F.transform("turns", lambda t: F.concat(head(t), t["content"], F.lit(END + "\n"))), "").alias("formatted"),
-        F.aggregate(sizes, nothing, place)["spans"].alias("loss"),
-        F.flatten(F.transform("turns", lambda t: t["attachments"])).alias("attachments"),
     )
 
 

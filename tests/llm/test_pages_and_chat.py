@@ -1,6 +1,8 @@
 """Web archives, page text and chat formatting on small made-up rows."""
 
 import hashlib
+import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,6 +44,24 @@ def test_the_marked_article_is_the_text():
     assert main_text.page_blocks("plain &lt; text < here") == (["plain < text < here"], False)
 
 
+def test_layout_classes_and_stray_quotes_lose_no_text():
+    text = lambda source: main_text.page_blocks(source)[0]
+    assert text('<div class="site-content no-sidebar"><article><p>Story</p></article></div>') == ["Story"]
+    assert text('<div class="sidebar"><article><p>Story</p></article></div>') == ["Story"]
+    assert text('<article><p>Story</p></article><div class="sidebar"><article>Teaser</article></div>') == ["Story"]
+    assert text('<article><p class="share-price">Up 3 %</p><p class="cookieNotice">We use cookies</p></article>') == ["Up 3 %"]
+    assert text("<article><p title=it's>It's here</p><p>and it's there</p></article>") == ["It's here", "and it's there"]
+    assert text('<article><p title="a > b">One</p><a href="x>Two</a> <b>Three</b></article>')[0] == "One"
+
+
+def test_broken_pages_are_read_in_linear_time():
+    start = time.perf_counter()
+    for piece in ("<script ", "<a b='", '<a b=">', "<!--", "<p class=", "< ", "</", "<![", '<p a="b', "=", "<title>"):
+        for end in ("", ">", "'>", '">'):
+            main_text.page_blocks(piece * (1_000_000 // len(piece)) + end)
+    assert time.perf_counter() - start < 44  # a second for each page of a million characters
+
+
 def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     frame = "<div>Welcome to the site</div>{}<div>All our offers</div>"
     rows = [(1, "http://a.example/news/1", frame.format("<p>First story</p>")), (2, "http://a.example/news/2", frame.format("<p>Second story</p>")),
@@ -93,3 +113,27 @@ def test_chat_parts_become_placeholders_and_text_survives(spark):
     digests = {r["conv_id"]: r for r in chat.conversation_digests(out).collect()}
     assert digests[1]["loss_sha256"] == hashlib.sha256(tricky.encode()).hexdigest() and digests[1]["loss_chars"] == len(tricky)
     assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+def test_conversations_equal_a_plain_formatting(spark):
+    # Made-up turns in any order, with repeated turns and text that needs no escaping.
+    draw = random.Random(9)
+    turns = [(c, draw.randint(0, 6), draw.choice(["user", "assistant"]), draw.choice(["", "é", "two words", "a\nb"])) for c in range(30) for _ in range(draw.randint(1, 9))]
+    frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string").withColumn("parts", chat.text_part(F.col("text")))
+    formatted = chat.format_conversations(frame)
+    digests = {r["conv_id"]: r for r in chat.conversation_digests(formatted).collect()}
+    for c, row in ((r["conv_id"], r) for r in formatted.collect()):
+        mine = sorted(t[1:] for t in turns if t[0] == c)
+        assert row["formatted"] == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in mine)
+        learned = [text for _, role, text in mine if role == "assistant"]
+        assert [row["formatted"][s["start"] : s["start"] + s["length"]] for s in row["loss"]] == learned
+        assert digests[c]["turns_sha256"] == hashlib.sha256("".join(f"{role}\n{text}\n" for _, role, text in mine).encode()).hexdigest()
+        assert digests[c]["formatted_chars"] == len(row["formatted"]) and digests[c]["loss_chars"] == sum(map(len, learned))
+
+
+def test_a_very_long_conversation_is_formatted_in_seconds(spark):
+    turns = spark.range(100_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("assistant").alias("role"), chat.text_part(F.lit("word")).alias("parts"))
+    start = time.perf_counter()
+    row = chat.format_conversations(turns).select(F.size("loss").alias("n"), F.element_at("loss", -1)["start"].alias("last"), F.char_length("formatted").alias("size")).first()
+    assert time.perf_counter() - start < 60
+    assert row["n"] == 100_000 and row["last"] == row["size"] - len("word<|im_end|>\n")
