@@ -13,8 +13,10 @@ splits go to both children weighted by child cover over parent cover. Per leaf
 this factorizes: with o_j = 1 when the row satisfies every split on feature j
 along the leaf's path and z_j the product of cover ratios at those splits,
 v(S) = sum over leaves of value * prod_{j in S} o_j * prod_{j not in S} z_j.
-The Shapley value of feature j is then a weighted sum over leaves, evaluated
-for a block of rows as dense array arithmetic.
+Within a tree, v(S) depends only on which of its thresholds a row's features in
+S lie between, so it is tabulated once per tree; a row then costs a binary
+search per tree and feature, however many leaves there are. Only forests too
+large to tabulate are evaluated leaf by leaf.
 """
 
 from __future__ import annotations
@@ -33,6 +35,16 @@ from creditlens.session import ship_package
 
 # Largest forest (in nodes) compiled and broadcast to every task.
 MAX_FOREST_NODES = 5_000_000
+# Most table cells (8 bytes each) a forest's explanations may use; larger forests are explained leaf by leaf.
+MAX_TABLE_CELLS = 10_000_000
+
+
+@dataclass
+class TreeTable:
+    """Expected values of one tree: per set of features, one cell for each combination of intervals between thresholds."""
+
+    cuts: list[np.ndarray]  # sorted thresholds per feature
+    expected: dict[tuple[int, ...], np.ndarray]
 
 
 @dataclass
@@ -54,6 +66,8 @@ class CompiledForest:
     leaf_low: np.ndarray  # (leaves, d): row must be > low ...
     leaf_high: np.ndarray  # ... and <= high on every feature
     leaf_z: np.ndarray  # (leaves, d) products of cover ratios
+    leaf_tree: np.ndarray  # position of the leaf's tree in roots
+    tables: list[TreeTable] | None = None  # None until built, or if they would be too large
 
     @property
     def n_trees(self) -> int:
@@ -82,12 +96,39 @@ class CompiledForest:
             _leaf_table(self)
         return self
 
+    def ensure_tables(self) -> "CompiledForest":
+        """Tabulate the expected values of every tree, unless that takes more than ``MAX_TABLE_CELLS``."""
+        if self.tables is None:
+            self.ensure_leaves()
+            self.tables = _tree_tables(self, MAX_TABLE_CELLS)
+        return self
+
     def base_value(self) -> float:
         self.ensure_leaves()
         return float((self.leaf_value * self.leaf_z.prod(axis=1)).sum())
 
-    def shap(self, x: np.ndarray, block: int = 4_000_000) -> np.ndarray:
+    def shap(self, x: np.ndarray, probability: np.ndarray | None = None) -> np.ndarray:
         """One column of contributions per feature; base + their sum = the forest's probability."""
+        if self.tables is None:
+            return self.shap_by_leaf(x)
+        n, d = x.shape
+        every = tuple(range(d))
+        v = {s: np.zeros(n) for size in range(1, d) for s in itertools.combinations(every, size)}
+        for tree in self.tables:
+            cells = [np.searchsorted(cuts, x[:, j]) for j, cuts in enumerate(tree.cuts)]
+            for s, total in v.items():
+                total += tree.expected[s][tuple(cells[j] for j in s)]
+        v[()] = np.full(n, self.base_value())
+        v[every] = self.predict(x) if probability is None else probability
+        phi = np.zeros((n, d))
+        for s, without in v.items():
+            for j in set(every) - set(s):
+                weight = math.factorial(len(s)) * math.factorial(d - 1 - len(s)) / math.factorial(d)
+                phi[:, j] += weight * (v[tuple(sorted((*s, j)))] - without)
+        return phi
+
+    def shap_by_leaf(self, x: np.ndarray, block: int = 4_000_000) -> np.ndarray:
+        """The same contributions from every leaf in turn: slower, but needs no tables."""
         self.ensure_leaves()
         n, d = x.shape
         leaves = len(self.leaf_value)
@@ -116,10 +157,38 @@ class CompiledForest:
         return phi
 
 
+def _tree_tables(forest: CompiledForest, max_cells: int) -> list[TreeTable] | None:
+    d = len(forest.features)
+    subsets = [s for size in range(1, d) for s in itertools.combinations(range(d), size)] if d < 16 else None
+    tables, used = [], 0
+    ends = np.searchsorted(forest.leaf_tree, np.arange(forest.n_trees + 1))
+    for start, end in zip(ends[:-1], ends[1:]):
+        low, high, z = forest.leaf_low[start:end], forest.leaf_high[start:end], forest.leaf_z[start:end]
+        bounds = np.concatenate([low, high])
+        cuts = [np.unique(c[np.isfinite(c)]) for c in bounds.T]
+        # The cells of all sets of features are the terms of this product, less those of no and of all features.
+        used += math.prod(len(c) + 2 for c in cuts) - math.prod(len(c) + 1 for c in cuts) - 1
+        if subsets is None or used > max_cells:
+            return None
+        inside = []  # per feature: which intervals lead to which leaf
+        for j, c in enumerate(cuts):
+            edges = np.concatenate([[-np.inf], c, [np.inf]])
+            inside.append(((edges[:-1] >= low[:, j, None]) & (edges[1:] <= high[:, j, None])).astype(np.float64))
+        expected = {}
+        for s in subsets:
+            weight = forest.leaf_value[start:end] * np.delete(z, s, axis=1).prod(axis=1)
+            *first, last = [inside[j] for j in s]
+            for side in first:
+                weight = (weight.reshape(len(side), -1, 1) * side[:, None, :]).reshape(len(side), -1)
+            expected[s] = (weight.reshape(len(last), -1).T @ last).reshape([len(cuts[j]) + 1 for j in s])
+        tables.append(TreeTable(cuts, expected))
+    return tables
+
+
 def _leaf_table(forest: CompiledForest) -> None:
     d = len(forest.features)
-    values, lows, highs, zs = [], [], [], []
-    for root in forest.roots:
+    values, lows, highs, zs, trees = [], [], [], [], []
+    for tree, root in enumerate(forest.roots):
         stack = [(int(root), np.full(d, -np.inf), np.full(d, np.inf), np.ones(d))]
         while stack:
             node, low, high, z = stack.pop()
@@ -129,6 +198,7 @@ def _leaf_table(forest: CompiledForest) -> None:
                 lows.append(low)
                 highs.append(high)
                 zs.append(z)
+                trees.append(tree)
                 continue
             t = forest.threshold[node]
             for child, is_left in ((forest.left[node], True), (forest.right[node], False)):
@@ -143,6 +213,7 @@ def _leaf_table(forest: CompiledForest) -> None:
     forest.leaf_low = np.asarray(lows, dtype=np.float64).reshape(-1, d)
     forest.leaf_high = np.asarray(highs, dtype=np.float64).reshape(-1, d)
     forest.leaf_z = np.asarray(zs, dtype=np.float64).reshape(-1, d)
+    forest.leaf_tree = np.asarray(trees, dtype=np.int64)
 
 
 def compile_forests(nodes: DataFrame, versions: Sequence[int], features: Sequence[str]) -> dict[int, CompiledForest]:
@@ -197,6 +268,7 @@ def compile_forests(nodes: DataFrame, versions: Sequence[int], features: Sequenc
             leaf_low=np.zeros((0, len(features))),
             leaf_high=np.zeros((0, len(features))),
             leaf_z=np.zeros((0, len(features))),
+            leaf_tree=np.zeros(0, dtype=np.int64),
         )
         out[int(version)] = forest
     missing = set(int(v) for v in versions) - set(out)
@@ -298,7 +370,7 @@ def explain_forest(
     keys, features = list(keys), list(features)
     spark = df.sparkSession
     ship_package(spark)
-    forest.ensure_leaves()
+    forest.ensure_tables()
     shared = _shared(spark, forest)
     carried = keys + (features if keep_features else [])
     key_fields = [f for f in df.schema.fields if f.name in carried]
@@ -312,10 +384,11 @@ def explain_forest(
         base = model.base_value()
         for pdf in batches:
             x = pdf[model.features].to_numpy(dtype=np.float64)
-            phi = model.shap(x)
+            probability = model.predict(x)
+            phi = model.shap(x, probability)
             out = pdf[carried].copy()
             out["base_value"] = base
-            out["probability"] = model.predict(x)
+            out["probability"] = probability
             for name, j in zip(features, order):
                 out[f"phi_{name}"] = phi[:, j]
             yield out

@@ -9,12 +9,11 @@ table is a map-only pass.
 
 from __future__ import annotations
 
-import random
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,11 +129,80 @@ def fit_partitions(rows: int, rows_per_partition: int = 100_000) -> int:
 
 
 def _points(accounts: DataFrame, moments: Moments, features: list[str]) -> DataFrame:
-    """Standardized points in a layout that depends only on their number, so seeded fits repeat whatever the input partitioning."""
-    zs = standardized(moments, features)
-    with_z = accounts.select("AccountId", *[F.col(f) for f in features], *zs)
-    assembled = VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features").transform(with_z)
-    return assembled.repartition(fit_partitions(moments.n), "AccountId").sortWithinPartitions("AccountId")
+    """Standardized points, spread by their number and not by the input's partitions."""
+    with_z = accounts.select("AccountId", F.col("txn_count").cast("double").alias("txn_count"), *standardized(moments, features))
+    return with_z.repartition(max(1, -(-moments.n // 50_000)), "AccountId")
+
+
+def starting_centers(points: DataFrame, z: list[str], k: int, starts: int, seed: int) -> np.ndarray:
+    """``k`` spread-out points for each start, as an array (starts, k, features).
+
+    Every next centre is drawn from all points with odds proportional to the
+    squared distance to the centres so far, so a lone far account is rarely
+    missed. A draw is the smallest of exponential times at these rates, which is
+    one aggregate for all starts; the times come from a hash of the account.
+    """
+    chosen: list[list[list[float]]] = [[] for _ in range(starts)]
+    for step in range(k):
+        draws = []
+        for start, centers in enumerate(chosen):
+            uniform = (F.pmod(F.xxhash64("AccountId", F.lit(seed), F.lit(start * k + step)), F.lit(2**52)) + 0.5) / F.lit(2.0**52)
+            distances = [sum((F.col(c) - F.lit(v)) ** 2 for c, v in zip(z, center)) for center in centers]
+            rate = F.least(*distances) if len(distances) > 1 else distances[0] if distances else F.lit(1.0)
+            draws.append(F.min(F.when(rate > 0, F.struct((-F.log(uniform) / rate).alias("time"), *z))).alias(f"start{start}"))
+        for centers, drawn in zip(chosen, points.agg(*draws).first()):
+            if drawn is None:
+                raise ValueError(f"k-means needs at least {k} distinct points, found {step}")
+            centers.append([float(v) for v in drawn[1:]])
+    return np.array(chosen)
+
+
+def cluster_sums(points: DataFrame, z: list[str], centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(members, coordinate sums, squared distance) of every cluster of every start, from one pass over the points."""
+    starts, k, d = centers.shape
+    sums = [f"s{i}" for i in range(d)]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((starts, k, d + 2))
+        for batch in batches:
+            x = batch.to_numpy(dtype=np.float64)
+            weights = np.column_stack([np.ones(len(x)), x])
+            for start in range(starts):
+                distance = ((x[:, None, :] - centers[start]) ** 2).sum(axis=2)
+                own = distance.argmin(axis=1)
+                member = own[:, None] == np.arange(k)
+                total[start, :, :-1] += member.T.astype(np.float64) @ weights
+                total[start, :, -1] += np.bincount(own, distance.min(axis=1), minlength=k)
+        out = pd.DataFrame(total.reshape(-1, d + 2), columns=["n", *sums, "cost"])
+        yield out.assign(cluster=np.arange(starts * k))
+
+    schema = ", ".join(f"{c} double" for c in ["n", *sums, "cost"]) + ", cluster int"
+    parts = points.select(*z).mapInPandas(add, schema)
+    rows = parts.groupBy("cluster").agg(*[F.sum(c).alias(c) for c in ["n", *sums, "cost"]]).orderBy("cluster").collect()
+    table = np.array([r[1:] for r in rows]).reshape(starts, k, d + 2)
+    return table[:, :, 0], table[:, :, 1:-1], table[:, :, -1]
+
+
+def best_centers(points: DataFrame, z: list[str], k: int, starts: int, seed: int, max_iter: int, tol: float) -> np.ndarray:
+    """The centres (k, features) of the start with the lowest total squared distance.
+
+    All starts move their centres in the same passes, so the points are read
+    as often for ten starts as for one. Starts of equal cost go to the earliest.
+    """
+    centers = starting_centers(points, z, k, starts, seed)
+    cost, usable, moving = np.zeros(starts), np.ones(starts, dtype=bool), np.arange(starts)
+    for _ in range(max_iter):
+        members, sums, distance = cluster_sums(points, z, centers[moving])
+        moved = np.where(members[:, :, None] > 0, sums / np.maximum(members, 1)[:, :, None], centers[moving])
+        shift = np.sqrt(((moved - centers[moving]) ** 2).sum(axis=2)).max(axis=1)
+        centers[moving], cost[moving], usable[moving] = moved, distance.sum(axis=1), (members > 0).all(axis=1)
+        moving = moving[shift > tol]
+        if len(moving) == 0:
+            break
+    if not usable.any():
+        raise ValueError("no k-means start produced k non-empty clusters")
+    cost[~usable] = np.inf
+    return centers[np.flatnonzero(cost <= cost.min() * (1 + 1e-9))[0]]
 
 
 def fit_risk_labeler(
@@ -145,7 +213,6 @@ def fit_risk_labeler(
     max_iter: int = 100,
     tol: float = 1e-6,
     features: list[str] = RFM_FEATURES,
-    parallelism: int = 10,
 ) -> RiskLabeler:
     """Standardize, run k-means from ``starts`` seeded starts, keep the lowest cost.
 
@@ -157,30 +224,9 @@ def fit_risk_labeler(
     moments = fit_moments(accounts, features)
     points = _points(accounts, moments, features).cache()
     try:
-        distinct = points.select(*[f"z_{f}" for f in features]).distinct().limit(k).count()
-        if distinct < k:
-            raise ValueError(f"k-means needs at least {k} distinct points, found {distinct}")
-        rng = random.Random(seed)
-        seeds = [rng.randrange(2**31) for _ in range(starts)]
-
-        def fit(start_seed: int):
-            return KMeans(k=k, seed=start_seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(points)
-
-        # Starts are independent: fit them side by side (Spark runs the jobs of
-        # several threads concurrently), then keep the cheapest, ties to the
-        # earliest start so the choice does not depend on timing.
-        with ThreadPoolExecutor(max_workers=max(1, min(starts, parallelism))) as pool:
-            fitted = list(pool.map(fit, seeds))
-        usable = [
-            (m.summary.trainingCost, i, m)
-            for i, m in enumerate(fitted)
-            if len(m.summary.clusterSizes) == k and min(m.summary.clusterSizes) > 0
-        ]
-        if not usable:
-            raise ValueError("no k-means start produced k non-empty clusters")
-        model = min(usable, key=lambda t: (t[0], t[1]))[2]
-        z = [F.col(f"z_{f}") for f in features]
-        centers = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+        names = [f"z_{f}" for f in features]
+        z = [F.col(c) for c in names]
+        centers = [(i, [float(v) for v in c]) for i, c in enumerate(best_centers(points, names, k, starts, seed, max_iter, tol))]
         previous = centers
         seen = set()
         # Settle to a fixed point: assign each point to its nearest centre and
@@ -193,7 +239,7 @@ def fit_risk_labeler(
                 .withColumn("_changed", (nearest(previous, z) != F.col("_c")).cast("int"))
                 .groupBy("_c")
                 .agg(
-                    F.avg(F.col("txn_count").cast("double")).alias("mean_count"),
+                    F.avg("txn_count").alias("mean_count"),
                     F.sum("_changed").alias("changed"),
                     *[F.avg(c).alias(f"m{i}") for i, c in enumerate(z)],
                 )

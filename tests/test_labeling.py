@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from creditlens.operators import rfm
@@ -46,6 +47,21 @@ def test_labeler_needs_k_distinct_points(spark):
         rfm.fit_risk_labeler(accounts, k=3, starts=1)
 
 
+def test_cluster_sums_of_all_starts_equal_a_plain_sum(spark):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(400, 2)), 3)
+    points = spark.createDataFrame([(str(i), *map(float, p)) for i, p in enumerate(x)], "AccountId string, a double, b double").repartition(5)
+    centers = rfm.starting_centers(points, ["a", "b"], k=3, starts=4, seed=1)
+    assert {tuple(c) for c in centers.reshape(-1, 2)} <= {tuple(p) for p in x}
+    assert all(len({tuple(c) for c in start}) == 3 for start in centers)
+    members, sums, cost = rfm.cluster_sums(points, ["a", "b"], centers)
+    for s, start in enumerate(centers):
+        distance = ((x[:, None] - start) ** 2).sum(axis=2)
+        for c in range(3):
+            own = distance.argmin(axis=1) == c
+            assert members[s, c] == own.sum() and np.allclose(sums[s, c], x[own].sum(axis=0)) and np.isclose(cost[s, c], distance[own, c].sum())
+
+
 def test_fitted_clusters_are_local_optimum(spark, mid_dir):
     clusters = labeling.rfm_clusters(spark, mid_dir)
     z = labeling.rfm_standardized(spark, mid_dir)

@@ -49,6 +49,16 @@ def test_toy_tree_shap(spark):
         assert np.allclose([r["probability"], r["phi_amount_mean"], r["phi_avg_momentum"], r["phi_max_velocity"]], [p, a, m, v])
 
 
+def test_tabulated_contributions_equal_those_of_every_leaf(spark, small_dir):
+    forest = models.load_champion(spark, small_dir).ensure_tables()
+    rng = np.random.default_rng(3)
+    # Random rows, and rows that lie exactly on the forest's thresholds.
+    splits = forest.threshold[forest.feature >= 0]
+    x = np.concatenate([rng.lognormal(4, 3, (500, 3)) * rng.choice([-1, 1], (500, 3)), rng.choice(splits, (500, 3))])
+    assert forest.tables is not None
+    assert np.abs(forest.shap(x) - forest.shap_by_leaf(x)).max() < 1e-12
+
+
 def test_shap_is_additive_on_stored_forests(spark, mid_dir):
     explained = models.tree_shap(spark, mid_dir).toPandas()
     total = explained.base_value + explained.phi_amount_mean + explained.phi_avg_momentum + explained.phi_max_velocity
