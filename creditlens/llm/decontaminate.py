@@ -6,6 +6,8 @@ by hash, and a match counts only if every slot value of the question maps to one
 value in the document and back, as it does when a question is re-parameterised.
 Questions with few template windows are also searched for word by word, so that
 a plain copy is found however short it is or however many numbers it holds.
+Questions that differ only in slot values are one class, and a document matches
+the class: it does not pair up with every question made from the same template.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import prepare, slices
+from .tables import stored
 
 # Units that may follow a number, lower case.
 UNITS = frozenset(
@@ -91,7 +95,40 @@ def window_hashes(hashes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.
     return total, 2 * (literal[size:] - literal[:-size]) >= size
 
 
-SCHEMA = "id {}, size int, hash bigint, at int, nth int, slots array<string>, total int"
+def slot_numbers(words: list[str], kinds: np.ndarray) -> dict[str, str]:
+    """The slot values of a text, numbered in the order in which they first appear."""
+    numbers: dict[str, str] = {}
+    for i in np.flatnonzero(kinds > 0).tolist():
+        numbers.setdefault(words[i].strip(EDGES).lower(), str(len(numbers)))
+    return numbers
+
+
+def template_classes(benchmark: DataFrame, item_column: str = "item_id", text_column: str = "text") -> DataFrame:
+    """(``item_column``, ``class_id``) of every benchmark row: the smallest id among the questions of its template.
+
+    Questions share a template if they differ only in the values of their slots
+    and the same slots have equal values. Null and empty texts form one class.
+    """
+    prepare(benchmark.sparkSession)
+    rows = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        canonical = Canonical()
+        for batch in slices(batches, "text"):
+            keys = []
+            for text in batch.column("text").to_pylist():
+                words, hashes, kinds, plain = canonical.template(text or "")
+                numbers = slot_numbers(words, kinds)
+                order = " ".join(numbers[words[i].strip(EDGES).lower()] for i in np.flatnonzero(kinds > 0).tolist())
+                keys.append(xxhash.xxh128_hexdigest(hashes.tobytes() + f"|{len(plain)}|{order}".encode()))
+            yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(keys, pa.string())], names=["item", "key"])
+
+    keyed = rows.mapInArrow(run, f"item {rows.schema['item'].dataType.simpleString()}, key string").distinct()
+    classes = keyed.groupBy("key").agg(F.min("item").alias("class_id"))
+    return keyed.join(classes, "key").select(F.col("item").alias(item_column), "class_id")
+
+
+SCHEMA = "id {}, size int, hash bigint, at int, nth int, slots array<string>, values bigint, total int"
 
 
 def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=None) -> DataFrame:
@@ -100,7 +137,8 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
     Without a bitmap a text shorter than ``window`` is one window of its own
     size, and a text with fewer than ``window`` template windows also gives
     windows of its plain words; with one, windows of all ``sizes`` are looked
-    up. Windows of plain words have negative sizes and no slots.
+    up. Windows of plain words have negative sizes and no slots. ``slots`` are
+    values with a bitmap and slot numbers without; ``values`` is a hash of the values.
     """
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -112,6 +150,7 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
             for key, text in zip(batch.column("id"), batch.column("text").to_pylist()):
                 words, hashes, kinds, plain = canonical.template(text or "")
                 enough = len(words) >= least
+                numbers = slot_numbers(words, kinds) if bits is None else {}
                 wanted = sizes if bits is not None else [min(window, len(words)), -min(window, len(plain))]
                 for size in wanted:
                     if size > 0 and not enough or size == 0:
@@ -128,7 +167,9 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
                     total = int(usable.sum())
                     for nth, i in enumerate(np.flatnonzero(usable).tolist()):
                         slots = [words[j].strip(EDGES).lower() for j in range(i, i + size) if kinds[j] > 0]  # none for plain words
-                        out.append((key, size, int(found[i].astype(np.int64)), i, nth, slots, total))
+                        values = xxhash.xxh64_intdigest("\n".join(slots)) >> 1
+                        slots = [numbers[s] for s in slots] if bits is None else slots
+                        out.append((key, size, int(found[i].astype(np.int64)), i, nth, slots, values, total))
             if out:
                 columns = list(zip(*out))
                 yield pa.RecordBatch.from_arrays(
@@ -139,9 +180,10 @@ def _windows(rows: DataFrame, sizes: list[int], window: int, least: int, bitmap=
                         pa.array(columns[3], pa.int32()),
                         pa.array(columns[4], pa.int32()),
                         pa.array(columns[5], pa.list_(pa.string())),
-                        pa.array(columns[6], pa.int32()),
+                        pa.array(columns[6], pa.int64()),
+                        pa.array(columns[7], pa.int32()),
                     ],
-                    names=["id", "size", "hash", "at", "nth", "slots", "total"],
+                    names=["id", "size", "hash", "at", "nth", "slots", "values", "total"],
                 )
 
     return rows.mapInArrow(run, SCHEMA.format(kind))
@@ -173,22 +215,29 @@ def contaminated(
     item_column: str = "item_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every (document, benchmark item) pair where the document holds the item's question.
+    """Every document that holds a benchmark question, with the class of the question.
 
-    Returns ``id_column``, ``item_column``, ``coverage`` (share of the item's
+    Returns ``id_column``, ``item_column`` (the class's smallest item id;
+    ``template_classes`` lists the members), ``coverage`` (share of the item's
     template windows found with consistent slots: at least ``min_coverage``, or
     less where ``min_quote`` or more consecutive words of the item are quoted)
-    and ``reparameterised`` (true if every consistent match changes slot
-    values). Template windows need at least half literal words. Items shorter
+    and ``reparameterised`` (true if every consistent match has slot values that
+    no question of the class has at that place). Template windows need at least half literal words. Items shorter
     than ``window`` are one window of their own length; those under
     ``min_words`` words match only word by word, as do parts of items with too
-    many slots. Null or empty texts on either side never match. Repeated rows
-    give one result per pair of ids; other columns are ignored.
+    many slots. Null or empty texts on either side never match; empty tables give
+    no rows. Repeated rows give one result per pair of ids; other columns are ignored.
     """
     spark = docs.sparkSession
     prepare(spark)
-    items = benchmark.select(F.col(item_column).alias("id"), F.col(text_column).alias("text"))
-    asked = _windows(items, [], window, min_words).withColumnsRenamed({"id": "item", "at": "item_at", "slots": "item_slots", "total": "item_total"}).distinct()
+    classes = template_classes(benchmark, item_column, text_column).toDF("item", "class_id")
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text"))
+    items = items.join(classes, items["item"].eqNullSafe(classes["item"])).select(F.col("class_id").alias("id"), "text")
+    windows = stored(_windows(items, [], window, min_words), "question_windows")
+    windows = windows.withColumnsRenamed({"id": "item", "at": "item_at", "slots": "item_slots", "total": "item_total"})
+    asked = windows.drop("values").distinct()
+    place = ["item", "size", "nth", "values"]
+    known = windows.select(*[F.col(c).alias(f"known_{c}") for c in place]).distinct()
     sizes = sorted(r["size"] for r in asked.select("size").distinct().collect())
     bitmap = spark.sparkContext.broadcast(_bitmap(asked))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -200,17 +249,18 @@ def contaminated(
     # A question in a document is a run of windows at one distance between the two texts.
     runs = (
         found.join(asked, ["hash", "size"])
+        .join(known, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in place], "left")
         .groupBy("id", "item", (F.col("size") < 0).alias("plain"), (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.array_sort(F.collect_set("nth")).alias("places"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
             F.max("item_total").alias("item_total"),
+            F.max(F.col("known_size").isNull()).alias("changed"),
         )
         .withColumn("q", F.transform("slots", lambda s: s["q"]))
         .withColumn("d", F.transform("slots", lambda s: s["d"]))
         .where((F.size("slots") == F.size(F.array_distinct("q"))) & (F.size("slots") == F.size(F.array_distinct("d"))))
         .withColumn("quoted", F.size(F.filter("places", lambda p, i: F.get("places", i + (row - 1)) == p + (row - 1))) > 0)
-        .withColumn("changed", F.exists("slots", lambda s: s["q"] != s["d"]))
     )
     return (
         runs.select("id", "item", "plain", "item_total", "changed", "quoted", F.explode("places").alias("place"))

@@ -34,6 +34,19 @@ def test_reparameterised_questions_are_found(spark):
     assert decontaminate.contaminated(docs(spark, values), asked.limit(0)).count() == 0
 
 
+def test_questions_of_one_template_are_one_class(spark):
+    question = "A baker sells {} loaves in the morning and {} loaves after lunch, so how many loaves were sold on that day?"
+    asked = [question.format(k, k + 50) for k in range(2, 42)] + [question.format(7, 7), "How many legs do seven spiders have in all?"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
+    values = [f"Task: {q} Think first." for q in asked] + [question.format(900, 901), question.format(900, 900), "A baker sells loaves after lunch."]
+    classes = {r["item_id"]: r["class_id"] for r in decontaminate.template_classes(items).collect()}
+    assert classes == {i: min(i, 0) if i < 40 else i for i in range(42)}
+    got = decontaminate.contaminated(docs(spark, values), items).collect()
+    # One row per document; only the values that no question has count as changed.
+    want = {i: (classes[i], False) for i in range(42)} | {42: (0, True), 43: (40, True)}
+    assert len(got) == len(want) and {r["doc_id"]: (r["item_id"], r["reparameterised"]) for r in got} == want
+
+
 def test_copies_of_short_and_slot_heavy_questions_are_found(spark):
     asked = ["How many legs do seven spiders have?", "Sort 3, 9, 12, 4, 7 and 5 ascending", "What is 17 * 23?", "Name 12 34"]
     items = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
