@@ -42,10 +42,11 @@ class Canonical:
     """Template words of a text; what a word is gets looked up after its first occurrence."""
 
     def __init__(self) -> None:
-        self.known: dict[str, tuple[int, int, bool, bool]] = {}
+        self.known: dict[str, int] = {}  # row of ``facts``
+        self.facts = np.empty(1024, dtype=[("hash", np.uint64), ("kind", np.int8), ("capital", bool), ("ends", bool)])
 
-    def _word(self, word: str) -> tuple[int, int, bool, bool]:
-        """(hash, slot kind, could be a name, ends a sentence) of one word."""
+    def _learn(self, word: str) -> None:
+        """Note a word's hash, its slot kind, whether it could be a name and whether it ends a sentence."""
         core = word.strip(EDGES)
         if not core:
             kind = -1  # punctuation alone is no template word
@@ -53,23 +54,24 @@ class Canonical:
             kind = NUMBER
         else:
             kind = 0
-        text = (core or word).lower()
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        raw = text.encode()
-        entry = zlib.crc32(raw) << 32 | zlib.crc32(raw, 77), kind, core[:1].isupper() and not core.isupper(), word[-1] in ".!?"
-        self.known[word] = entry
-        return entry
+        raw = (core or word).lower().encode()
+        row = len(self.known)
+        if row == len(self.facts):
+            self.facts = np.concatenate([self.facts, np.empty_like(self.facts)])
+        self.facts[row] = zlib.crc32(raw) << 32 | zlib.crc32(raw, 77), kind, core[:1].isupper() and not core.isupper(), word[-1] in ".!?"
+        self.known[word] = row
 
     def template(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """(template words, their hashes, their slot kinds, hashes of all plain words) of a text."""
         words = text.split()
         if not words:
             return [], np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int8), np.empty(0, dtype=np.uint64)
-        get = self.known.get
-        entries = [get(w) or self._word(w) for w in words]
-        hashes, kinds, capital, ends = (np.array(c) for c in zip(*entries))
-        plain, kinds = hashes.astype(np.uint64), kinds.astype(np.int8)
+        if len(self.known) >= CACHED_WORDS:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            self._learn(word)
+        rows = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        plain, kinds, capital, ends = (self.facts[c][rows] for c in ("hash", "kind", "capital", "ends"))
         inside = np.concatenate([[False], ~ends[:-1]])
         kinds[capital & inside & (kinds == 0)] = NAME
         for i in np.flatnonzero(kinds[:-1] == NUMBER):

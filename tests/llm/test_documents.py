@@ -47,6 +47,13 @@ def test_questions_of_one_template_are_one_class(spark):
     assert len(got) == len(want) and {r["doc_id"]: (r["item_id"], r["reparameterised"]) for r in got} == want
 
 
+def test_a_word_has_the_same_hash_in_every_text():
+    words = [f"word{i}" for i in range(2000)]  # more than the table of facts holds at first
+    canonical = decontaminate.Canonical()
+    alone = [int(canonical.template(w)[1][0]) for w in words]
+    assert alone == decontaminate.Canonical().template(" ".join(words))[1].tolist() and len(set(alone)) == len(words)
+
+
 def test_copies_of_short_and_slot_heavy_questions_are_found(spark):
     asked = ["How many legs do seven spiders have?", "Sort 3, 9, 12, 4, 7 and 5 ascending", "What is 17 * 23?", "Name 12 34"]
     items = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
