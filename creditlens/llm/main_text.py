@@ -1,18 +1,23 @@
 """Extract the main text of web pages.
 
-A page is cut into blocks of text. Elements that are never content (menus,
-forms, scripts, adverts, comments and the like) are left out. Where a page marks
-its article, that is the main text. Where it does not, the page is compared with
-the page of the same host whose URL path is nearest: their lines are aligned by
-longest common subsequence, and the lines that both share are the site's frame,
-not the page's text, and are deleted. Copies of a page say nothing about the
-frame: equal pages are compared as one, and near copies are passed over.
+A page is cut into blocks of text, its frame (menus, footers, adverts and the
+like) included. Every page is compared with the page of the same host whose URL
+path is nearest: their lines are aligned by longest common subsequence, and the
+lines that both share are taken for the site's frame, not the page's text. Copies
+of a page say nothing about the frame: equal pages are compared as one, and near
+copies are passed over.
+
+The page's own markup then checks that difference. Two articles may quote the same
+line, so lines of a marked article come back, unless their class hints at a frame.
+A frame may differ from page to page, so what stands in a menu, a form, an advert
+and the like goes, as does what stands outside a marked article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -45,6 +50,8 @@ FRAME_WORDS = frozenset(
     "notices pagination popup promo promotion related replies reply respond share sharing sidebar signup skip social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# What the markup says of a line: frame, main text, or nothing certain, so that the comparison of pages decides.
+FRAME_LINE, TEXT_LINE, OPEN_LINE = 0, 1, 2
 REOPENED = frozenset("dd dt li option p td th tr".split())  # a new one closes the one before
 
 
@@ -62,6 +69,12 @@ def _names_frame(name: str) -> bool:
     return not words.isdisjoint(FRAME_WORDS) and words <= FRAME_WORDS | PLACE_WORDS
 
 
+def _hints_frame(attributes: str) -> bool:
+    """Whether a class name has a word of the frame among others, as ``newsletter-invite`` and ``share-price`` have."""
+    names = (re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower() for found in NAMES.findall(attributes))
+    return any(not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names)
+
+
 def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FRAME or tag == "header" and not in_article:
         return True
@@ -106,37 +119,46 @@ def page_tags(source: str) -> Iterator[tuple[int, int, str, bool, str]]:
 
 
 def page_blocks(source: str) -> tuple[list[str], bool]:
-    """(text blocks in page order, whether they come from a marked article)."""
-    blocks, marked = _blocks(source, False)
+    """(text blocks in page order, whether they come from a marked article), as far as the markup alone tells."""
+    lines, marked = page_lines(source)
+    return [line for line, kind in lines if kind != FRAME_LINE], marked
+
+
+def page_lines(source: str) -> tuple[list[tuple[str, int]], bool]:
+    """(every line of the page with what the markup says of it, whether the page marks an article)."""
+    lines, marked = _lines(source, False)
     if not marked and re.search(r"<(?:article|main)\b", source, re.I):
         # The article may stand in an element whose class reads like a frame's.
-        inside, found = _blocks(source, True)
+        inside, found = _lines(source, True)
         if found:
             return inside, True
-    return blocks, marked
+    return lines, marked
 
 
-def _blocks(source: str, enter: bool) -> tuple[list[str], bool]:
-    """The blocks of ``page_blocks``; with ``enter`` a skipped element ends where an article starts in it."""
-    blocks: list[tuple[str, bool]] = []
+def _lines(source: str, enter: bool) -> tuple[list[tuple[str, int]], bool]:
+    """The lines of ``page_lines``; with ``enter`` a skipped element ends where an article starts in it."""
+    lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
+    frame: list[str] = []  # text of skipped elements, which may stand inside a line
     article = main = 0
-    skipped, depth = "", 0
+    skipped, depth, hinted = "", 0, False
 
-    def close() -> None:
-        line = " ".join(html.unescape("".join(text)).split())
-        text.clear()
+    def close(parts: list[str]) -> None:
+        line = " ".join(html.unescape("".join(parts)).split())
+        parts.clear()
         if line:
-            blocks.append((line, bool(article or main)))
+            kind = FRAME_LINE if parts is frame else OPEN_LINE if hinted or not (article or main) else TEXT_LINE
+            lines.append((line, kind, bool(article or main)))
 
     at = 0
     for start, end, name, closing, attributes in page_tags(source):
-        if not skipped:
-            text.append(source[at:start])
+        (frame if skipped else text).append(source[at:start])
         at = end
         if not name:
             continue
         if skipped:
+            if name in BLOCKS or name == skipped:
+                close(frame)
             if enter and name in ("article", "main") and not closing:
                 skipped = ""
             elif name == skipped and name in REOPENED and not closing:
@@ -153,18 +175,19 @@ def _blocks(source: str, enter: bool) -> tuple[list[str], bool]:
         if name == "br":
             text.append(" ")
         elif name in BLOCKS:
-            close()
+            close(text)
+            hinted = not closing and bool(attributes) and _hints_frame(attributes)
         if not closing and name not in VOID and _is_frame(name, attributes, bool(article or main)):
             skipped, depth = name, 1
         elif name == "article":
             article = max(0, article + (-1 if closing else 1))
         elif name == "main":
             main = max(0, main + (-1 if closing else 1))
-    if not skipped:
-        text.append(source[at:])
-    close()
-    marked = any(inside for _, inside in blocks)
-    return [line for line, inside in blocks if inside or not marked], marked
+    (frame if skipped else text).append(source[at:])
+    close(frame)
+    close(text)
+    marked = any(inside and kind != FRAME_LINE for _, kind, inside in lines)
+    return [(line, kind if inside or not marked else FRAME_LINE) for line, kind, inside in lines], marked
 
 
 def shared_lines(lines: list[int], other: list[int]) -> list[int]:
@@ -177,7 +200,7 @@ def shared_lines(lines: list[int], other: list[int]) -> list[int]:
     nodes: list[tuple[int, object]] = []
     for i, x in enumerate(lines):
         for j in reversed(places.get(x, ())):
-            k = int(np.searchsorted(ends, j))
+            k = bisect_left(ends, j)
             node = (i, nodes[k - 1] if k else None)
             if k == len(ends):
                 ends.append(j)
@@ -192,6 +215,7 @@ def shared_lines(lines: list[int], other: list[int]) -> list[int]:
 
 
 NEIGHBOURS = 4  # pages looked at on each side
+PAGES_PER_TASK = 20_000
 COPIED = 0.9  # share of a page's characters that makes another page its near copy
 
 
@@ -203,7 +227,7 @@ def _nearest(lines: DataFrame) -> DataFrame:
     of every partition.
     """
     order = ["host", "path", "page_id"]
-    count = max(1, lines.sparkSession.sparkContext.defaultParallelism)
+    count = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // PAGES_PER_TASK))
     dealt = stored(lines.repartitionByRange(count, *order).withColumn("part", F.spark_partition_id()), "page_ranges")
     page = F.struct("host", "path", "page_id", "lines")
     within = Window.partitionBy("part").orderBy(*order)
@@ -214,7 +238,17 @@ def _nearest(lines: DataFrame) -> DataFrame:
     later = F.flatten(F.collect_list("first").over(by_part.rowsBetween(1, NEIGHBOURS)))
     borders = borders.select(F.col("part").alias("p"), F.slice(earlier, 1, NEIGHBOURS).alias("earlier"), F.slice(later, 1, NEIGHBOURS).alias("later"))
     rows = rows.join(F.broadcast(borders), F.col("part") == F.col("p"))
-    return rows.select("print", "host", "path", "lines", "sizes", F.concat("around", "earlier", "later").alias("near"))
+    return rows.select("print", "host", "path", "lines", "sizes", "kinds", F.concat("around", "earlier", "later").alias("near"))
+
+
+def checked(shared: list[int], kinds: list[int]) -> list[int]:
+    """Which of a page's blocks go as shared lines, after the markup has given back those of its article.
+
+    ``shared`` are positions among all lines, the result those among the lines
+    outside the frame.
+    """
+    place = np.cumsum(np.array(kinds) != FRAME_LINE) - 1
+    return [int(place[i]) for i in shared if kinds[i] == OPEN_LINE]
 
 
 def _common(a: str, b: str) -> int:
@@ -226,15 +260,15 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Returns page_id, url, ``text`` (blocks joined by a blank line; empty if
     there are none) and ``n_chars``. Null html gives empty text; a page with a
-    null or broken URL has no neighbours; other columns are ignored. Lines are
-    only deleted from pages without a marked article, and only those shared
-    with the nearest page that is no near copy; without one, all lines stay.
+    null or broken URL has no neighbours; other columns are ignored. Every page
+    is compared with the nearest page that is no near copy; without one, only
+    the markup tells its frame.
     """
     prepare(pages.sparkSession)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            found = [page_blocks(h or "") for h in batch.column("html").to_pylist()]
+            found = [page_lines(h or "")[0] for h in batch.column("html").to_pylist()]
             hosts, paths = [], []
             for url in batch.column("url").to_pylist():
                 try:
@@ -244,16 +278,17 @@ def main_text(pages: DataFrame) -> DataFrame:
                 except ValueError:
                     hosts.append("")
                     paths.append("")
-            lines = [np.array([xxhash.xxh64_intdigest(b.encode()) for b in blocks], dtype=np.uint64).view(np.int64) for blocks, _ in found]
+            lines = [np.array([xxhash.xxh64_intdigest(b.encode()) for b, _ in page], dtype=np.uint64).view(np.int64) for page in found]
             yield pa.RecordBatch.from_pydict(
                 {
                     "page_id": batch.column("page_id"),
                     "url": batch.column("url"),
                     "host": pa.array(hosts, pa.string()),
                     "path": pa.array(paths, pa.string()),
-                    "blocks": pa.array([b for b, _ in found], pa.list_(pa.string())),
-                    "marked": pa.array([m for _, m in found]),
+                    "blocks": pa.array([[b for b, kind in page if kind != FRAME_LINE] for page in found], pa.list_(pa.string())),
                     "lines": list_column(lines, np.int64),
+                    "sizes": pa.array([[len(b) for b, _ in page] for page in found], pa.list_(pa.int32())),
+                    "kinds": pa.array([[kind for _, kind in page] for page in found], pa.list_(pa.int8())),
                 }
             )
 
@@ -265,20 +300,26 @@ def main_text(pages: DataFrame) -> DataFrame:
                 for other in sorted(near, key=lambda n: -_common(n["path"], r["path"])):
                     shared = shared_lines(r["lines"], other["lines"])
                     if sum(r["sizes"][i] for i in shared) < COPIED * sum(r["sizes"]):
-                        prints.append(r["print"])
-                        gone.append(shared)
+                        places = checked(shared, r["kinds"])
+                        if places:
+                            prints.append(r["print"])
+                            gone.append(places)
                         break
             yield pa.RecordBatch.from_pydict({"of": pa.array(prints, pa.int64()), "gone": pa.array(gone, pa.list_(pa.int32()))})
 
-    schema = "page_id bigint, url string, host string, path string, blocks array<string>, marked boolean, lines array<bigint>"
-    parsed = stored(pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html").mapInArrow(parse, schema), "page_blocks")
-    is_open = ~F.col("marked") & (F.col("host") != "") & (F.size("lines") > 0)
-    # Equal pages of a host have one print; that of other pages only spreads them evenly.
-    parsed = parsed.withColumn("open", is_open).withColumn("print", F.when(is_open, F.xxhash64("host", "lines")).otherwise(F.xxhash64("page_id")))
-    page = F.struct("path", "page_id", "host", "lines", F.transform("blocks", F.char_length).alias("sizes"))
-    distinct = parsed.where("open").groupBy("print").agg(F.min(page).alias("page")).select("print", "page.*")
+    schema = "page_id bigint, url string, host string, path string, blocks array<string>, lines array<bigint>, sizes array<int>, kinds array<tinyint>"
+    # Pages are parsed again for their text: that takes less than keeping all texts on disk meanwhile.
+    parsed = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html").mapInArrow(parse, schema)
+    # Equal pages of a host have one print; that of pages which no comparison changes only spreads them evenly.
+    known = F.xxhash64("host", "lines", "kinds")
+    page = F.struct("path", "page_id", "host", "lines", "sizes", "kinds")
+    compared = parsed.where((F.col("host") != "") & (F.size("lines") > 0))
+    distinct = stored(compared.groupBy(known.alias("print")).agg(F.min(page).alias("page")).select("print", "page.*"), "page_lines")
     deleted = stored(_nearest(distinct).mapInArrow(compare, "of bigint, gone array<int>"), "page_shared_lines")
+    is_open = F.array_contains("kinds", F.lit(OPEN_LINE).cast("tinyint")) & (F.col("host") != "")
+    parsed = parsed.withColumn("print", F.when(is_open, known).otherwise(F.xxhash64("page_id"))).withColumn("open", is_open)
     text = F.array_join(
         F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda b, i: ~F.array_contains("gone", i))), "\n\n"
     )
-    return parsed.join(deleted, F.col("open") & (F.col("print") == F.col("of")), "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    texts = parsed.join(deleted, F.col("open") & (F.col("print") == F.col("of")), "left").select("page_id", "url", text.alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))

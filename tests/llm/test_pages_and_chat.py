@@ -73,6 +73,15 @@ def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     assert main_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_pages_that_mark_an_article_are_compared_too(spark):
+    # Made up: an invitation on every page that only a comparison of pages can tell from a line like the share price.
+    page = '<nav>Home</nav><article><p>{}</p><p>Quoted by both</p><p class="share-price">Up {} %</p><p class="newsletter-invite">Get our letter</p></article>'
+    rows = [(i, f"http://a.example/news/{i}", page.format(f"Story number {i} " * 9, i)) for i in (1, 2)] + [(3, "http://b.example/", page.format("Alone", 3))]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    texts = {i: f"{(f'Story number {i} ' * 9).strip()}\n\nQuoted by both\n\nUp {i} %" for i in (1, 2)}
+    assert got == texts | {3: "Alone\n\nQuoted by both\n\nUp 3 %\n\nGet our letter"}
+
+
 def test_copies_of_a_page_do_not_erase_each_other(spark):
     frame = "<div>Welcome to the site</div>{}<div>All our offers</div>"
     story = "<p>" + "A long story about a river. " * 20 + "</p>"
