@@ -19,7 +19,7 @@ CLEAN_COLUMNS = [
 QUARANTINE_COLUMNS = ["TransactionId", "TransactionStartTime", "reason"]
 
 
-def distinct_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_transactions(raw: DataFrame, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Drop repeated deliveries: copies of a key are identical rows, so keeping one
     of each distinct row keeps one row per key.
 
@@ -27,9 +27,12 @@ def distinct_transactions(raw: DataFrame, columns: list[str] | None = None) -> D
     side); grouping on the row avoids the sort-based ``first()`` aggregate that
     a key-only ``dropDuplicates`` plans for string columns. ``columns``
     (which must include the key) narrows the rows first, so a job that needs
-    four columns shuffles four.
+    four columns shuffles four. With ``partitions`` rows are dealt out by key
+    first: copies are few, so collecting whole rows before the shuffle would
+    fill a task's memory and save nothing.
     """
-    return (raw.select(*columns) if columns else raw).distinct()
+    rows = raw.select(*columns) if columns else raw
+    return (rows.repartition(partitions, "TransactionId") if partitions else rows).distinct()
 
 
 def with_parsed_time(df: DataFrame, text_col: str = "TransactionStartTime") -> DataFrame:
@@ -40,9 +43,9 @@ def with_parsed_time(df: DataFrame, text_col: str = "TransactionStartTime") -> D
     )
 
 
-def staged_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def staged_transactions(raw: DataFrame, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Deduplicated rows with both the parsed time and the quarantine reason."""
-    return with_parsed_time(distinct_transactions(raw, columns))
+    return with_parsed_time(distinct_transactions(raw, columns, partitions))
 
 
 def clean_rows(staged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from creditlens.operators.accounts import raw_activity_summary, summarize_accoun
 from creditlens.operators.records import typed_records
 from creditlens.operators.rolling import trailing_window_features
 from creditlens.session import job, run_dir
-from creditlens.sources.tables import read_csv_records, read_transactions
+from creditlens.sources.tables import log_partitions, read_csv_records, read_transactions
 
 # Instant that recency is measured to.
 AS_OF = "2025-01-01T00:00:00Z"
@@ -33,7 +33,8 @@ def ingest_transactions(
     out = out_dir or run_dir(spark, "ingest")
     if csv_path:
         return import_csv_log(spark, csv_path, out).where("reason is null").drop("reason")
-    staged = ingest.staged_transactions(read_transactions(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = read_transactions(spark, data_dir)
+    staged = ingest.staged_transactions(raw, partitions=log_partitions(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.clean_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_clean")
         ingest.quarantine_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_quarantine")

@@ -5,7 +5,12 @@ import io
 
 import pytest
 
-from creditlens.plans import features, labeling, models
+from pyspark.sql import functions as F
+
+from creditlens.operators import ingest
+from creditlens.operators.history import account_history
+from creditlens.plans import features, history, labeling, models
+from creditlens.sources.tables import log_partitions, read_transactions
 
 
 def physical_plan(df) -> str:
@@ -38,3 +43,10 @@ def test_labels_splits_and_scores_avoid_single_task_steps(spark, small_dir, job)
     plan = physical_plan(job(spark, small_dir))
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_ingest_deals_rows_out_before_it_looks_for_copies(spark, small_dir):
+    assert log_partitions(spark.range(1001), rows_per_task=100) == 11
+    raw = read_transactions(spark, small_dir)
+    tree = physical_plan(ingest.staged_transactions(raw, partitions=log_partitions(raw))).split("\n\n")[0]
+    assert "Aggregate" in tree and "Aggregate" not in tree[tree.index("Exchange") :]
