@@ -54,8 +54,10 @@ def import_csv_log(spark: SparkSession, csv_path: str, out_dir: str | None = Non
     itself, can be given as ``log`` to training and profiling.
     """
     out = out_dir or run_dir(spark, "csv_import")
-    records = typed_records(read_csv_records(spark, csv_path)).distinct()
-    staged = ingest.with_parsed_time(records).withColumn("reason", F.coalesce("problem", "reason")).persist(StorageLevel.MEMORY_AND_DISK)
+    records = ingest.with_parsed_time(typed_records(read_csv_records(spark, csv_path))).withColumn("reason", F.coalesce("problem", "reason"))
+    # Sound rows are shuffled without their texts, which only the quarantine keeps.
+    texts = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("TransactionStartTime", "record")}
+    staged = records.drop("problem").withColumns(texts).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.clean_rows(staged).write.mode("overwrite").parquet(f"{out}/transactions_clean")
         held_back = staged.where("reason is not null").select(*ingest.QUARANTINE_COLUMNS, "record")

@@ -40,6 +40,12 @@ def test_broken_records_are_held_back_with_their_text(spark, csv_log, out_dir):
     assert all(r[c] is None for r in got.values() if r["reason"] for c in r.asDict() if c not in ("TransactionId", "reason"))
 
 
+def test_copies_that_write_a_number_differently_count_once(spark, tmp_path):
+    path = tmp_path / "log.csv"
+    path.write_text("\n".join([HEADER, ROWS["T1"], ROWS["T1"].replace("10.5,", "10.50,")]) + "\n", encoding="utf-8", newline="")
+    assert features.import_csv_log(spark, str(path), str(tmp_path / "out")).count() == 1
+
+
 def test_features_and_profile_take_the_table_the_csv_or_the_clean_table(spark, small_dir, tmp_path):
     log, out = str(tmp_path / "export.csv"), str(tmp_path / "import")
     table = spark.read.parquet(f"{small_dir}/transactions.parquet")
