@@ -68,6 +68,7 @@ def trailing_window_features(
     exact_momentum_col: str | None = None,
     chunks_per_window: int = 30,
     dedupe: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the momentum and velocity columns to every row of ``df``.
 
@@ -76,7 +77,8 @@ def trailing_window_features(
     With ``dedupe``, identical rows (repeated deliveries) count once; the
     removal rides on the shuffle the totals need anyway.
     ``chunks_per_window`` only sets how finely each account's timeline is
-    spread over tasks, never the result.
+    spread over tasks, never the result, and so does ``partitions``, the number
+    of tasks (by default the session's).
     """
     m = int(chunks_per_window)
     width = int(round(window_days * MICROS_PER_DAY))
@@ -84,12 +86,13 @@ def trailing_window_features(
         raise ValueError("the window must split into whole microseconds per chunk")
     chunk = width // m
 
+    dealt = [partitions] if partitions else []
     stamped = df.withColumn("_t", F.unix_micros(F.col(time))).withColumn("_chunk", _floor_div(F.col("_t"), chunk))
     if dedupe:
         # Copies of a row share its account and chunk: partitioning by
         # (account, chunk) groups them for removal without a shuffle on every
         # column.
-        stamped = stamped.repartition(account, "_chunk").distinct()
+        stamped = stamped.repartition(*dealt, account, "_chunk").distinct()
     rows = stamped.withColumn("_amt", exact_amount(amount)).withColumn(
         "_n", F.when(F.col("_amt").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     )
@@ -117,7 +120,7 @@ def trailing_window_features(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     is_own = F.col("_own") == 1
-    ran = merged.select(
+    ran = (merged.repartition(partitions, account, "_chunk") if partitions else merged).select(
         "*",
         F.sum(F.when(is_own, F.col("_amt"))).over(w).alias("_own_s"),
         F.sum(F.when(is_own, F.col("_n"))).over(w).alias("_own_n"),

@@ -93,13 +93,13 @@ def between(clean: DataFrame, since: str | None, until: str | None) -> DataFrame
 
 def transaction_feature_rows(
     spark: SparkSession, data_dir: str, window_days: float = WINDOW_DAYS, exact: bool = False, log: str | None = None,
-    since: str | None = None, until: str | None = None,
+    since: str | None = None, until: str | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """Clean rows with a known account, each with its trailing momentum and velocity.
 
     ``log`` is as in ``read_transactions``. With ``since`` and ``until`` only
     rows from the one instant to before the other exist, for the trailing
-    windows too.
+    windows too. ``partitions`` is the number of tasks the rows are dealt to.
     """
     raw = read_transactions(spark, data_dir, log).select(*FEATURE_INPUT).where(F.col("AccountId").isNotNull())
     clean = between(ingest.clean_rows(ingest.with_parsed_time(raw)), since, until)
@@ -108,6 +108,7 @@ def transaction_feature_rows(
         window_days=window_days,
         exact_momentum_col="_momentum_exact" if exact else None,
         dedupe=True,
+        partitions=partitions,
     )
 
 

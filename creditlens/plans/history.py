@@ -13,6 +13,7 @@ from creditlens.plans.features import AS_OF, transaction_feature_rows
 from creditlens.plans.models import load_champion
 from creditlens.schemas import MODEL_FEATURES
 from creditlens.session import job
+from creditlens.sources.tables import log_partitions, read_transactions
 
 FIRST_AS_OF = "2023-08-01T00:00:00Z"
 
@@ -33,7 +34,8 @@ def risk_history(
     """
     champion = load_champion(spark, model_dir or data_dir)
     months = F.sequence(utc_instant(first), utc_instant(last), F.expr("interval 1 month"))
-    history = account_history(transaction_feature_rows(spark, data_dir, exact=True), months)
+    partitions = log_partitions(read_transactions(spark, data_dir))
+    history = account_history(transaction_feature_rows(spark, data_dir, exact=True, partitions=partitions), months)
     # A missing feature reaches the forest as NaN; its score is masked, which saves a join of scores to rows.
     carried = [c for c in history.columns if c not in ("as_of", "AccountId")]
     scored = score_forests(history, {champion.version: champion}, ["as_of", "AccountId"], MODEL_FEATURES, carry=carried)

@@ -50,3 +50,11 @@ def test_ingest_deals_rows_out_before_it_looks_for_copies(spark, small_dir):
     raw = read_transactions(spark, small_dir)
     tree = physical_plan(ingest.staged_transactions(raw, partitions=log_partitions(raw))).split("\n\n")[0]
     assert "Aggregate" in tree and "Aggregate" not in tree[tree.index("Exchange") :]
+
+
+def test_the_number_of_tasks_of_past_windows_follows_the_log(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(history, "log_partitions", lambda raw: 13)
+    plan = physical_plan(history.risk_history(spark, small_dir))
+    assert plan.count(", 13), REPARTITION_BY_NUM") >= 2
+    dealt, default = (features.transaction_feature_rows(spark, small_dir, exact=True, partitions=n) for n in (13, None))
+    assert dealt.count() == default.count() and dealt.exceptAll(default).isEmpty()
