@@ -17,6 +17,7 @@ def account_history(
     amount: str = "Amount",
     exact_momentum: str = "_momentum_exact",
     velocity: str = "txn_velocity_30d",
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per account and instant: the account's features over its rows before that instant.
 
@@ -25,7 +26,8 @@ def account_history(
     instant. Rows are first summed per account and period between instants;
     only these sums are carried forward to later instants, so the work does
     not grow with transactions times instants. An account appears from the
-    first instant after its first row.
+    first instant after its first row. ``partitions`` is the number of tasks that
+    accounts are dealt to (by default the session's).
     """
     rows = features.select(
         F.col(account),
@@ -44,6 +46,8 @@ def account_history(
         F.max("velocity").alias("velocity"),
         F.max("at").alias("last"),
     )
+    # Dealt by account before they multiply: an account's instants are then summed where they are.
+    periods = periods.repartition(*([partitions] if partitions else []), account)
     carried = periods.withColumn("as_of", F.explode(F.filter(instants, lambda t: t >= F.col("first_instant"))))
     totals = carried.groupBy("as_of", account).agg(
         F.sum("n").alias("txn_count"),

@@ -35,7 +35,7 @@ def risk_history(
     champion = load_champion(spark, model_dir or data_dir)
     months = F.sequence(utc_instant(first), utc_instant(last), F.expr("interval 1 month"))
     partitions = log_partitions(read_transactions(spark, data_dir))
-    history = account_history(transaction_feature_rows(spark, data_dir, exact=True, partitions=partitions), months)
+    history = account_history(transaction_feature_rows(spark, data_dir, exact=True, partitions=partitions), months, partitions=partitions)
     # A missing feature reaches the forest as NaN; its score is masked, which saves a join of scores to rows.
     carried = [c for c in history.columns if c not in ("as_of", "AccountId")]
     scored = score_forests(history, {champion.version: champion}, ["as_of", "AccountId"], MODEL_FEATURES, carry=carried)

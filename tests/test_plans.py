@@ -58,3 +58,9 @@ def test_the_number_of_tasks_of_past_windows_follows_the_log(spark, small_dir, m
     assert plan.count(", 13), REPARTITION_BY_NUM") >= 2
     dealt, default = (features.transaction_feature_rows(spark, small_dir, exact=True, partitions=n) for n in (13, None))
     assert dealt.count() == default.count() and dealt.exceptAll(default).isEmpty()
+
+
+def test_account_sums_are_carried_forward_without_another_shuffle(spark, small_dir):
+    instants = F.sequence(F.lit("2023-08-01").cast("timestamp"), F.lit("2025-01-01").cast("timestamp"), F.expr("interval 1 month"))
+    tree = physical_plan(account_history(features.transaction_feature_rows(spark, small_dir, exact=True), instants)).split("\n\n")[0]
+    assert "Exchange" not in tree[: tree.index("Generate")]
