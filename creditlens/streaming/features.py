@@ -2,7 +2,8 @@
 
 State, all under the job's folder and written per micro-batch (exactly once):
 
-- the clean rows, partitioned by micro-batch and by day-sized timeline chunk;
+- the clean rows, partitioned by micro-batch and by window-long stretch of the
+  timeline, so that a batch over years of history still writes few files;
 - per (account, chunk) partial aggregates of the rows in that chunk: row
   count, exact amount total and count, exact momentum total and count, the
   largest velocity and the latest time.
@@ -114,40 +115,39 @@ def stream_account_features(
         return chunk_of(F.col(col), window_days, m)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = ingest.clean_rows(batch).where(F.col("AccountId").isNotNull()).withColumn("_chunk", chunk())
-        # Rows of one day go to few writers, and a day that is large goes to several.
-        fresh.hint("rebalance", "_chunk").write.mode("overwrite").partitionBy("_chunk").parquet(
-            f"{clean_table}/batch_id={batch_id}"
-        )
+        # Each folder holds one window's length of rows and is named by its first chunk.
+        stretch = chunk() - F.pmod(chunk(), F.lit(m))
+        fresh = ingest.clean_rows(batch).where(F.col("AccountId").isNotNull()).withColumn("_chunk", stretch)
+        fresh.write.mode("overwrite").partitionBy("_chunk").parquet(f"{clean_table}/batch_id={batch_id}")
         # Per touched account: chunks whose rows may change, and the context they need.
         spans = (
             spark.read.schema(fresh.schema)  # a batch of repeats or unreadable rows leaves no file to infer it from
             .parquet(f"{clean_table}/batch_id={batch_id}")
             .groupBy("AccountId")
-            .agg(F.min("_chunk").alias("first"), (F.max("_chunk") + F.lit(m)).alias("last"))
+            .agg(F.min(chunk()).alias("first"), (F.max(chunk()) + F.lit(m)).alias("last"))
         )
         bounds = spans.agg(F.min("first"), F.max("last")).first()
         if bounds[0] is None:
             write_batch(spark.createDataFrame([], FEATURE_SCHEMA), feature_table, batch_id)
             return
         low, high = int(bounds[0]) - m, int(bounds[1])
-        history = (
+        rows = (
             spark.read.parquet(clean_table)
-            .where((F.col("batch_id") <= batch_id) & F.col("_chunk").between(low, high))
-            .join(spans, "AccountId")
-            .where(F.col("_chunk").between(F.col("first") - m, F.col("last")))
+            .where((F.col("batch_id") <= batch_id) & F.col("_chunk").between(low - m + 1, high))
+            .select("TransactionId", "AccountId", "event_time", "Amount")
         )
-        rows = history.select(*[c for c in ingest.CLEAN_COLUMNS if c in history.columns], "first", "last")
+        has_history = batch_id > 0  # in the first batch every row is new, so there is nothing to pick from
+        if has_history:
+            rows = rows.join(spans, "AccountId").where(chunk().between(F.col("first") - m, F.col("last")))
         windowed = trailing_window_features(
             rows, window_days=window_days, exact_momentum_col="_momentum_exact", chunks_per_window=m
         )
-        affected = windowed.where(chunk().between(F.col("first"), F.col("last")))
+        affected = windowed.where(chunk().between(F.col("first"), F.col("last"))) if has_history else windowed
         write_batch(chunk_partials(affected, chunk()), state_table, batch_id)
 
-        partials = latest(
-            spark.read.parquet(state_table).where(F.col("batch_id") <= batch_id).join(spans.select("AccountId"), "AccountId"),
-            ["AccountId", "_chunk"],
-        )
+        partials = spark.read.parquet(state_table).where(F.col("batch_id") <= batch_id)
+        if has_history:
+            partials = latest(partials.join(spans.select("AccountId"), "AccountId"), ["AccountId", "_chunk"])
         write_batch(account_rollup(partials, utc_instant(as_of)), feature_table, batch_id)
 
     stream = deduplicated_stream(spark, source or table_path(data_dir, "transactions"), max_files_per_trigger)

@@ -5,7 +5,7 @@ import time
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
-
+from pyspark.sql import functions as F
 
 from creditlens.plans import features, scoring
 from creditlens.streaming.features import stream_account_features
@@ -73,6 +73,19 @@ def test_stream_account_features_equal_batch_across_restart(spark, small_dir, tm
         assert all((x is None and y is None) or x == pytest.approx(y, rel=1e-12) for x, y in zip(a[3:5], b[3:5]))
 
 
+def test_a_long_history_in_one_batch_writes_few_files(spark, tmp_path):
+    days = spark.range(8000).select(
+        F.concat(F.lit("T"), "id").alias("TransactionId"), F.concat(F.lit("A"), F.col("id") % 7).alias("AccountId"), F.lit(1.0).alias("Amount"),
+        F.date_format(F.date_add(F.lit("2024-01-01"), (F.col("id") % 300).cast("int")), "yyyy-MM-dd'T'12:00:00'Z'").alias("TransactionStartTime"),
+    )
+    days.coalesce(1).write.parquet(str(tmp_path / "transactions.parquet"))
+    got = stream_account_features(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert sum(r["txn_count"] for r in got.collect()) == 8000
+    files = list((tmp_path / "out/transactions_clean").rglob("*.parquet"))
+    # 300 days touch at most 11 stretches of 30 days, each written by at most 8 tasks.
+    assert 0 < len(files) <= 11 * 8
+
+
 def test_stream_scoring_equals_batch_and_is_exactly_once(spark, small_dir, tmp_path):
     src = str(tmp_path / "src")
     _arrival_files(f"{small_dir}/score_requests.parquet", src, 3)
