@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -106,9 +107,14 @@ def flag_fraud(
         assemble = VectorAssembler(inputCols=inputs, outputCol="features")
         matrix = assemble.transform(rows).select("TransactionId", "features", label.alias("label"), weight.alias("weight"))
         matrix = matrix.repartition(fit_partitions(n), "TransactionId").sortWithinPartitions("TransactionId")
-        forest = RandomForestClassifier(
-            weightCol="weight", numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=max(2, int(math.sqrt(frauds) / 2)), seed=SEED
-        ).fit(matrix)
+        # Fitting reads the matrix several times; on disk it leaves the memory to the forest's own copy.
+        matrix = matrix.persist(StorageLevel.DISK_ONLY)
+        try:
+            forest = RandomForestClassifier(
+                weightCol="weight", numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=max(2, int(math.sqrt(frauds) / 2)), seed=SEED
+            ).fit(matrix)
+        finally:
+            matrix.unpersist()
         forest.write().save(f"{out}/forest")
         scored = forest.transform(assemble.transform(fraud_inputs(newer, rates, base)[0]))
         scored = scored.select(*columns, vector_to_array("probability")[1].alias("fraud_score"))

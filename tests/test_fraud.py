@@ -24,3 +24,16 @@ def test_without_known_fraud_all_scores_are_zero(spark, small_dir, tmp_path):
     log.withColumn("FraudResult", F.lit(0)).write.parquet(str(tmp_path / "clean/transactions.parquet"))
     rows = fraud.flag_fraud(spark, str(tmp_path / "clean"), str(tmp_path / "out")).orderBy("fraud_rank").collect()
     assert rows and all(r["fraud_score"] == 0 for r in rows) and [r["TransactionId"] for r in rows] == sorted(r["TransactionId"] for r in rows)
+
+
+def test_the_training_matrix_is_computed_once(spark, small_dir, tmp_path, monkeypatch):
+    fit, matrices, on_disk = fraud.RandomForestClassifier.fit, [], []
+
+    def watched(forest, matrix):
+        matrices.append(matrix)
+        on_disk.append(matrix.storageLevel.useDisk)
+        return fit(forest, matrix)
+
+    monkeypatch.setattr(fraud.RandomForestClassifier, "fit", watched)
+    fraud.flag_fraud(spark, small_dir, str(tmp_path / "out"), n_trees=2)
+    assert on_disk == [True] and not matrices[0].storageLevel.useDisk  # given back afterwards
